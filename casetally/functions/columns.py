@@ -36,8 +36,3 @@ def sum_if(condition: Column, value: ColumnOrName) -> Column:
 def relative_change(current: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Growth as a fraction of `earlier`; null if that is 0 or null."""
     return F.try_divide(as_column(current) - as_column(earlier), earlier)
-
-
-def normalise_text(text: ColumnOrName) -> Column:
-    """Lower-case text, turn each run of blanks and line breaks into one space, trim the ends."""
-    return F.trim(F.regexp_replace(F.lower(text), "[ \t\r\n]+", " "))

@@ -4,7 +4,7 @@ Both multiply the distance covered with every pass, so the number of passes is l
 depth. Each pass is stored, which cuts the lineage, and both come to an end on cycles.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import sum_if, total_amount
@@ -13,13 +13,6 @@ from casetally.operators.joins import lookup
 from casetally.sources.workspace import materialise
 
 
-def _store_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Store a pass, counting on the way the rows that meet `condition`."""
-    seen = Observation()
-    stored = materialise(rows.observe(seen, F.count_if(condition).alias("n")))
-    return stored, seen.get["n"]
-
-
 def unit_ancestors(units: DataFrame) -> DataFrame:
     """Each `unit_id` with itself and with every unit above it as `ancestor_id`, once each."""
     known = units.select(F.col("unit_id").alias("ancestor_id"))
@@ -29,7 +22,8 @@ def unit_ancestors(units: DataFrame) -> DataFrame:
     while True:
         onward = pairs.select(F.col("unit_id").alias("via"), "ancestor_id")
         further = pairs.withColumnRenamed("ancestor_id", "via").join(onward, "via").drop("via")
-        pairs, size = _store_and_count(further.distinct(), F.lit(True))
+        pairs = materialise(further.distinct())
+        size = pairs.count()
         if size == size_before:
             return pairs
         size_before = size
@@ -83,8 +77,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
             F.coalesce("next.at_root", F.lit(True)).alias("at_root"),
         )
-        advanced = pointers.where("at_root").unionByName(jumped)
-        pointers, under_way = _store_and_count(advanced, ~F.col("at_root"))
+        pointers = materialise(pointers.where("at_root").unionByName(jumped))
+        under_way = pointers.where(~F.col("at_root")).count()
         if under_way in (0, under_way_before):
             rooted = pointers.where("at_root")
             return rooted.select("case_id", F.col("target").alias("root_case_id"), "depth")

@@ -14,7 +14,7 @@ from casetally.functions.dates import month_number, month_range
 def fill_months(monthly: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Give every group a row for each month from the table's first to its last.
 
-    In the added rows `counts` are 0 and all other figures null.
+    Missing `counts` become 0; other figures are null in the added rows.
     """
     table = Window.partitionBy()
     group = Window.partitionBy(*by).orderBy("month")
@@ -27,11 +27,8 @@ def fill_months(monthly: DataFrame, counts: Sequence[str], by: Sequence[str] = (
     ).withColumn("_month", F.explode(month_range("_from", "_to")))
 
     own = F.col("_month") == F.col("month")
-    figures = {
-        name: F.when(own, F.col(name)).otherwise(0 if name in counts else None)
-        for name in monthly.columns
-        if name not in ("month", *by)
-    }
+    figures = {name: F.when(own, F.col(name)) for name in monthly.columns if name not in by}
+    figures |= {name: F.coalesce(figures[name], F.lit(0)) for name in counts}
     return covered.withColumns({**figures, "month": F.col("_month")}).select(*monthly.columns)
 
 

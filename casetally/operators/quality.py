@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.columns import is_final, is_one_of, normalise_text
+from casetally.functions.columns import is_final, is_one_of
 from casetally.functions.dates import month_of
 from casetally.functions.durations import MICROS_PER_HOUR, micros_between
+from casetally.functions.text import is_blank, normalise_text
 from casetally.operators.cases import openings
 from casetally.operators.joins import join_groups, lookup
 from casetally.operators.steps import current_stages
@@ -155,7 +156,7 @@ def repeat_submissions(headers: DataFrame, within_days: int = 30) -> DataFrame:
     subject = normalise_text("subject")
     entries = (
         headers.dropna(subset=["account_id", "opened_on", "subject"])
-        .where(F.col("subject").rlike("[^ \t\r\n]"))
+        .where(~is_blank("subject"))
         .groupBy("account_id", F.sha2(subject, 256).alias("matter"), "case_id")
         .agg(F.min("opened_on").alias("opened_on"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_final
 from casetally.functions.dates import month_of
-from casetally.functions.durations import micros_between
+from casetally.functions.durations import MICROS_PER_HOUR, micros_between
 from casetally.operators.timeline import Timeline
 
 STEP_ORDER = ("ts", "step_id")
@@ -35,6 +35,22 @@ def stays(steps: DataFrame) -> DataFrame:
     return moves(steps).where(~is_final())
 
 
+def case_moves(steps: DataFrame) -> DataFrame:
+    """Per case and kind of move: `n_moves`, when it was `first_taken`, and its mean `log_hours`.
+
+    A case's last step is included, with a null `next_stage`.
+    """
+    return (
+        timed_steps(step_timeline(steps))
+        .groupBy("case_id", "stage", "next_stage")
+        .agg(
+            F.count("*").alias("n_moves"),
+            F.min(F.struct(*STEP_ORDER)).alias("first_taken"),
+            F.avg(F.log1p(F.col("micros") / MICROS_PER_HOUR)).alias("log_hours"),
+        )
+    )
+
+
 def last_stage() -> Column:
     """The stage of the last step in a group."""
     return F.max_by("stage", F.struct(*STEP_ORDER))

@@ -44,7 +44,9 @@ class StepBackfill:
         pending = sorted(row.month for row in progress if row.attempt is None)
         pending = [month for month in pending if before is None or month < before]
         for start in range(0, len(pending), months_per_write):
-            self._finish(steps, pending[start : start + months_per_write], attempt)
+            months = pending[start : start + months_per_write]
+            self.write(steps, months, attempt)
+            self._record(months, attempt)
         return pending
 
     def report(self) -> DataFrame:
@@ -52,13 +54,16 @@ class StepBackfill:
         stored = read_report(self._spark, self.report_path, REPORT_SCHEMA)
         return stored.join(self._finished.read(), "month", "left_semi")
 
-    def _finish(self, steps: DataFrame, months: Sequence[date], attempt: int) -> None:
-        number = F.lit(attempt).cast("long").alias("attempt")
-        counts = monthly_step_counts(steps, months[0], months[-1])
+    def write(self, steps: DataFrame, months: Sequence[date], attempt: int) -> None:
+        """Write the files of some months. They do not count as finished until recorded."""
+        counts = monthly_step_counts(steps, min(months), max(months))
         wanted = counts.where(F.col("month").isin(*months))
-        write_report(wanted.select("*", number), self.report_path)
+        write_report(wanted.withColumn("attempt", F.lit(attempt).cast("long")), self.report_path)
 
-        done = self._spark.range(1).select(F.explode(F.lit(list(months))).alias("month"), number)
+    def _record(self, months: Sequence[date], attempt: int) -> None:
+        done = self._spark.range(0, 1, 1, 1).select(
+            F.explode(F.lit(list(months))).alias("month"), F.lit(attempt).alias("attempt")
+        )
         self._finished.replace(self._finished.read().unionByName(done).coalesce(1))
 
 
