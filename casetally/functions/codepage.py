@@ -5,10 +5,12 @@ session. ISO-8859-1 is on that list and maps every byte to the character of the
 any other single-byte page is one `translate` away from it.
 """
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetally.functions.columns import ColumnOrName
+from casetally.functions.columns import ColumnOrName, as_column
 
 WINDOWS_1250 = "windows-1250"
 BYTE_PER_CHARACTER = "ISO-8859-1"
@@ -17,7 +19,9 @@ _UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 
 
 def decode_bytes(data: ColumnOrName, encoding: str = WINDOWS_1250) -> Column:
-    """Decode binary data; a byte that the code page does not define becomes U+FFFD."""
+    """Decode a code page or UTF-8; bytes that it does not define become U+FFFD."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return F.make_valid_utf8(as_column(data).cast("string"))
     moved = {chr(byte): char for byte, char in enumerate(_page(encoding)) if char != chr(byte)}
     return _substitute(F.decode(data, BYTE_PER_CHARACTER), moved)
 

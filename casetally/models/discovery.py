@@ -4,7 +4,7 @@ The model is a directly-follows graph. Each case has one vote per kind of move,
 huge number of steps cannot put its own habits into the model.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_final, sum_if
@@ -24,15 +24,15 @@ def discover_process_model(
     the next, unless it is the main one of either. Cases still in progress give no way to `(end)`.
 
     `position` orders the stages as cases usually meet them. `kind` is `loop` for an edge that
-    leads back, `choice` where a stage has several ways on and `sequence` where it has one.
-    `probability` is the edge's share among those kept for its stage, and `typical_hours` a
-    geometric mean.
+    takes most of its cases back to a stage they have been in, otherwise `choice` where a stage has
+    several ways on and `sequence` where it has one. `probability` is the edge's share among those
+    kept for its stage, and `typical_hours` a geometric mean.
     """
     observed = materialise(_observed_moves(steps))
     kept = _without_rare_moves(_between_common_stages(observed, min_stage_share), min_move_share)
     ways_out = Window.partitionBy("stage")
     kind = (
-        F.when(F.col("next_position") <= F.col("position"), "loop")
+        F.when(F.col("n_returning") > F.col("n_cases") / 2, "loop")
         .when(F.count("*").over(ways_out) > 1, "choice")
         .otherwise("sequence")
     )
@@ -49,22 +49,31 @@ def discover_process_model(
 
 def _observed_moves(steps: DataFrame) -> DataFrame:
     """Per stage and next stage (null after a last step): its cases, and where in them it came."""
-    place = F.percent_rank().over(Window.partitionBy("case_id").orderBy("first_taken"))
-    stage_entered = F.min("first_taken").over(Window.partitionBy("case_id", "stage"))
+    along = Window.partitionBy("case_id").orderBy("first_taken")
+
+    def is_first_with_its(end: str) -> Column:
+        return F.col("first_taken") == F.min("first_taken").over(Window.partitionBy("case_id", end))
+
+    back_to_start = F.col("next_stage") == F.first("stage").over(along)
     placed = case_moves(steps).withColumns(
-        {"place": place, "first_visit": F.col("first_taken") == stage_entered}
+        {
+            "place": F.percent_rank().over(along),
+            "first_visit": is_first_with_its("stage"),
+            "returning": back_to_start | ~is_first_with_its("next_stage"),
+        }
     )
     return placed.groupBy("stage", "next_stage").agg(
         F.count("*").alias("n_cases"),
         F.count_if(F.col("place") == 0).alias("n_starting"),
         F.count_if("first_visit").alias("n_visiting"),
+        F.count_if("returning").alias("n_returning"),
         sum_if(F.col("first_visit"), "place").alias("place_total"),
         F.expm1(F.avg("log_hours")).alias("typical_hours"),
     )
 
 
 def _between_common_stages(observed: DataFrame, min_share: float) -> DataFrame:
-    """The edges among start, end and the common stages, with the positions of both their ends."""
+    """The edges among start, end and the common stages, with the position of each stage."""
     visits = observed.groupBy("stage").agg(
         F.sum("n_starting").alias("n_starting"),
         F.sum("n_visiting").alias("n_visiting"),

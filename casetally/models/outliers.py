@@ -14,58 +14,65 @@ ASPECTS = ("route", "timing", "effort", "value")
 # Only an excess is suspicious in these; effort and value can be odd in either direction.
 _ONE_SIDED = ("route", "timing")
 
+# The aspects are logarithms below 50, so at this resolution each has at most 1,000 bins.
+_BINS_PER_UNIT = 20
+
 
 def unusual_cases(headers: DataFrame, steps: DataFrame, activity: DataFrame) -> DataFrame:
     """Every case that can be dated, with its `position` in its month, most unusual first.
 
     A case belongs to the month it opened, or else to that of its first step or activity. It is
-    measured on four aspects, each given in standard deviations from the mean of all cases:
+    compared with all other cases on four aspects:
 
     - route: how improbable its moves are, given the stages that they leave
     - timing: how far its oddest kind of move lies from the usual time in that stage
     - effort: the minutes booked on it
-    - value: its amount
+    - value: the size of its amount
 
-    `score` is the Euclidean length of the four and `main_reason` the largest. An aspect that
-    cannot be measured is null and adds nothing.
+    An aspect's rarity is 2 if one case in 100 is as extreme, 3 for one in 1,000, and so on, which
+    puts all four on one scale whatever their distributions. It is null if it cannot be measured.
+    `score` is the sum of the rarities and `main_reason` the aspect with the highest.
     """
-    measured = materialise(_measure(headers, steps, activity))
-    norms = measured.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in ASPECTS]).first()
-    z_scores = {
-        name: F.round(F.try_divide(F.col(name) - F.lit(mean), F.lit(spread)).cast("double"), 4)
-        for name, (mean, spread) in zip(ASPECTS, norms)
-    }
-    excess = {
-        name: F.greatest(z if name in _ONE_SIDED else F.abs(z), F.lit(0.0))
-        for name, z in z_scores.items()
-    }
-    reasons = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items()]
-    score = F.sqrt(sum(size * size for size in excess.values()))
-    scored = measured.select(
+    bins = {name: F.floor(F.col(name) * _BINS_PER_UNIT) for name in ASPECTS}
+    cases = materialise(_measure(headers, steps, activity).withColumns(bins))
+    rarities = materialise(_rarities(cases))
+    columns = {name: f"{name}_rarity" for name in ASPECTS}
+    for name, column in columns.items():
+        of_aspect = rarities.where(F.col("aspect") == name).select("bin", "rarity")
+        cases = cases.join(F.broadcast(of_aspect.toDF(name, column)), name, "left")
+
+    score = F.round(sum(F.coalesce(column, F.lit(0.0)) for column in columns.values()), 3)
+    reasons = [
+        F.struct(F.col(column).alias("rarity"), F.lit(name).alias("aspect"))
+        for name, column in columns.items()
+    ]
+    scored = cases.select("month", (-score).alias("order"), "case_id", *columns.values())
+    ranked = Timeline(materialise(scored), ["month"], ["order", "case_id"]).numbered("position")
+    return ranked.select(
         "month",
+        "position",
         "case_id",
-        (-score).alias("order"),
-        F.when(score > 0, F.greatest(*reasons)["name"]).alias("main_reason"),
-        *[z.alias(f"{name}_z") for name, z in z_scores.items()],
-    )
-    return (
-        Timeline(scored, ["month"], ["order", "case_id"])
-        .numbered("position")
-        .select(
-            "month",
-            "position",
-            "case_id",
-            F.abs("order").alias("score"),
-            "main_reason",
-            *[f"{name}_z" for name in ASPECTS],
-        )
+        score.alias("score"),
+        F.when(score > 0, F.greatest(*reasons)["aspect"]).alias("main_reason"),
+        *columns.values(),
     )
 
 
+def _rarities(cases: DataFrame) -> DataFrame:
+    """Per aspect and bin, how few of all cases lie as far out, as a power of ten."""
+    histograms = cases.unpivot([], list(ASPECTS), "aspect", "bin").dropna().groupBy("aspect", "bin")
+    aspect = Window.partitionBy("aspect")
+    total = F.sum("count").over(aspect)
+    as_low, as_high = (F.sum("count").over(aspect.orderBy(way("bin"))) for way in (F.asc, F.desc))
+    either_way = F.least(2 * as_low, 2 * as_high, total)
+    as_extreme = F.when(F.col("aspect").isin(*_ONE_SIDED), as_high).otherwise(either_way)
+    return histograms.count().withColumn("rarity", F.round(F.log10(total / as_extreme), 3))
+
+
 def _measure(headers: DataFrame, steps: DataFrame, activity: DataFrame) -> DataFrame:
-    """One row per case with its month and the four aspects, on scales that are about symmetric."""
+    """One row per case with its month and the four aspects."""
     registered = headers.groupBy("case_id").agg(
-        F.min("opened_on").alias("opened_on"), _signed_log(F.max("amount")).alias("value")
+        F.min("opened_on").alias("opened_on"), _log_size(F.max("amount")).alias("value")
     )
     worked = (
         activity.select("activity_id", "case_id", "activity_on", "work_minutes")
@@ -73,7 +80,7 @@ def _measure(headers: DataFrame, steps: DataFrame, activity: DataFrame) -> DataF
         .groupBy("case_id")
         .agg(
             F.min("activity_on").alias("worked_on"),
-            _signed_log(F.sum("work_minutes")).alias("effort"),
+            _log_size(F.sum("work_minutes")).alias("effort"),
         )
     )
     month = month_of(F.coalesce("opened_on", "started_on", "worked_on"))
@@ -99,12 +106,13 @@ def _handling(steps: DataFrame) -> DataFrame:
         F.avg("log_hours").alias("usual"), F.stddev_pop("log_hours").alias("spread")
     )
     compared = lookup(lookup(taken, surprises, ["stage", "next_stage"]), usual_times, "stage")
+    deviations = F.try_divide(F.col("log_hours") - F.col("usual"), "spread")
     return compared.groupBy("case_id").agg(
         F.min("first_taken.ts").cast("date").alias("started_on"),
-        F.log1p(F.sum(F.col("surprise") * F.col("n_moves"))).alias("route"),
-        F.max(F.abs(F.try_divide(F.col("log_hours") - F.col("usual"), "spread"))).alias("timing"),
+        _log_size(F.sum(F.col("surprise") * F.col("n_moves"))).alias("route"),
+        F.max(_log_size(deviations)).alias("timing"),
     )
 
 
-def _signed_log(value: Column) -> Column:
-    return F.asinh(value.cast("double"))
+def _log_size(value: Column) -> Column:
+    return F.log1p(F.abs(value))

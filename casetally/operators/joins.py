@@ -27,13 +27,10 @@ def lookup(
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on grouping columns, among which null is a group like any other."""
+    """An inner or left join on grouping columns, among which null is a group like any other."""
     theirs = {key: f"_their_{key}" for key in keys}
     match = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    joined = left.join(right.withColumnsRenamed(theirs), match, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in theirs.items()})
-    return joined.drop(*theirs.values())
+    return left.join(right.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
 def _copy(key: str) -> Column:

@@ -30,10 +30,10 @@ class StepIngest(StreamJob):
         self._path = f"{folder}/steps"
 
     def feed(self, inbox: Inbox) -> DataFrame:
-        return inbox.table("case_steps").withColumn("month", month_of("ts"))
+        return inbox.table("case_steps")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        new = self._without_stored(batch, version).distinct()
+        new = self._without_stored(batch.withColumn("month", month_of("ts")), version).distinct()
         replace_partitions(new.withColumn("batch", F.lit(version)), self._path, ["month", "batch"])
 
     def result(self) -> DataFrame:

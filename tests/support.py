@@ -1,13 +1,18 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import io
+import itertools
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +39,31 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
     return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple | Mapping]]) -> str:
+    """Add one Parquet file to each named raw table in a folder, and return the folder."""
+    for name, rows in tables.items():
+        table_folder = folder / f"{name}.parquet"
+        table_folder.mkdir(parents=True, exist_ok=True)
+        # A running stream must not see the file before it is complete.
+        hidden = table_folder / "_incoming"
+        pq.write_table(arrow_table(name, rows), hidden)
+        hidden.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def files_in(folder: Path | str) -> dict[str, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    found = Path(folder).rglob("part-*.parquet")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action on `result`, the one that adaptive execution ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with dates, times and decimals as text."""
 
@@ -86,6 +116,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of an application."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Make the given call, counted from 1, of a function or method raise `Stopped`."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_or_run(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped(f"stopped before {name}")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_run):
+        yield
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)
