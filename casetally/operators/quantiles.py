@@ -1,11 +1,13 @@
 """Exact quantiles of groups that are too large to sort or hold in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.operators.joins import join_groups
+from casetally.sources.workspace import materialise
 
 # The size of a group, for use in the rank expressions.
 GROUP_SIZE = "group_size"
@@ -22,32 +24,32 @@ def values_at_ranks(
     The values are narrowed down digit by digit. A histogram of their leading bits shows which
     cells hold the wanted ranks; only those cells are split further, each into at most 65,536,
     until a cell is one value. Windows therefore run over histograms, never over rows.
-    `rows` is read twice and must have no null values.
+    `rows` is scanned once per digit, and must have no null values.
     """
     holds = {
-        name: (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_count"))
+        name: (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("count"))
         for name, rank in ranks.items()
     }
     is_wanted = F.array_contains(F.array(*holds.values()), True)
 
-    def histogram(counts: DataFrame, shift: int, *carried: str) -> DataFrame:
-        cell = F.shiftright(value, shift).alias("_cell")
-        return counts.groupBy(*by, *carried, cell).agg(F.sum("_count").alias("_count"))
-
     def rows_before(*within: str) -> Column:
         along = Window.partitionBy(*by, *within).orderBy("_cell")
-        return F.sum("_count").over(along) - F.col("_count")
+        return F.sum("count").over(along) - F.col("count")
+
+    def cell(shift: int) -> Column:
+        return F.shiftright(value, shift).alias("_cell")
 
-    counts = rows.select(*by, value, F.lit(1).alias("_count"))
-    cells = histogram(counts, _SHIFTS[0]).withColumns(
-        {GROUP_SIZE: F.sum("_count").over(Window.partitionBy(*by)), "_before": rows_before()}
+    cells = rows.groupBy(*by, cell(_SHIFTS[0])).count()
+    cells = cells.withColumns(
+        {GROUP_SIZE: F.sum("count").over(Window.partitionBy(*by)), "_before": rows_before()}
     )
-    for coarse, fine in zip(_SHIFTS, _SHIFTS[1:]):
-        placed = counts.select(*by, value, "_count", F.shiftright(value, coarse).alias("_cell"))
-        counts = join_groups(placed, cells.where(is_wanted).drop("_count"), [*by, "_cell"])
-        counts = counts.drop("_cell")
-        cells = histogram(counts, fine, GROUP_SIZE, "_before").withColumn(
-            "_before", F.col("_before") + rows_before("_before")
+    for coarse, fine in pairwise(_SHIFTS):
+        wanted = materialise(cells.where(is_wanted).drop("count"))
+        cells = (
+            join_groups(rows.select(*by, value, cell(coarse)), wanted, [*by, "_cell"])
+            .groupBy(*by, GROUP_SIZE, "_before", cell(fine))
+            .count()
+            .withColumn("_before", F.col("_before") + rows_before("_before"))
         )
 
     picks = [F.max(F.when(held, F.col("_cell"))).alias(name) for name, held in holds.items()]

@@ -10,7 +10,7 @@ from casetally.functions.dates import month_of
 from casetally.functions.durations import MICROS_PER_HOUR, hours_between
 from casetally.operators.intake import with_month_share
 from casetally.operators.steps import STEP_ORDER, step_timeline, timed_steps
-from casetally.operators.timeline import SLICE
+from casetally.operators.timeline import SLICE, UNCUT
 from casetally.process import MAIN_ROUTE
 
 
@@ -61,32 +61,31 @@ def stage_funnel(steps: DataFrame, route: Sequence[str] = MAIN_ROUTE) -> DataFra
 def monthly_rework(steps: DataFrame) -> DataFrame:
     """How often cases come back to a stage that they had left, and the hours spent there again.
 
-    A step enters its stage if the step before had another. Every entry is a return, except a
-    case's first into that stage, which is taken off again after counting by month.
+    A step enters its stage if the step before had another. Every entry is a return, except the
+    case's first into that stage. Only entries that may be returns are shuffled by case.
     """
     timeline = step_timeline(steps)
+    in_stage = Window.partitionBy("case_id", SLICE, "stage").orderBy(*STEP_ORDER)
+    marked = timeline.with_previous(timed_steps(timeline), "stage").withColumn(
+        "first_in_slice", F.when(F.row_number().over(in_stage) == 1, F.col(SLICE))
+    )
+    first_in_slice = F.col("first_in_slice")
     enters = ~F.col("previous_stage").eqNullSafe(F.col("stage"))
-    visits = (
-        timeline.with_previous(timed_steps(timeline), "stage")
-        .groupBy("case_id", "stage", "month")
-        .agg(
-            F.count("*").alias("n_steps"),
-            F.count_if(enters).alias("n_entries"),
-            sum_if(enters, "micros").alias("entry_micros"),
-            F.min_by(F.coalesce("micros", F.lit(0)), F.struct(*STEP_ORDER)).alias("first_micros"),
-        )
+    candidate = F.when(enters & ~first_in_slice.eqNullSafe(UNCUT), F.col("case_id"))
+    counted = marked.groupBy("month", "stage", candidate.alias("case_id"), first_in_slice).agg(
+        F.count("*").alias("n"), F.sum(F.col("micros").cast("double")).alias("micros")
     )
-    first_month = F.min("month").over(Window.partitionBy("case_id", "stage"))
-    n_returns = F.col("n_entries") - F.col("n_first")
-    return_micros = F.col("entry_micros") - F.col("n_first") * F.col("first_micros")
+    earliest_slice = F.min(first_in_slice).over(Window.partitionBy("case_id", "stage"))
+    been_there = first_in_slice.isNull() | (first_in_slice > earliest_slice)
+    returning = F.col("returning")
     return (
-        visits.withColumn("n_first", (F.col("month") == first_month).cast("int"))
+        counted.withColumn("returning", F.col("case_id").isNotNull() & been_there)
         .groupBy("month", "stage")
         .agg(
-            F.sum("n_steps").alias("n_steps"),
-            F.sum(n_returns).alias("n_returns"),
-            F.count_if(n_returns > 0).alias("n_cases_returned"),
-            (F.sum(return_micros.cast("double")) / MICROS_PER_HOUR).alias("return_hours"),
+            F.sum("n").alias("n_steps"),
+            sum_if(returning, "n").alias("n_returns"),
+            F.count_distinct(F.when(returning, F.col("case_id"))).alias("n_cases_returned"),
+            (sum_if(returning, "micros") / MICROS_PER_HOUR).alias("return_hours"),
         )
     )
 

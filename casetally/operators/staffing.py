@@ -20,7 +20,7 @@ def with_posted_unit(rows: DataFrame, postings: DataFrame, moment: str) -> DataF
     That turns the range join into a lookup, which overlaps cannot multiply. A roster keeps one
     posting per span of days, and a month has at most 496 such spans.
     """
-    dated = rows.withColumn("_month", month_of(moment))
+    dated = rows.withColumns({"_day": F.col(moment).cast("date"), "_month": month_of(moment)})
     months = dated.select("_month").distinct().agg(F.collect_list("_month")).scalar()
 
     def days_held(month: Column) -> tuple[Column, Column]:
@@ -41,7 +41,7 @@ def with_posted_unit(rows: DataFrame, postings: DataFrame, moment: str) -> DataF
     rosters = spans.groupBy("handler_id", "_month").agg(
         F.sort_array(F.collect_list(span), asc=False).alias("_roster")
     )
-    day = F.col(moment).cast("date")
+    day = F.col("_day")
     holding = F.filter("_roster", lambda held: day.between(held["first_day"], held["last_day"]))
     return lookup(dated, rosters, ["handler_id", "_month"]).select(
         *rows.columns, F.get(holding, 0)["unit_id"].alias("unit_id")

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The slice of a row: 0 if its key is not cut, otherwise 1, 2, ... in order.
+# The slice of a row: 1, 2, ... in order if its key is cut.
 SLICE = "_slice"
+UNCUT = 0
 
 SLICE_ROWS_SETTING = "spark.casetally.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -27,7 +28,10 @@ DEFAULT_SLICE_ROWS = 20_000
 # that this module collects or broadcasts.
 MAX_CUTS = 65_535
 
-_PROBES_PER_SLICE = 8
+# A table of no more slices than this is sorted sooner than its cuts are found.
+_SMALL_TABLE_SLICES = 25
+
+_DRAWS_PER_SLICE = 8
 _CLOSING = "_closing"
 _CUTS = "_cuts"
 
@@ -89,7 +93,7 @@ class Timeline:
         along = Window.partitionBy(*self._key).orderBy(SLICE)
         earlier = along.rowsBetween(Window.unboundedPreceding, -1)
         summaries = (
-            self.rows.where(F.col(SLICE) > 0)
+            self.rows.where(F.col(SLICE) != UNCUT)
             .groupBy(*self._key, SLICE)
             .agg(per_slice.alias(name))
             .withColumn(name, across(name).over(earlier))
@@ -99,21 +103,21 @@ class Timeline:
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cuts of each long key and the most that one key has; None if none is long.
 
-        Rows are probed at random, and every few probes within one key make a cut.
+        Rows are drawn at random, and every few draws within one key make a cut.
         """
         spark = rows.sparkSession
         total = rows.count()
         wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(wanted, 2 * total // MAX_CUTS)
-        if total <= 2 * slice_rows:
+        if total <= _SMALL_TABLE_SLICES * wanted:
             return None, 0
 
-        every = min(_PROBES_PER_SLICE, slice_rows)
-        probes = rows.sample(every / slice_rows, seed=0).limit(every * MAX_CUTS)
+        every = min(_DRAWS_PER_SLICE, slice_rows)
+        draws = rows.sample(every / slice_rows, seed=0).limit(every * MAX_CUTS)
         rest = [name for name in rows.columns if name not in self._key]
-        probe = F.struct(F.struct(*self._order).alias("place"), F.struct(*rest).alias("row"))
-        spaced = F.filter(F.sort_array(F.collect_list(probe)), lambda _, i: (i + 1) % every == 0)
-        cuts = probes.groupBy(*self._key).agg(F.array_distinct(spaced).alias(_CUTS))
+        draw = F.struct(F.struct(*self._order).alias("place"), F.struct(*rest).alias("row"))
+        spaced = F.filter(F.sort_array(F.collect_list(draw)), lambda _, i: (i + 1) % every == 0)
+        cuts = draws.groupBy(*self._key).agg(F.array_distinct(spaced).alias(_CUTS))
         found = cuts.where(F.size(_CUTS) > 0).toArrow()
         if found.num_rows == 0:
             return None, 0
@@ -122,23 +126,33 @@ class Timeline:
 
     def _assign_slices(self, rows: DataFrame) -> DataFrame:
         if self._cuts is None:
-            return rows.withColumn(SLICE, F.lit(0))
-
-        # A binary search for the number of the key's cuts that lie at or before the row.
-        places = self._cuts.select(*self._key, F.col(_CUTS).getField("place").alias(_CUTS))
-        here, passed = F.struct(*self._order), F.col("_passed")
-        located = rows.join(F.broadcast(places), self._key, "left").withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = passed + (1 << bit)
-            reaches = F.get(_CUTS, further - 1) <= here
-            located = located.withColumn("_passed", F.when(reaches, further).otherwise(passed))
+            return rows.withColumn(SLICE, F.lit(UNCUT))
+
+        # One array per order column, because comparing structs would allocate for every probe.
+        places = [F.col(_CUTS)["place"][name].alias(f"{_CUTS}_{name}") for name in self._order]
+        located = rows.join(F.broadcast(self._cuts.select(*self._key, *places)), self._key, "left")
+
+        probe = F.col("_probe")
+        at_cut, at_or_past_cut = F.lit(True), F.lit(True)
+        for name in reversed(self._order):
+            own, cut = F.col(name), F.get(f"{_CUTS}_{name}", probe - 1)
+            at_cut &= cut == own
+            at_or_past_cut = (cut < own) | ((cut == own) & at_or_past_cut)
+
+        # A binary search, which ends on the last cut at or before the row, or on 0.
+        stride = 1 << (self._most_cuts.bit_length() - 1)
+        located = located.withColumn("_probe", F.lit(stride))
+        while stride:
+            stride //= 2
+            move = F.when(at_or_past_cut, stride).otherwise(-max(stride, 1))
+            located = located.withColumn("_probe", probe + move)
 
         # Copies of a cut get no slice. A filter would do the same, but the optimiser would push
         # it below the search and so repeat each stage of the search inside the next.
         slices = (
-            F.when(F.col(_CUTS).isNull(), F.array(F.lit(0)))
-            .when(F.get(_CUTS, passed - 1) == here, F.array())
-            .otherwise(F.array(passed + 1))
+            F.when(F.col(f"{_CUTS}_{self._order[0]}").isNull(), F.array(F.lit(UNCUT)))
+            .when(at_cut, F.array())
+            .otherwise(F.array(probe + 1))
         )
         between_cuts = located.select(*rows.columns, F.explode(slices).alias(SLICE))
         return between_cuts.unionByName(self._cut_rows(2))

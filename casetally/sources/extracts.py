@@ -40,8 +40,10 @@ class TextLayout:
         """
         schema = as_struct(self.schema)
         kept = [name for name in lines.columns if name != "value"]
-        decoded = decode_bytes(F.col("value").cast("binary"), self.encoding)
-        split = lines.select(*kept, F.regexp_replace(decoded, "\r\\z", "").alias("_line"))
+        raw = F.col("value").cast("binary")
+        length = F.length(raw) - F.col("value").endswith("\r").cast("int")
+        line = decode_bytes(raw.substr(F.lit(1), length), self.encoding)
+        split = lines.select(*kept, line.alias("_line"))
         split = split.withColumn("_fields", split_fields("_line", self.sep))
 
         texts = {f"_text_{i}": field_text(F.get("_fields", i)) for i in range(len(schema))}

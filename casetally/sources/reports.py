@@ -10,14 +10,16 @@ from casetally.sources.files import Location
 
 WITHDRAWN = "_withdrawn"
 
+# A report's files are small, so the time goes into creating them; several tasks share that.
+_REPORT_WRITERS = 12
+
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Store `rows`, replacing the partitions that they fall in and touching no other.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    _replace(rows.hint("rebalance", *partition_by), path, partition_by)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -28,7 +30,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def write_report(report: DataFrame, path: str, withdraw: DataFrame | None = None) -> None:
-    """Publish the months in `report`; every other stored month keeps its files.
+    """Publish the months of an aggregated report, one file each; other months keep their files.
 
     A month can only be replaced by one that has rows. To take months back, list them in
     `withdraw`: each is replaced by one row without figures, flagged `_withdrawn`.
@@ -36,7 +38,7 @@ def write_report(report: DataFrame, path: str, withdraw: DataFrame | None = None
     if withdraw is not None:
         notices = withdraw.select("month", F.lit(True).alias(WITHDRAWN))
         report = report.unionByName(notices, allowMissingColumns=True)
-    replace_partitions(report, path, ["month"])
+    _replace(report.repartition(_REPORT_WRITERS, "month"), path, ["month"])
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -53,3 +55,8 @@ def publish(report: DataFrame, path: str) -> DataFrame:
 
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _replace(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)

@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Cut even the short cases of a test into many slices."""
-    with settings(spark, {SLICE_ROWS_SETTING: 5}):
+    with settings(spark, {SLICE_ROWS_SETTING: 3}):
         yield
 
 

@@ -30,7 +30,7 @@ def in_order(rows):
     return by_key.values()
 
 
-@pytest.mark.parametrize("slice_rows", [1, 7, 60, 10_000])
+@pytest.mark.parametrize("slice_rows", [1, 7, 25, 10_000])
 def test_neighbours_and_running_maximum_match_a_plain_sort(spark, rows, slice_rows):
     with_copies = frame(spark, SCHEMA, rows + rows[:50] + [rows[7]] * 200)
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
