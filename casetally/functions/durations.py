@@ -16,9 +16,9 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def wall_clock(moment: date | datetime) -> Column:
+def wall_clock(moment: date | datetime | str | None) -> Column:
     """A timestamp literal without a time zone; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
 def plus_hours(moment: ColumnOrName, hours: int) -> Column:

@@ -5,23 +5,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.operators.joins import lookup
 from casetally.operators.steps import stays
 from casetally.process import FINAL_STAGES
+from casetally.sources.workspace import materialise
 
+_OUTCOMES = {f"p_{stage}": stage for stage in FINAL_STAGES}
+_STATE = ("year", "stage")
+_TOLERANCE = 1e-13
 
-def stage_outcome_odds(steps: DataFrame) -> DataFrame:
+
+def stage_outcome_odds(steps: DataFrame, max_direct_pairs: int = 2_000) -> DataFrame:
     """Per year and unfinished stage, the probability that a walk from it ends in each outcome.
 
-    Moves are counted in Spark. What is left of a year is one row per pair of stage names, and its
-    absorption probabilities are solved exactly, so loops of any length are allowed for.
+    Counting leaves one row per year and pair of stage names. Up to `max_direct_pairs` a year are
+    solved as one small linear system. A log with more, from masses of stray names, is solved by
+    iterating joins.
     """
-    outcomes = {f"p_{stage}": stage for stage in FINAL_STAGES}
+    year = F.year("month").cast("long").alias("year")
+    counted = materialise(stays(steps).groupBy(year, "stage", "next_stage").count())
+    crowded = counted.groupBy("year").count().where(F.col("count") > max_direct_pairs)
+    return _solve_directly(counted) if crowded.isEmpty() else _solve_by_iteration(counted)
 
+
+def _solve_directly(counted: DataFrame) -> DataFrame:
     # Nested, so that it is shipped whole and executors do not need this package installed.
     def absorb(moves: pa.Table) -> pa.Table:
         stages = sorted(set(moves["stage"].to_pylist()))
         size = len(stages)
-        place = {stage: index for index, stage in enumerate([*stages, *outcomes.values()])}
+        place = {stage: index for index, stage in enumerate([*stages, *_OUTCOMES.values()])}
         dead_end = len(place)
         counts = np.zeros((size, dead_end + 1))
         for move in moves.to_pylist():
@@ -35,10 +47,29 @@ def stage_outcome_odds(steps: DataFrame) -> DataFrame:
             live |= joining
         odds = np.zeros_like(ending)
         odds[live] = np.linalg.solve(np.eye(live.sum()) - onward[np.ix_(live, live)], ending[live])
-        columns = dict(zip(outcomes, odds.clip(0.0, 1.0).T))
+        columns = dict(zip(_OUTCOMES, odds.clip(0.0, 1.0).T))
         return pa.table({"year": [moves["year"][0].as_py()] * size, "stage": stages, **columns})
 
-    year = F.year("month").cast("long").alias("year")
-    counted = stays(steps).groupBy(year, "stage", "next_stage").count()
-    schema = ", ".join(["year BIGINT", "stage STRING", *[f"{name} DOUBLE" for name in outcomes]])
+    schema = ", ".join(["year BIGINT", "stage STRING", *[f"{name} DOUBLE" for name in _OUTCOMES]])
     return counted.groupBy("year").applyInArrow(absorb, schema)
+
+
+def _solve_by_iteration(counted: DataFrame) -> DataFrame:
+    """Allow one more move with each pass. The odds only rise, until their sum stands still."""
+    # Staying in a stage only delays a walk, so such moves are given no weight.
+    weight = F.when(F.col("stage") != F.col("next_stage"), F.col("count")).otherwise(0)
+    odds = counted.limit(0).select(*_STATE, *[F.lit(0.0).alias(name) for name in _OUTCOMES])
+    averages = []
+    for name, outcome in _OUTCOMES.items():
+        onward = F.coalesce(name, (F.col("next_stage") == outcome).cast("double"))
+        average = F.try_divide(F.sum(weight * onward), F.sum(weight))
+        averages.append(F.coalesce(average, F.lit(0.0)).alias(name))
+
+    total_before = 0.0
+    while True:
+        reached = lookup(counted, odds.withColumnRenamed("stage", "next_stage"), ["year", "next_stage"])
+        odds = materialise(reached.groupBy(*_STATE).agg(*averages))
+        total = sum(odds.agg(*map(F.sum, _OUTCOMES)).first())
+        if total - total_before <= _TOLERANCE * total:
+            return odds
+        total_before = total

@@ -91,7 +91,9 @@ def resubmission_chains(headers: DataFrame) -> DataFrame:
     A case's predecessor is the smallest other registered case that its rows name. For a case
     that reaches no original, because of a cycle, everything but its id is null.
     """
-    cases = headers.groupBy("case_id").agg(F.min("opened_on").alias("opened_on"))
+    # Joins would add this filter to some uses only, which could then not share one shuffle.
+    identified = headers.where(F.col("case_id").isNotNull())
+    cases = identified.groupBy("case_id").agg(F.min("opened_on").alias("opened_on"))
     named = headers.select("case_id", F.col("prior_case_id").alias("prior_id"))
     registered = cases.select(F.col("case_id").alias("prior_id"))
     links = materialise(

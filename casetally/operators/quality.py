@@ -30,16 +30,22 @@ def row_rules(closed_statuses: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def audit_cases(cases: DataFrame, closed_statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
-    """Violations per data rule, zeros included. `duplicate_id` counts ids, the others rows."""
+def audit_cases(
+    cases: DataFrame,
+    closed_statuses: Sequence[str] = CLOSED_STATUSES,
+    headers: DataFrame | None = None,
+) -> DataFrame:
+    """Violations per data rule, zeros included. `duplicate_id` counts ids, the others rows.
+
+    Passing the `headers` that `cases` was built from saves building it a second time just to
+    find the repeated ids.
+    """
     rules = row_rules(closed_statuses)
-    per_case = cases.groupBy("case_id").agg(
-        (F.count("*") > 1).cast("long").alias(DUPLICATE_ID),
-        *[F.count_if(broken).alias(name) for name, broken in rules.items()],
+    ids = _repeated_ids(cases, headers).agg(
+        F.lit(DUPLICATE_ID).alias("rule"), F.count("*").alias("n_violations")
     )
-    names = [DUPLICATE_ID, *rules]
-    totals = per_case.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
-    return totals.unpivot([], names, "rule", "n_violations")
+    rows = cases.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
+    return ids.unionByName(rows.unpivot([], list(rules), "rule", "n_violations"))
 
 
 def case_violations(
@@ -47,13 +53,8 @@ def case_violations(
     closed_statuses: Sequence[str] = CLOSED_STATUSES,
     headers: DataFrame | None = None,
 ) -> DataFrame:
-    """Each row that breaks a rule: which rules, and which reports leave it out.
-
-    Passing the `headers` that `cases` was built from saves building it a second time just to
-    find the repeated ids.
-    """
-    ids = cases if headers is None else headers
-    repeated = ids.groupBy("case_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    """Each row that `audit_cases` counts: the rules it breaks and the reports that leave it out."""
+    repeated = _repeated_ids(cases, headers)
     rules = {DUPLICATE_ID: F.col("n_rows").isNotNull(), **row_rules(closed_statuses)}
     undatable = rules["closed_before_opened"] | rules["closed_without_date"]
     left_out_of = (
@@ -70,6 +71,11 @@ def case_violations(
     return listed.where(F.col("rules") != "")
 
 
+def _repeated_ids(cases: DataFrame, headers: DataFrame | None) -> DataFrame:
+    ids = cases if headers is None else headers
+    return ids.groupBy("case_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+
+
 def reconcile_sources(
     headers: DataFrame, steps: DataFrame, activity: DataFrame, accounts: DataFrame, units: DataFrame
 ) -> DataFrame:
@@ -155,8 +161,8 @@ def repeat_submissions(headers: DataFrame, within_days: int = 30) -> DataFrame:
     """
     subject = normalise_text("subject")
     entries = (
-        headers.dropna(subset=["account_id", "opened_on", "subject"])
-        .where(~is_blank("subject"))
+        openings(headers)
+        .where(F.col("account_id").isNotNull() & ~is_blank("subject"))
         .groupBy("account_id", F.sha2(subject, 256).alias("matter"), "case_id")
         .agg(F.min("opened_on").alias("opened_on"))
     )

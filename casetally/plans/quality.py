@@ -24,7 +24,7 @@ SELECT case_id, opened_on, closed_on, status, segment, region, amount FROM cases
 
 def audit_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each data rule."""
-    return quality.audit_cases(build_cases(spark, data_dir))
+    return quality.audit_cases(build_cases(spark, data_dir), headers=read_headers(spark, data_dir))
 
 
 AUDIT_CASES_SQL = f"""

@@ -74,8 +74,8 @@ class LiveBacklog(StreamJob):
         )
 
     def feed(self, inbox: Inbox) -> DataFrame:
-        headers = inbox.table("case_headers").dropna(subset="opened_on")
-        activity = inbox.table("case_activity").dropna(subset="activity_on")
+        headers = inbox.table("case_headers").where(F.col("opened_on").isNotNull())
+        activity = inbox.table("case_activity").where(F.col("activity_on").isNotNull())
         closed = is_one_of("status", self._closed_statuses).alias("closed")
         return headers.select("case_id", "opened_on", closed, F.lit(1).alias("n_rows")).unionByName(
             activity.select("case_id", F.col("activity_on").alias("worked_on")),

@@ -59,6 +59,7 @@ class StreamJob(ABC):
         return (
             self.feed(inbox)
             .writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.columns import total_amount
 from casetally.functions.dates import month_of
+from casetally.functions.durations import wall_clock
 from casetally.sources.extracts import CORRUPT_RECORD, SKIPPED, TextLayout
 from casetally.sources.files import Location
 from casetally.sources.reports import read_stored, replace_partitions
@@ -33,32 +34,33 @@ class StepIngest(StreamJob):
         return inbox.table("case_steps")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        new = self._without_stored(batch.withColumn("month", month_of("ts")), version).distinct()
-        replace_partitions(new.withColumn("batch", F.lit(version)), self._path, ["month", "batch"])
+        new = batch.dropDuplicates(["step_id"])
+        if (stored := self._possible_originals(batch, version)) is not None:
+            new = new.join(stored, "step_id", "left_anti")
+        placed = new.withColumns({"month": month_of("ts"), "batch": F.lit(version)})
+        replace_partitions(placed, self._path, ["month", "batch"])
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, self._path, self._SCHEMA).select(
             "step_id", "case_id", "ts", "stage", "handler_id", "received_at", "month"
         )
 
-    def _without_stored(self, batch: DataFrame, version: int) -> DataFrame:
-        months, earliest, latest = batch.agg(
-            F.collect_set(F.col("month").cast("string")),
+    def _possible_originals(self, batch: DataFrame, version: int) -> DataFrame | None:
+        """The steps of earlier batches that this one could repeat; None if there can be none."""
+        stored = Location(self.spark, self._path).children()
+        if not stored:
+            return None
+        months, *arrivals = batch.agg(
+            F.collect_set(F.concat(F.lit("month="), month_of("ts"))),
             F.min("received_at").cast("string"),
             F.max("received_at").cast("string"),
         ).first()
-        stored = set(Location(self.spark, self._path).children())
-        folders = [f"{self._path}/month={month}" for month in months if f"month={month}" in stored]
+        folders = [f"{self._path}/{name}" for name in stored if name in months]
         if not folders:
-            return batch
-        arrival = [F.lit(moment).cast("timestamp_ntz") for moment in (earliest, latest)]
-        originals = (
-            self.spark.read.schema(self._SCHEMA)
-            .option("basePath", self._path)
-            .parquet(*folders)
-            .where((F.col("batch") < version) & F.col("received_at").between(*arrival))
-        )
-        return batch.join(originals, "step_id", "left_anti")
+            return None
+        steps = self.spark.read.schema(self._SCHEMA).option("basePath", self._path).parquet(*folders)
+        same_time = F.col("received_at").between(*map(wall_clock, arrivals))
+        return steps.where((F.col("batch") < version) & same_time)
 
 
 class ExtractLoader(StreamJob):

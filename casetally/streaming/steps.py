@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_final
@@ -21,13 +21,9 @@ _EPOCH = date(1970, 1, 1)
 _CLOCK = "clock"
 
 
-def _moment(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def _advance(clock: str | None, batch: DataFrame, column: str) -> str | None:
     """The later of a stored clock and the batch's greatest `column`, as text."""
-    return batch.agg(F.greatest(F.max(column), _moment(clock)).cast("string")).first()[0]
+    return batch.agg(F.greatest(F.max(column), wall_clock(clock)).cast("string")).first()[0]
 
 
 class MonthClose(StreamJob):
@@ -64,7 +60,15 @@ class MonthClose(StreamJob):
             month_of("ts").alias("month"),
             "stage",
         )
-        return steps.withWatermark("arrival", self._slack).dropDuplicates(["step_id", "arrival"])
+        # Unlike `dropDuplicates` on a stream, an aggregation combines copies before it shuffles.
+        # The current time is fixed per batch, so a step is new if it has only seen one.
+        return (
+            steps.withWatermark("arrival", self._slack)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*steps.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch.groupBy(*self._KEYS).agg(F.count("*").alias("n_steps"))) as added:
@@ -107,7 +111,7 @@ class LiveStageTimes(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         clock = self._recent.notes(version - 1).get(_CLOCK)
-        horizon = plus_hours(_moment(clock), -self._max_delay_hours)
+        horizon = plus_hours(wall_clock(clock), -self._max_delay_hours)
         too_late = F.col("received_at") > plus_hours("ts", self._max_delay_hours)
         reason = F.when(too_late, "too_late").when(F.col("ts") < horizon, "behind_feed")
         with cached(batch.withColumn("reason", reason)) as judged:
@@ -173,12 +177,12 @@ class StalledCases(StreamJob):
         self._periods.commit(version, self._fold(known.union(batch)), ranges, {_CLOCK: clock})
 
         if earlier_clock is not None:
-            falling_due = F.col("due_at").between(_moment(earlier_clock), _moment(clock))
+            falling_due = F.col("due_at").between(wall_clock(earlier_clock), wall_clock(clock))
             idle = self._periods.read(version).where(F.col("resumed_at").isNull() & falling_due)
             ranges |= self._alerts.partitions_of(idle)
         alerts = (
             self._periods.read(version, ranges)
-            .where(F.coalesce("resumed_at", _moment(clock)) > F.col("due_at"))
+            .where(F.coalesce("resumed_at", wall_clock(clock)) > F.col("due_at"))
             .select("step_id", "case_id", "stage", "due_at", "resumed_at")
         )
         self._alerts.commit(version, alerts, ranges)

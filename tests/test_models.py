@@ -153,10 +153,11 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
     ]
 
 
-def test_odds_allow_for_loops_traps_and_dead_ends(spark):
+@pytest.mark.parametrize("max_direct_pairs", [100, 1])
+def test_odds_allow_for_loops_traps_and_dead_ends(spark, max_direct_pairs):
     routes = ["a a a approved", "a declined", "a b c b", "a lost", "withdrawn d withdrawn"]
     assert_same_rows(
-        outcome_odds.stage_outcome_odds(step_log(spark, routes)).collect(),
+        outcome_odds.stage_outcome_odds(step_log(spark, routes), max_direct_pairs).collect(),
         [
             (2024, "a", 0.25, 0.25, 0.0),
             (2024, "b", 0.0, 0.0, 0.0),
@@ -166,6 +167,12 @@ def test_odds_allow_for_loops_traps_and_dead_ends(spark):
     )
 
 
+def test_both_ways_of_solving_agree_on_a_loop_through_two_stages(spark):
+    steps = step_log(spark, ["a b a declined"] + ["a approved"] * 9 + ["b withdrawn"] * 9)
+    direct, iterated = (outcome_odds.stage_outcome_odds(steps, limit) for limit in (100, 1))
+    assert_same_rows(iterated.collect(), direct.collect())
+
+
 def test_odds_match_following_the_chain_move_by_move(spark, awkward_dir, tiny_slices):
     ways = defaultdict(list)
     with connect(awkward_dir) as database:

@@ -189,6 +189,19 @@ def test_steps_are_booked_in_the_first_month_still_open(spark, tmp_path):
     assert_same_rows(result.collect(), [(*key, count) for key, count in expected.items()])
 
 
+def test_a_closed_month_keeps_its_files_and_a_copy_in_a_later_batch_adds_nothing(spark, tmp_path):
+    def after(*steps):
+        inbox = write_tables(tmp_path / "inbox", {"case_steps": steps})
+        counts = live.stream_month_close(spark, inbox, str(tmp_path / "out"))
+        return rows_of(counts, "booked_month", "n_steps"), set(counts.inputFiles())
+
+    just_in_time = step(1, 1, "2024-01-31", received_at="2024-02-05 23:59:59.999999")
+    _, january_files = after(just_in_time)
+    counts, files = after(just_in_time, step(1, 2, "2024-01-31", received_at="2024-02-06"))
+    assert counts == [("2024-01-01", 1), ("2024-02-01", 1)]
+    assert january_files < files
+
+
 def test_stage_times_count_only_the_steps_that_came_in_time(spark, tmp_path, tiny_slices):
     redelivered = IN_ORDER_OF_ARRIVAL + IN_ORDER_OF_ARRIVAL[:20]
     run = partial(live.stream_stage_times, spark)
