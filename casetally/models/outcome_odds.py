@@ -67,7 +67,8 @@ def _solve_by_iteration(counted: DataFrame) -> DataFrame:
 
     total_before = 0.0
     while True:
-        reached = lookup(counted, odds.withColumnRenamed("stage", "next_stage"), ["year", "next_stage"])
+        onward_odds = odds.withColumnRenamed("stage", "next_stage")
+        reached = lookup(counted, onward_odds, ["year", "next_stage"])
         odds = materialise(reached.groupBy(*_STATE).agg(*averages))
         total = sum(odds.agg(*map(F.sum, _OUTCOMES)).first())
         if total - total_before <= _TOLERANCE * total:

@@ -5,11 +5,14 @@ A change carries a case's full new values (`upsert`) or removes it (`delete`). T
 """
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.columns import is_one_of
+from casetally.functions.columns import is_one_of, sum_if
+from casetally.functions.dates import month_of
+from casetally.functions.durations import wall_clock
 from casetally.operators.joins import lookup
 from casetally.operators.timeline import Timeline
 
@@ -41,17 +44,16 @@ def merge_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
     """
     incoming = changes.where(is_valid_change()).select(*REGISTER_COLUMNS)
     is_original = F.col("change_id").isNull()
-    winners = (
-        register.where(~is_original)
-        .unionByName(incoming)
-        .groupBy("case_id")
-        .agg(F.max(F.struct(*CHANGE_ORDER, "op", *CASE_VALUES)).alias("winner"))
-        .select("case_id", "winner.*")
-    )
+    winners = _winners(register.where(~is_original).unionByName(incoming))
     changed = incoming.select("case_id").distinct()
     return lookup(register.where(is_original), changed, "case_id", "left_anti").unionByName(winners)
 
 
+def _winners(changes: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*CHANGE_ORDER, "op", *CASE_VALUES))
+    return changes.groupBy("case_id").agg(latest.alias("winner")).select("case_id", "winner.*")
+
+
 def live_cases(register: DataFrame) -> DataFrame:
     """The cases of a register that are not deleted, with the change that last set them."""
     kept = register.where(~F.col("op").eqNullSafe(DELETE))
@@ -80,6 +82,54 @@ def case_history(headers: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def cases_as_of(history: DataFrame, moment: date | datetime) -> DataFrame:
+    """The versions in a `case_history` that held at `moment`; a date stands for its midnight."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= wall_clock(moment))
+    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > wall_clock(moment))
+    return history.where(begun & not_ended)
+
+
+def correction_bridge(headers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Lead from each month's intake before the changes to that after them, cause by cause.
+
+    `n_after` is `n_before` plus the cases added or moved in from another month or from no date,
+    minus the rows deleted, moved out, or merged because a change left one row of several.
+    """
+    winners = _winners(changes.where(is_valid_change())).select(
+        "case_id", "op", F.when(F.col("op") == UPSERT, month_of("opened_on")).alias("new_month")
+    )
+    rows = headers.groupBy("case_id", month_of("opened_on").alias("month")).count()
+    n_rows, stays = F.col("count"), F.col("month").eqNullSafe(F.col("new_month"))
+
+    # A case that had no row in its new month arrives there once, however many rows it had.
+    case = Window.partitionBy("case_id")
+    arrives = (F.row_number().over(case.orderBy("month")) == 1) & ~F.bool_or(stays).over(case)
+    upserted = F.col("op") == UPSERT
+    terms = {
+        "n_before": ("month", n_rows),
+        "n_added": ("new_month", F.when(F.col("arrives") & n_rows.isNull(), 1)),
+        "n_moved_in": ("new_month", F.when(F.col("arrives") & n_rows.isNotNull(), 1)),
+        "n_deleted": ("month", F.when(F.col("op") == DELETE, n_rows)),
+        "n_moved_out": ("month", F.when(upserted & ~stays, n_rows)),
+        "n_merged": ("month", F.when(upserted & stays, n_rows - 1)),
+    }
+    entries = [
+        F.struct(F.col(month).alias("month"), F.lit(name).alias("term"), n.alias("n"))
+        for name, (month, n) in terms.items()
+    ]
+    gained = F.col("n_added") + F.col("n_moved_in")
+    lost = F.col("n_deleted") + F.col("n_moved_out") + F.col("n_merged")
+    return (
+        rows.join(winners, "case_id", "full")
+        .withColumn("arrives", arrives)
+        .select(F.inline(F.array(*entries)))
+        .dropna()
+        .groupBy("month")
+        .agg(*[sum_if(F.col("term") == name, "n").alias(name) for name in terms])
+        .withColumn("n_after", F.col("n_before") + gained - lost)
+    )
+
+
 def compare_reports(before: DataFrame, after: DataFrame, figures: Sequence[str]) -> DataFrame:
     """Compare two versions of a report that has one row per month.
 

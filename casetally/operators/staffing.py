@@ -1,9 +1,12 @@
-"""Reports that credit work to the unit where its handler was posted on the day."""
+"""Reports on who did the work. It is credited to the unit where its handler was posted that day."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import month_of
+from casetally.functions.dates import last_day_of, month_of, month_range
+from casetally.operators.cases import closures
 from casetally.operators.joins import lookup
 from casetally.operators.steps import STEP_ORDER
 from casetally.operators.timeline import Timeline
@@ -17,11 +20,19 @@ def with_posted_unit(rows: DataFrame, postings: DataFrame, moment: str) -> DataF
     latest start wins, then the highest id.
 
     Postings are cut into one roster per handler and month, for the months that occur in `rows`.
-    That turns the range join into a lookup, which overlaps cannot multiply. A roster keeps one
-    posting per span of days, and a month has at most 496 such spans.
+    That turns the range join into a lookup, which overlaps cannot multiply.
     """
     dated = rows.withColumns({"_day": F.col(moment).cast("date"), "_month": month_of(moment)})
     months = dated.select("_month").distinct().agg(F.collect_list("_month")).scalar()
+    placed = lookup(dated, _rosters(postings, months), ["handler_id", "_month"])
+    return placed.select(*rows.columns, _unit_on(F.col("_day")))
+
+
+def _rosters(postings: DataFrame, months: Column) -> DataFrame:
+    """Per handler and each of `months`, the postings that hold in it, strongest first.
+
+    A roster keeps one posting per span of days, and a month has at most 496 such spans.
+    """
 
     def days_held(month: Column) -> tuple[Column, Column]:
         return F.greatest("valid_from", month), F.least(F.col("valid_to") - 1, F.last_day(month))
@@ -31,21 +42,20 @@ def with_posted_unit(rows: DataFrame, postings: DataFrame, moment: str) -> DataF
         return first <= last
 
     first_day, last_day = days_held(F.col("_month"))
-    spans = (
+    span = F.struct("posting.*", "first_day", "last_day")
+    return (
         postings.withColumn("_months", months)
         .withColumn("_month", F.explode(F.filter("_months", holds_in)))
         .groupBy("handler_id", "_month", first_day.alias("first_day"), last_day.alias("last_day"))
         .agg(F.max(F.struct("valid_from", "posting_id", "unit_id")).alias("posting"))
+        .groupBy("handler_id", "_month")
+        .agg(F.sort_array(F.collect_list(span), asc=False).alias("_roster"))
     )
-    span = F.struct("posting.*", "first_day", "last_day")
-    rosters = spans.groupBy("handler_id", "_month").agg(
-        F.sort_array(F.collect_list(span), asc=False).alias("_roster")
-    )
-    day = F.col("_day")
+
+
+def _unit_on(day: Column) -> Column:
     holding = F.filter("_roster", lambda held: day.between(held["first_day"], held["last_day"]))
-    return lookup(dated, rosters, ["handler_id", "_month"]).select(
-        *rows.columns, F.get(holding, 0)["unit_id"].alias("unit_id")
-    )
+    return F.get(holding, 0)["unit_id"].alias("unit_id")
 
 
 def unit_handovers(steps: DataFrame, postings: DataFrame) -> DataFrame:
@@ -82,3 +92,55 @@ def unit_effort(activity: DataFrame, postings: DataFrame) -> DataFrame:
             F.sum("work_minutes").alias("total_minutes"),
         )
     )
+
+
+def unit_productivity(cases: DataFrame, postings: DataFrame, report_month: date) -> DataFrame:
+    """Per unit and month up to `report_month`: its mean staff, and its closures per head."""
+    months = postings.agg(month_range(month_of(F.min("valid_from")), F.lit(report_month))).scalar()
+    length = F.dayofmonth(F.last_day("_month"))
+    staff = (
+        _rosters(postings, months)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), length - 1)))
+        .groupBy(F.col("_month").alias("month"), _unit_on(F.date_add("_month", "offset")))
+        .agg((F.count("*") / F.max(length)).alias("avg_staff"))
+    )
+    closed = (
+        closures(cases)
+        .where(F.col("closed_on") <= last_day_of(report_month))
+        .groupBy("month", "unit_id")
+        .agg(F.count("*").alias("n_closed"))
+    )
+    return (
+        staff.join(closed, ["month", "unit_id"], "full")
+        .where(F.col("unit_id").isNotNull())
+        .fillna(0, subset=["avg_staff", "n_closed"])
+        .withColumn("closed_per_head", F.try_divide("n_closed", "avg_staff"))
+    )
+
+
+def four_eyes_check(
+    steps: DataFrame, prepared_in: str = "review", decided_in: str = "decision"
+) -> DataFrame:
+    """Per handler and month, the cases that they decided and those they had prepared themselves.
+
+    A case counts once per handler, in the month of their last deciding step on it.
+    """
+
+    def step_in(stage: str) -> Column:
+        return F.when(F.col("stage") == stage, F.struct(*STEP_ORDER))
+
+    handled = steps.where(F.col("handler_id").isNotNull())
+    return (
+        handled.where(F.col("stage").isin(prepared_in, decided_in))
+        .groupBy("case_id", "handler_id")
+        .agg(
+            F.min(step_in(prepared_in)).alias("prepared"),
+            F.max(step_in(decided_in)).alias("decided"),
+        )
+        .where(F.col("decided").isNotNull())
+        .groupBy(month_of("decided.ts").alias("month"), "handler_id")
+        .agg(
+            F.count("*").alias("n_decided"),
+            F.count_if(F.col("prepared") < F.col("decided")).alias("n_self_prepared"),
+        )
+    )

@@ -29,6 +29,8 @@ JOBS = {
         corrections.merge_case_changes,
         corrections.restate_reports,
         corrections.case_history,
+        corrections.volume_as_of,
+        corrections.correction_bridge,
         quality.build_cases,
         quality.audit_cases,
         quality.case_violations,
@@ -67,6 +69,8 @@ JOBS = {
         routes.route_variants,
         staffing.unit_handovers,
         staffing.unit_effort,
+        staffing.unit_productivity,
+        staffing.four_eyes_check,
         estimates.approx_active_accounts,
         estimates.approx_stage_percentiles,
         estimates.approx_runaway_cases,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.durations import wall_clock
 from casetally.operators import changes
-from casetally.operators.intake import cumulative_volume
+from casetally.operators.intake import cumulative_volume, monthly_volume
 from casetally.operators.register import CaseRegister
 from casetally.plans.inputs import read_headers
 from casetally.plans.shared_sql import CORRECTED_CASES
@@ -122,3 +122,46 @@ SELECT case_id, changed_at,
     opened_on, status, amount, account_id, unit_id
 FROM valid QUALIFY op = 'upsert' AND changed_at IS DISTINCT FROM ended_at
 """
+
+
+def volume_as_of(spark: SparkSession, data_dir: str, day: date = MID_JANUARY) -> DataFrame:
+    """Reproduce the monthly volume as the register stood at the start of an earlier day."""
+    return monthly_volume(changes.cases_as_of(case_history(spark, data_dir), day))
+
+
+VOLUME_AS_OF_SQL = f"""
+WITH made AS (SELECT * FROM case_changes WHERE changed_at <= DATE '{MID_JANUARY}')
+SELECT date_trunc('month', opened_on)::DATE AS month, count(*) AS n_cases,
+    sum(amount)::DOUBLE AS total_amount
+FROM (WITH case_changes AS (SELECT * FROM made), {CORRECTED_CASES} SELECT * FROM corrected)
+WHERE opened_on IS NOT NULL GROUP BY 1
+"""
+
+
+def correction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why each month's intake moved: cases added, deleted, redated or merged."""
+    feed = read_table(spark, data_dir, "case_changes")
+    return changes.correction_bridge(read_headers(spark, data_dir), feed)
+
+
+CORRECTION_BRIDGE_SQL = f"""
+WITH {CORRECTED_CASES},
+tagged AS (
+    SELECT case_id, opened_on, true AS is_old FROM case_headers
+    UNION ALL SELECT case_id, opened_on, false FROM corrected
+),
+compared AS (
+    SELECT date_trunc('month', opened_on)::DATE AS month,
+        count(*) FILTER (is_old) AS n_old, count(*) FILTER (NOT is_old) AS n_new,
+        case_id IN (SELECT case_id FROM case_headers) AS existed,
+        case_id IN (SELECT case_id FROM corrected) AS remains
+    FROM tagged WHERE opened_on IS NOT NULL GROUP BY case_id, month
+)
+SELECT month, sum(n_old)::BIGINT AS n_before,
+    count(*) FILTER (NOT existed) AS n_added, count(*) FILTER (existed AND n_old = 0) AS n_moved_in,
+    sum(if(remains, 0, n_old))::BIGINT AS n_deleted,
+    sum(if(remains AND n_new = 0, n_old, 0))::BIGINT AS n_moved_out,
+    sum(if(n_old > 0 AND n_new > 0, n_old - n_new, 0))::BIGINT AS n_merged,
+    sum(n_new)::BIGINT AS n_after
+FROM compared GROUP BY month
+"""

@@ -1,8 +1,13 @@
-"""Jobs that credit work to the unit where its handler was posted on the day."""
+"""Jobs on who did the work, and in which unit."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.operators import staffing
+from casetally.plans.defaults import REPORT_DAY, REPORT_MONTH
+from casetally.plans.inputs import read_cases
+from casetally.plans.shared_sql import CASES, STEPS
 from casetally.sources.tables import read_table
 
 _POSTED_UNIT = """(
@@ -49,3 +54,48 @@ SELECT date_trunc('month', day)::DATE AS month, unit_id, count(*) AS n_entries,
     sum(work_minutes)::BIGINT AS total_minutes
 FROM placed GROUP BY ALL
 """
+
+
+def unit_productivity(
+    spark: SparkSession, data_dir: str, report_month: date = REPORT_MONTH
+) -> DataFrame:
+    """Each unit's mean staff per month, and the cases that it closed per head."""
+    postings = read_table(spark, data_dir, "handler_postings")
+    return staffing.unit_productivity(read_cases(spark, data_dir), postings, report_month)
+
+
+UNIT_PRODUCTIVITY_SQL = f"""
+WITH {CASES},
+handler_days AS (
+    SELECT handler_id,
+        unnest(generate_series(min(valid_from), DATE '{REPORT_DAY}', INTERVAL 1 DAY))::DATE AS day
+    FROM handler_postings GROUP BY handler_id
+),
+facts AS (
+    SELECT date_trunc('month', day)::DATE AS month, {_POSTED_UNIT} AS unit_id, true AS on_duty
+    FROM handler_days work
+    UNION ALL SELECT closed_in, unit_id, false FROM closures WHERE closed_on <= DATE '{REPORT_DAY}'
+)
+SELECT month, unit_id, count(*) FILTER (on_duty) / day(last_day(month)) AS avg_staff,
+    count(*) FILTER (NOT on_duty) AS n_closed, n_closed / nullif(avg_staff, 0) AS closed_per_head
+FROM facts WHERE unit_id IS NOT NULL GROUP BY month, unit_id
+"""
+
+
+def four_eyes_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each handler decided a case that they had reviewed themselves."""
+    return staffing.four_eyes_check(read_table(spark, data_dir, "case_steps"))
+
+
+FOUR_EYES_CHECK_SQL = f"""
+WITH {STEPS},
+decisions AS (
+    SELECT month, handler_id,
+        count(*) FILTER (stage = 'review') OVER (own ORDER BY step_no) > 0 AS self_prepared
+    FROM steps WHERE handler_id IS NOT NULL
+    WINDOW own AS (PARTITION BY case_id, handler_id)
+    QUALIFY step_no = max(step_no) FILTER (stage = 'decision') OVER own
+)
+SELECT month, handler_id, count(*) AS n_decided, count(*) FILTER (self_prepared) AS n_self_prepared
+FROM decisions GROUP BY month, handler_id
+"""

@@ -33,7 +33,8 @@ class RegionalVolume(StreamJob):
         self._report = VersionedTable(
             spark,
             f"{folder}/report",
-            f"month DATE, region STRING, segment STRING, n_cases BIGINT, total_amount {self._MONEY}",
+            "month DATE, region STRING, segment STRING, n_cases BIGINT, "
+            f"total_amount {self._MONEY}",
         )
 
     def feed(self, inbox: Inbox) -> DataFrame:

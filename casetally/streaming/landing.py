@@ -58,9 +58,9 @@ class StepIngest(StreamJob):
         folders = [f"{self._path}/{name}" for name in stored if name in months]
         if not folders:
             return None
-        steps = self.spark.read.schema(self._SCHEMA).option("basePath", self._path).parquet(*folders)
+        reader = self.spark.read.schema(self._SCHEMA).option("basePath", self._path)
         same_time = F.col("received_at").between(*map(wall_clock, arrivals))
-        return steps.where((F.col("batch") < version) & same_time)
+        return reader.parquet(*folders).where((F.col("batch") < version) & same_time)
 
 
 class ExtractLoader(StreamJob):

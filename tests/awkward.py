@@ -45,7 +45,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "accounts": [(1, "Kovář", "private"), (2, None, "public"), (3, "Kovář", None)],
         "handler_postings": [maker.posting(number) for number in range(25)],
         "org_units": maker.units(),
-        "holidays": maker.with_copies([(maker.choice(REGIONS[:2]), maker.day()) for _ in range(40)]),
+        "holidays": maker.with_copies([maker.holiday() for _ in range(40)]),
         "stage_rules": [("intake", "check", 24), ("check", "check", 0), ("check", "review", None)],
     }
 
@@ -88,7 +88,8 @@ class _Maker(random.Random):
 
     def activity(self, number: int) -> tuple:
         work = self.maybe(self.randint(1, 5)), "call", self.maybe(self.randint(-5, 60)), None
-        return number, self.case_id(), self.maybe(self.day()), *work, datetime(2024, 1 + number % 12, 2)
+        recorded = datetime(2024, 1 + number % 12, 2)
+        return number, self.case_id(), self.maybe(self.day()), *work, recorded
 
     def change(self, number: int) -> tuple:
         op = self.choice(["upsert"] * 4 + ["delete", "delete", "UPSERT", ""])
@@ -99,6 +100,9 @@ class _Maker(random.Random):
         ends = self.choice([None, self.day(), self.day(), date(9999, 12, 31)])
         return number, self.randint(1, 4), self.randint(1, 5), self.day(), ends
 
+    def holiday(self) -> tuple:
+        return self.choice(REGIONS[:2]), self.day()
+
     def units(self) -> list[tuple]:
         """A chain, a cycle with a unit hanging from it, a unit under itself, and an orphan."""
         parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 8, 8: 9, 9: 7, 10: 9, 11: 11, 12: 13}

@@ -59,14 +59,15 @@ def test_null_groups_meet_in_a_group_join(spark):
 def test_values_at_ranks_match_a_plain_sort(spark):
     chance = random.Random(3)
     groups = {
-        "whole range": [-(2**63), 2**63 - 1, *(chance.randint(-(2**62), 2**62) for _ in range(300))],
+        "whole range": [-(2**63), 2**63 - 1, *(chance.getrandbits(64) - 2**63 for _ in range(300))],
         "narrow band": [2**40 + chance.randrange(200_000) for _ in range(300)],
         "ties": [chance.choice([-1, 0, 0, 65_535, 65_536, 2**32]) for _ in range(300)],
         None: [42],
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     ranks = {f"tenth_{k}": F.floor((F.col(GROUP_SIZE) - 1) * k / 10) for k in (0, 3, 5, 9, 10)}
-    found = values_at_ranks(frame(spark, "name STRING, value BIGINT", rows), ["name"], "value", ranks)
+    table = frame(spark, "name STRING, value BIGINT", rows)
+    found = values_at_ranks(table, ["name"], "value", ranks)
     assert {row[0]: list(row[2:]) for row in found.collect()} == {
         name: [sorted(values)[(len(values) - 1) * k // 10] for k in (0, 3, 5, 9, 10)]
         for name, values in groups.items()
@@ -104,6 +105,6 @@ def test_ancestors_are_found_to_any_depth(spark):
 def test_a_long_chain_is_traced_to_its_root_even_beside_a_cycle(spark, cycle):
     links = [(number, number - 1) for number in range(300)] + cycle
     headers = frame(spark, "case_headers", [{"case_id": a, "prior_case_id": b} for a, b in links])
-    chains = rows_of(resubmission_chains(headers), "case_id", "root_case_id", "depth", "family_size")
+    chains = rows_of(resubmission_chains(headers).drop("root_opened_on"))
     trapped = [(case_id, None, None, None) for case_id, _ in sorted(cycle)]
     assert chains == trapped + [(number, 0, number, 300) for number in range(300)]

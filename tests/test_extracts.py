@@ -99,7 +99,8 @@ def test_export_survives_a_round_trip_through_a_csv_reader(spark, tmp_path):
     texts = ["Łódź", " padded ", "a;b", 'say "no"', "two\nlines", "back\\slash", "€ ¡ 語 😀"]
     table = frame(spark, "`název` STRING, n INT", [(text, 1) for text in [*texts, None]])
     write_spreadsheet_text(table.coalesce(1), str(tmp_path / "sheet"))
-    assert [row[0] for row in read_sheet(tmp_path / "sheet")] == ["název", *texts[:-1], "€ ? ? ?", ""]
+    first_column = [row[0] for row in read_sheet(tmp_path / "sheet")]
+    assert first_column == ["název", *texts[:-1], "€ ? ? ?", ""]
 
 
 def test_year_table_export_holds_the_returned_rows_and_overwrites_nothing(

@@ -33,7 +33,8 @@ def test_months_and_added_hours_ignore_a_jump_of_the_clocks(spark):
 
 
 def test_month_range_includes_both_ends_and_never_runs_backwards(spark):
-    spans = frame(spark, "a DATE, b DATE", [("2023-10-01", "2023-12-01"), ("2023-10-01", "2023-09-01")])
+    ends = [("2023-10-01", "2023-12-01"), ("2023-10-01", "2023-09-01")]
+    spans = frame(spark, "a DATE, b DATE", ends)
     assert [row[0] for row in spans.select(month_range("a", "b")).collect()] == [
         [date(2023, 10, 1), date(2023, 11, 1), date(2023, 12, 1)],
         None,
@@ -41,7 +42,8 @@ def test_month_range_includes_both_ends_and_never_runs_backwards(spark):
 
 
 def test_weekdays_match_counting_day_by_day(spark):
-    starts = [first + timedelta(n) for first in (date(1969, 12, 20), date(2024, 2, 24)) for n in range(7)]
+    weeks = date(1969, 12, 20), date(2024, 2, 24)
+    starts = [week + timedelta(day) for week in weeks for day in range(7)]
     spans = [(start, start + timedelta(length)) for start in starts for length in range(24)]
     counted = frame(spark, "a DATE, b DATE", spans).select(weekdays_between("a", "b")).collect()
     assert [row[0] for row in counted] == [
@@ -52,7 +54,7 @@ def test_weekdays_match_counting_day_by_day(spark):
 def test_normalising_keeps_accents_and_unusual_spaces(spark):
     texts = [" ŁÓDŹ \t\r\n Plzeň ", "ДЕЛО\N{NO-BREAK SPACE}𐐀", "\n", None]
     table = frame(spark, "text STRING", [(text,) for text in texts])
-    assert [tuple(row) for row in table.select(normalise_text("text"), is_blank("text")).collect()] == [
+    assert table.select(normalise_text("text"), is_blank("text")).collect() == [
         ("łódź plzeň", False),
         ("дело\N{NO-BREAK SPACE}𐐨", False),
         ("", True),

@@ -103,8 +103,8 @@ def test_intake_forecast_carries_season_and_growth_forward_and_ignores_the_futur
 
     # Each August has three times the usual intake, and the second year has twice the first's.
     counts = {n: (300 if n % 12 == 7 else 100) * (2 if n >= 18 else 1) for n in range(6, 30)}
-    rows = [row for number, count in {**counts, 30: 7}.items() for row in month_of_cases(number, count)]
-    rows += [(None, None, None, "undated"), (ORIGIN, None, None, "new")]
+    rows = [row for number, count in counts.items() for row in month_of_cases(number, count)]
+    rows += [*month_of_cases(30, 7), (None, None, None, "undated"), (ORIGIN, None, None, "new")]
     result = forecasts.forecast_intake(frame(spark, DATED_CASES, rows), date(2022, 1, 1), ORIGIN, 2)
     assert rows_of(result) == [
         ("2024-07-01", None, 7, pytest.approx(400, rel=0.01)),
@@ -216,7 +216,7 @@ def test_discovery_recovers_the_official_rules_without_seeing_them(spark):
 def test_planted_oddities_rank_first_each_for_its_own_reason(spark):
     planted = {0: "route", 1: "timing", 2: "effort", 3: "value"}
     routes = ["intake intake check approved"] + ["intake check approved"] * 199
-    steps = step_log(spark, routes, lambda case, place: 5_000 if case == 1 else 9 + (case + place) % 3)
+    steps = step_log(spark, routes, lambda case, n: 5_000 if case == 1 else 9 + (case + n) % 3)
     headers = [(n, "2024-01-01", None, "900000.00" if n == 3 else "100.00") for n in range(200)]
     activity = [(n, n, "2024-01-02", None, None, 6_000 if n == 2 else 30) for n in range(200)]
     ranked = outliers.unusual_cases(

@@ -1,4 +1,4 @@
-"""Stream jobs, fed the awkward tables in several deliveries and stopped in the middle of a batch."""
+"""Stream jobs, fed the awkward tables in several deliveries and stopped within a batch."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -268,7 +268,8 @@ def test_a_silent_case_gets_an_alert_that_a_late_step_withdraws(spark, tmp_path)
 
 def test_a_table_in_a_single_file_can_be_the_feed(spark, tmp_path):
     data_dir = scale_dir("sf0.001")
-    assert_matches_sql(live.stream_backlog(spark, data_dir, str(tmp_path)), MONTHLY_BACKLOG_SQL, data_dir)
+    report = live.stream_backlog(spark, data_dir, str(tmp_path))
+    assert_matches_sql(report, MONTHLY_BACKLOG_SQL, data_dir)
     stored = files_in(tmp_path)
     live.stream_backlog(spark, data_dir, str(tmp_path))
     assert files_in(tmp_path) == stored
