@@ -1,5 +1,6 @@
 """Backfilling the monthly step report over all history, in attempts that can stop and resume."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import month_of
 from casetally.operators.stages import monthly_step_counts
 from casetally.plans.shared_sql import STEPS
+from casetally.sources.files import Location
 from casetally.sources.reports import read_report, write_report
 from casetally.sources.tables import read_table
-from casetally.sources.versioned import VersionedTable
 from casetally.sources.workspace import new_folder
 
 REPORT_SCHEMA = (
@@ -29,7 +30,7 @@ class StepBackfill:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.report_path = f"{folder}/report"
-        self._finished = VersionedTable(spark, f"{folder}/finished", "month DATE, attempt BIGINT")
+        self._journal = f"{folder}/journal"
 
     def run(
         self, steps: DataFrame, before: date | None = None, months_per_write: int = 36
@@ -38,21 +39,27 @@ class StepBackfill:
 
         A stop loses the work on at most `months_per_write` months.
         """
-        logged = steps.select(month_of("ts").alias("month")).distinct()
-        progress = logged.join(self._finished.read(), "month", "full").collect()
-        attempt = 1 + max((row.attempt or 0 for row in progress), default=0)
-        pending = sorted(row.month for row in progress if row.attempt is None)
-        pending = [month for month in pending if before is None or month < before]
+        last_attempt, finished = self._progress()
+        logged = steps.select(month_of("ts")).distinct().collect()
+        unfinished = sorted({month for (month,) in logged} - finished)
+        if not unfinished:
+            return []
+
+        attempt = last_attempt + 1
+        self._record(attempt, finished)
+        pending = [month for month in unfinished if before is None or month < before]
         for start in range(0, len(pending), months_per_write):
             months = pending[start : start + months_per_write]
             self.write(steps, months, attempt)
-            self._record(months, attempt)
+            finished.update(months)
+            self._record(attempt, finished)
         return pending
 
     def report(self) -> DataFrame:
         """The finished months, each with the `attempt` that wrote it."""
+        _, finished = self._progress()
         stored = read_report(self._spark, self.report_path, REPORT_SCHEMA)
-        return stored.join(self._finished.read(), "month", "left_semi")
+        return stored.where(F.col("month").isin(sorted(finished)))
 
     def write(self, steps: DataFrame, months: Sequence[date], attempt: int) -> None:
         """Write the files of some months. They do not count as finished until recorded."""
@@ -60,11 +67,17 @@ class StepBackfill:
         wanted = counts.where(F.col("month").isin(*months))
         write_report(wanted.withColumn("attempt", F.lit(attempt).cast("long")), self.report_path)
 
-    def _record(self, months: Sequence[date], attempt: int) -> None:
-        done = self._spark.range(0, 1, 1, 1).select(
-            F.explode(F.lit(list(months))).alias("month"), F.lit(attempt).alias("attempt")
-        )
-        self._finished.replace(self._finished.read().unionByName(done).coalesce(1))
+    def _progress(self) -> tuple[int, set[date]]:
+        """The number of the latest attempt, and the months finished so far."""
+        entries = Location(self._spark, self._journal).children()
+        if not entries:
+            return 0, set()
+        latest = json.loads(Location(self._spark, f"{self._journal}/{entries[-1]}").read_text())
+        return latest["attempt"], set(map(date.fromisoformat, latest["finished"]))
+
+    def _record(self, attempt: int, finished: set[date]) -> None:
+        entry = Location(self._spark, f"{self._journal}/{attempt:06d}-{len(finished):06d}.json")
+        entry.create_text(json.dumps({"attempt": attempt, "finished": sorted(map(str, finished))}))
 
 
 def backfill_step_report(

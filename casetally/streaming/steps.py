@@ -114,16 +114,16 @@ class LiveStageTimes(StreamJob):
         horizon = plus_hours(wall_clock(clock), -self._max_delay_hours)
         too_late = F.col("received_at") > plus_hours("ts", self._max_delay_hours)
         reason = F.when(too_late, "too_late").when(F.col("ts") < horizon, "behind_feed")
-        with cached(batch.withColumn("reason", reason)) as judged:
-            refused = judged.dropna(subset="reason").withColumn("batch", F.lit(version))
+        with cached(batch.withColumn("reason", reason)) as sifted:
+            refused = sifted.dropna(subset="reason").withColumn("batch", F.lit(version))
             replace_partitions(refused, self._set_aside, ["batch"])
 
-            new = judged.where(F.col("reason").isNull()).select("case_id", *STEP_ORDER, "stage")
+            new = sifted.where(F.col("reason").isNull()).select("case_id", *STEP_ORDER, "stage")
             ranges = self._recent.partitions_of(new)
             settled = F.coalesce(F.col("next_ts") < horizon, F.lit(False))
             before = self._recent.read(version - 1, ranges).where(~settled)
             relinked = timed_steps(step_timeline(before.select(*new.columns).union(new)))
-            notes = {_CLOCK: _advance(clock, judged, "received_at")}
+            notes = {_CLOCK: _advance(clock, sifted, "received_at")}
             self._recent.commit(version, relinked.drop(SLICE), ranges, notes)
 
         after = self._recent.read(version, ranges)

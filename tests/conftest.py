@@ -4,7 +4,7 @@ from casetally.operators.timeline import SLICE_ROWS_SETTING
 from casetally.session import build_session
 from casetally.sources.schemas import TABLES
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import scale_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -34,6 +34,11 @@ def tiny_slices(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def sample_dir():
+    return scale_dir("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

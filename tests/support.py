@@ -4,6 +4,7 @@ import io
 import itertools
 import math
 import os
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -21,6 +22,8 @@ from casetally.sources.schemas import TABLES
 
 DUCKDB_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
+_STDOUT = threading.Lock()
+
 
 def scale_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -59,7 +62,7 @@ def files_in(folder: Path | str) -> dict[str, int]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action on `result`, the one that adaptive execution ran."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

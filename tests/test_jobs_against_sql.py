@@ -1,34 +1,44 @@
 """Every job that has a DuckDB statement must return exactly what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from casetally.operators.timeline import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 from casetally.plans.catalogue import JOBS
-from tests.support import assert_matches_sql, plan_of, scale_dir
+from tests.support import assert_matches_sql, plan_of, scale_dir, settings
 
 STATEMENTS = {
     name: sql
     for name, job in JOBS.items()
     if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
 }
-ON_CASE_TABLES = [name for name in STATEMENTS if name != "mapped_source_report"]
+ON_ORDERS = "mapped_source_report"
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, name):
-    data_dir = scale_dir("sf0.01")
+def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
     plan = plan_of(result)
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", ON_CASE_TABLES)
-def test_on_awkward_tables(spark, awkward_dir, tiny_slices, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark):
+    """The finished checks of the selected jobs. On tables this small they run side by side."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    slice_rows = 3 if request.param == "awkward" else DEFAULT_SLICE_ROWS
+    tests = [item for item in request.session.items if "checks" in item.fixturenames]
+    names = {item.callspec.params["name"] for item in tests}
+    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("name", ON_CASE_TABLES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name != ON_ORDERS])
+def test_job_on_the_case_tables(checks, name):
+    checks[name].result()
+
+
+def test_job_on_the_order_tables(spark):
+    check(spark, ON_ORDERS, scale_dir("sf0.01"))

@@ -122,7 +122,8 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, awkwa
 
 def test_a_backfill_resumes_without_redoing_finished_months(spark, awkward_dir, tmp_path):
     steps = read_table(spark, awkward_dir, "case_steps")
-    with stopping_at(Location, "create_text", call=2), pytest.raises(Stopped):
+    # The journal notes the start and the first three months; the next three go unrecorded.
+    with stopping_at(Location, "create_text", call=3), pytest.raises(Stopped):
         StepBackfill(spark, str(tmp_path)).run(steps, months_per_write=3)
     after_stop = files_in(tmp_path / "report")
     backfill = StepBackfill(spark, str(tmp_path))
@@ -138,3 +139,13 @@ def test_a_backfill_resumes_without_redoing_finished_months(spark, awkward_dir,
 
     assert backfill.run(steps) == []
     assert files_in(tmp_path / "report") == completed
+
+
+def test_an_attempt_that_finished_nothing_still_counts(spark, tmp_path):
+    steps = frame(spark, "case_steps", [(1, 1, "2024-01-05", "intake")])
+    backfill = StepBackfill(spark, str(tmp_path))
+    with stopping_at(StepBackfill, "write"), pytest.raises(Stopped):
+        backfill.run(steps)
+    assert rows_of(backfill.report()) == []
+    backfill.run(steps)
+    assert rows_of(backfill.report()) == [("2024-01-01", "intake", 1, 1, 1, 2)]
