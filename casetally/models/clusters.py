@@ -31,12 +31,11 @@ def handling_profiles(steps: DataFrame) -> DataFrame:
 def cluster_case_handling(steps: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Each case's k-means cluster, from quickest to slowest, and its distance from their mean."""
     profiles = materialise(handling_profiles(steps))
-    gaps = F.array(*[_squared_distance(centre) for centre in _centres(profiles, clusters, seed)])
-    assigned = profiles.withColumn("cluster_no", F.array_position(gaps, F.array_min(gaps)) - 1)
+    assigned = profiles.withColumn("cluster_no", _nearest(_centres(profiles, clusters, seed)))
     means = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, WORKING_STAGES)).alias("mean"))
-    mean = [F.col("mean")[index] for index in range(len(WORKING_STAGES))]
-    return assigned.join(F.broadcast(means), "cluster_no").select(
-        "case_id", "n_steps", "cluster_no", F.sqrt(_squared_distance(mean)).alias("distance")
+    gaps = [F.col(stage) - F.col("mean")[index] for index, stage in enumerate(WORKING_STAGES)]
+    return assigned.join(F.broadcast(means), "cluster_no", "left").select(
+        "case_id", "n_steps", "cluster_no", F.sqrt(sum(gap * gap for gap in gaps)).alias("distance")
     )
 
 
@@ -62,6 +61,11 @@ def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
 
-def _squared_distance(point: Sequence[Column | float]) -> Column:
-    gaps = [F.col(stage) - value for stage, value in zip(WORKING_STAGES, point)]
-    return sum(gap * gap for gap in gaps)
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The index of the closest centre. A profile's own length is the same for all, so left out."""
+    options = []
+    for index, centre in enumerate(centres):
+        towards = sum(F.col(stage) * value for stage, value in zip(WORKING_STAGES, centre))
+        remoteness = sum(value * value for value in centre) / 2 - towards
+        options.append(F.struct(remoteness.alias("remoteness"), F.lit(index).alias("index")))
+    return F.array_min(F.array(*options))["index"].cast("long")

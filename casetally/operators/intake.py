@@ -10,6 +10,7 @@ from casetally.operators.cases import openings
 from casetally.operators.joins import lookup
 from casetally.operators.months import fill_months, year_to_date
 from casetally.process import CLOSED_STATUSES
+from casetally.sources.workspace import materialise
 
 
 def monthly_volume(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -104,17 +105,19 @@ def top_accounts(cases: DataFrame, accounts: DataFrame, top: int = 10) -> DataFr
     """The accounts that sent most cases each month, and their running share of the month.
 
     Each task passes on only its own best `top` per month, so no month is sorted in one place.
+    The short list is stored, so that the accounts are filtered as they are scanned.
     """
     sent = cases.where(F.col("account_id").isNotNull())
     ranking = Window.partitionBy("month").orderBy(F.desc("n_cases"), "account_id")
-    leaders = (
+    leaders = materialise(
         monthly_volume(sent, ["account_id"])
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)
         .withColumn("n_so_far", F.sum("n_cases").over(ranking))
         .join(monthly_counts(sent).withColumnRenamed("n_cases", "n_month"), "month")
     )
-    return lookup(leaders, accounts.select("account_id", "account_name"), "account_id").select(
+    names = accounts.select("account_id", "account_name").join(leaders, "account_id", "left_semi")
+    return lookup(leaders, names, "account_id").select(
         "month",
         F.col("position").cast("long"),
         "account_id",

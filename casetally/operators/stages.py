@@ -11,6 +11,7 @@ from casetally.functions.durations import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     micros_between,
+    plus_hours,
     wall_clock,
 )
 from casetally.operators.joins import lookup
@@ -206,26 +207,23 @@ def net_turnaround(steps: DataFrame, target_days: int = TARGET_DAYS) -> DataFram
 def monthly_step_counts(steps: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Steps, distinct cases and first steps of a case per month and stage, for a range of months.
 
-    Of earlier months only the case ids are read, to tell which cases had already begun.
+    Earlier months are read only to find each case's first step.
     """
     start = wall_clock(first_month)
-    end = wall_clock(last_day_of(last_month)) + F.make_dt_interval(days=F.lit(1))
-    visits = (
-        steps.where((F.col("ts") >= start) & (F.col("ts") < end))
-        .select("case_id", *STEP_ORDER, "stage")
+    known = steps.where(F.col("ts") < plus_hours(wall_clock(last_day_of(last_month)), 24))
+    group = month_of("ts").alias("month"), "stage"
+    counts = (
+        known.where(F.col("ts") >= start)
+        .select(*group, "case_id", "step_id")
         .distinct()
-        .groupBy("case_id", month_of("ts").alias("month"), "stage")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*STEP_ORDER)).alias("entered"))
-    )
-    begun = steps.where(F.col("ts") < start).select("case_id", F.lit(True).alias("begun"))
-    earliest = F.col("entered") == F.min("entered").over(Window.partitionBy("case_id"))
-    return (
-        visits.join(begun.distinct(), "case_id", "left")
-        .withColumn("is_first", earliest & F.col("begun").isNull())
         .groupBy("month", "stage")
-        .agg(
-            F.sum("n").alias("n_steps"),
-            F.count("*").alias("n_cases"),
-            F.count_if("is_first").alias("n_first"),
-        )
+        .agg(F.count("*").alias("n_steps"), F.count_distinct("case_id").alias("n_cases"))
+    )
+    firsts = (
+        known.groupBy("case_id")
+        .agg(F.min(F.struct(*STEP_ORDER, "stage")).alias("step"))
+        .select("step.*")
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_first"))
     )
+    return counts.join(firsts, ["month", "stage"], "left").fillna(0, subset="n_first")

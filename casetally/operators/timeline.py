@@ -103,7 +103,8 @@ class Timeline:
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cuts of each long key and the most that one key has; None if none is long.
 
-        Rows are drawn at random, and every few draws within one key make a cut.
+        Rows are drawn at random, and every few draws within one key make a cut. The draws
+        only choose where to cut, so limiting their number leaves no row out of any result.
         """
         spark = rows.sparkSession
         total = rows.count()
@@ -114,11 +115,17 @@ class Timeline:
 
         every = min(_DRAWS_PER_SLICE, slice_rows)
         draws = rows.sample(every / slice_rows, seed=0).limit(every * MAX_CUTS)
+        place = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
         rest = [name for name in rows.columns if name not in self._key]
-        draw = F.struct(F.struct(*self._order).alias("place"), F.struct(*rest).alias("row"))
-        spaced = F.filter(F.sort_array(F.collect_list(draw)), lambda _, i: (i + 1) % every == 0)
-        cuts = draws.groupBy(*self._key).agg(F.array_distinct(spaced).alias(_CUTS))
-        found = cuts.where(F.size(_CUTS) > 0).toArrow()
+        cut = F.struct(F.struct(*self._order).alias("place"), F.struct(*rest).alias("row"))
+        cuts = (
+            draws.select(*self._key, cut.alias("cut"), (place % every == 0).alias("chosen"))
+            .where("chosen")
+            .distinct()
+            .groupBy(*self._key)
+            .agg(F.sort_array(F.collect_list("cut")).alias(_CUTS))
+        )
+        found = cuts.toArrow()
         if found.num_rows == 0:
             return None, 0
         most = pc.max(pc.list_value_length(found[_CUTS])).as_py()
@@ -128,31 +135,27 @@ class Timeline:
         if self._cuts is None:
             return rows.withColumn(SLICE, F.lit(UNCUT))
 
-        # One array per order column, because comparing structs would allocate for every probe.
-        places = [F.col(_CUTS)["place"][name].alias(f"{_CUTS}_{name}") for name in self._order]
-        located = rows.join(F.broadcast(self._cuts.select(*self._key, *places)), self._key, "left")
-
-        probe = F.col("_probe")
-        at_cut, at_or_past_cut = F.lit(True), F.lit(True)
-        for name in reversed(self._order):
-            own, cut = F.col(name), F.get(f"{_CUTS}_{name}", probe - 1)
-            at_cut &= cut == own
-            at_or_past_cut = (cut < own) | ((cut == own) & at_or_past_cut)
+        places = self._cuts.select(*self._key, F.col(_CUTS)["place"].alias(_CUTS))
+        located = rows.join(F.broadcast(places), self._key, "left").withColumn(
+            "_place", F.when(F.col(_CUTS).isNotNull(), F.struct(*self._order))
+        )
 
-        # A binary search, which ends on the last cut at or before the row, or on 0.
+        # A binary search, which ends on the index of the last cut at or before the row, or on -1.
+        place, index = F.col("_place"), F.col("_index")
+        cut = F.get(_CUTS, index)
         stride = 1 << (self._most_cuts.bit_length() - 1)
-        located = located.withColumn("_probe", F.lit(stride))
+        located = located.withColumn("_index", F.lit(stride - 1))
         while stride:
             stride //= 2
-            move = F.when(at_or_past_cut, stride).otherwise(-max(stride, 1))
-            located = located.withColumn("_probe", probe + move)
+            move = F.when(cut <= place, stride).otherwise(-max(stride, 1))
+            located = located.withColumn("_index", index + move)
 
         # Copies of a cut get no slice. A filter would do the same, but the optimiser would push
         # it below the search and so repeat each stage of the search inside the next.
         slices = (
-            F.when(F.col(f"{_CUTS}_{self._order[0]}").isNull(), F.array(F.lit(UNCUT)))
-            .when(at_cut, F.array())
-            .otherwise(F.array(probe + 1))
+            F.when(place.isNull(), F.array(F.lit(UNCUT)))
+            .when(cut == place, F.array())
+            .otherwise(F.array(index + 2))
         )
         between_cuts = located.select(*rows.columns, F.explode(slices).alias(SLICE))
         return between_cuts.unionByName(self._cut_rows(2))

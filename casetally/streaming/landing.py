@@ -66,10 +66,7 @@ class StepIngest(StreamJob):
 class ExtractLoader(StreamJob):
     """Loads each delivered text extract once, and keeps a ledger of control totals per file."""
 
-    _LEDGER = (
-        "file_name STRING, n_lines BIGINT, n_skipped BIGINT, n_bad BIGINT, n_loaded BIGINT, "
-        "total_amount DOUBLE"
-    )
+    _COUNTS = ("n_lines", "n_skipped", "n_bad", "n_loaded")
 
     def feed(self, inbox: Inbox) -> DataFrame:
         return TextLayout().parse(inbox.lines().select(_delivery().alias("file_name"), "value"))
@@ -89,7 +86,7 @@ class ExtractLoader(StreamJob):
                     F.count_if(SKIPPED).alias("n_skipped"),
                     F.count_if(bad).alias("n_bad"),
                     F.count_if(loaded).alias("n_loaded"),
-                    total_amount(F.when(loaded, F.col("amount"))),
+                    F.sum(F.when(loaded, F.col("amount"))).alias("amount"),
                 ),
             }
             for name, rows in tables.items():
@@ -97,7 +94,11 @@ class ExtractLoader(StreamJob):
                 replace_partitions(numbered, f"{self.folder}/{name}", ["batch"])
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/ledger", self._LEDGER)
+        """The ledger. A file that came in parts is added up over the batches that held them."""
+        counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
+        schema = f"file_name STRING, {counts}, amount DECIMAL(28,2)"
+        entries = read_stored(self.spark, f"{self.folder}/ledger", schema).groupBy("file_name")
+        return entries.agg(*[F.sum(name).alias(name) for name in self._COUNTS], total_amount())
 
     def cases(self) -> DataFrame:
         return read_stored(self.spark, f"{self.folder}/cases", f"{CASES}, file_name STRING")

@@ -60,10 +60,10 @@ def files_in(folder: Path | str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan; after an action on `result`, the one that adaptive execution ran."""
     with _STDOUT, redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -110,6 +110,8 @@ def test_each_extract_is_loaded_once(spark, tmp_path):
             stop = stopping_at(landing, "replace_partitions", call=3)
             with stop, pytest.raises(StreamingQueryException, match="Stopped"):
                 live.stream_extract_files(spark, str(inbox), output)
+        elif number == 1:
+            live.stream_extract_files(spark, str(inbox), output)
 
     for _ in range(2):
         assert rows_of(live.stream_extract_files(spark, str(inbox), output)) == [

@@ -1,6 +1,7 @@
 """Slicing a long key must balance the tasks and must never show in the result."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import accumulate
 
@@ -80,3 +81,9 @@ def test_slices_grow_rather_than_exceed_the_bound_on_cuts(spark, monkeypatch, ti
 def test_linking_shuffles_the_rows_once(spark):
     linked = Timeline(skewed(spark, "one key"), ["key"], ["time", "id"]).with_next("id")
     assert plan_of(linked).count("hashpartitioning") == 1
+
+
+def test_a_search_among_many_cuts_stays_within_the_size_that_the_jvm_compiles(spark, tiny_slices):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(Timeline(skewed(spark, "one key"), ["key"], ["time", "id"]).rows, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
