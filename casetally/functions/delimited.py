@@ -41,7 +41,7 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
 
 def _plain_form(data_type: DataType) -> str | None:
     if isinstance(data_type, DateType):
-        return "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     if isinstance(data_type, DecimalType) and data_type.scale > 0:
         return f"[+-]?[0-9]+(\\.[0-9]{{1,{data_type.scale}}})?"
     if isinstance(data_type, IntegralType | DecimalType):

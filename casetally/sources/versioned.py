@@ -21,6 +21,9 @@ NO_VERSION = 0
 # Months and id ranges stay far below this; it guards against an unsuitable partition expression.
 MAX_PARTITIONS = 200_000
 
+# Each task writes a file per partition. Beyond this many, rows are first gathered by a shuffle.
+_FEW_PARTITIONS = 8
+
 _PART = "part"
 _RANGE_MIN_BITS = 20
 _RANGE_LEADING_BITS = 8
@@ -101,7 +104,7 @@ class VersionedTable:
             previous = self._record(version - 1)["partitions"]
             held = {name: folder for name, folder in previous.items() if name not in partitions}
         if partitions is None or partitions:
-            written = self._write(rows)
+            written = self._write(rows, gather=not partitions or len(partitions) > _FEW_PARTITIONS)
             if written.keys() & held.keys():
                 raise ValueError("rows fall outside the partitions that they are meant to replace")
             held |= written
@@ -113,13 +116,15 @@ class VersionedTable:
         self.commit(version, rows)
         return self.read(version)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder}/{folder}"
         if self._partition is None:
             rows.write.parquet(path)
             return {"all": folder}
-        placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        placed = rows.withColumn(_PART, self._partition)
+        if gather:
+            placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet(path)
         names = Location(self._spark, path).children()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}

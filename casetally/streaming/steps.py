@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_final
@@ -110,33 +110,40 @@ class LiveStageTimes(StreamJob):
         return inbox.table("case_steps")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        clock = self._recent.notes(version - 1).get(_CLOCK)
-        horizon = plus_hours(wall_clock(clock), -self._max_delay_hours)
+        earlier_clock = self._recent.notes(version - 1).get(_CLOCK)
         too_late = F.col("received_at") > plus_hours("ts", self._max_delay_hours)
-        reason = F.when(too_late, "too_late").when(F.col("ts") < horizon, "behind_feed")
+        behind_feed = F.col("ts") < self._horizon(earlier_clock)
+        reason = F.when(too_late, "too_late").when(behind_feed, "behind_feed")
         with cached(batch.withColumn("reason", reason)) as sifted:
-            refused = sifted.dropna(subset="reason").withColumn("batch", F.lit(version))
+            refused = sifted.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(version))
             replace_partitions(refused, self._set_aside, ["batch"])
-
-            new = sifted.where(F.col("reason").isNull()).select("case_id", *STEP_ORDER, "stage")
-            ranges = self._recent.partitions_of(new)
-            settled = F.coalesce(F.col("next_ts") < horizon, F.lit(False))
-            before = self._recent.read(version - 1, ranges).where(~settled)
-            relinked = timed_steps(step_timeline(before.select(*new.columns).union(new)))
-            notes = {_CLOCK: _advance(clock, sifted, "received_at")}
-            self._recent.commit(version, relinked.drop(SLICE), ranges, notes)
-
-        after = self._recent.read(version, ranges)
-        added, taken_back = (tally_moves(rows.dropna(subset="next_ts")) for rows in (after, before))
-        totals = adjust_totals(self._report.read(version - 1), MOVE_KEY, added, taken_back)
-        self._report.commit(version, totals.where(F.col("n_moves") > 0))
+            clock = _advance(earlier_clock, sifted, "received_at")
+            self._take_in(sifted.where(F.col("reason").isNull()), version, clock)
 
     def result(self) -> DataFrame:
         return with_integer_micros(self._report.read())
 
     def set_aside(self) -> DataFrame:
-        """The rows not counted: `too_late`, or `behind_feed` for a redelivery of a settled step."""
-        return read_stored(self.spark, self._set_aside, f"{TABLES['case_steps']}, reason STRING")
+        """The steps not taken in: `too_late`, or `behind_feed` if they came after the horizon."""
+        schema = f"{TABLES['case_steps']}, reason STRING"
+        return read_stored(self.spark, self._set_aside, schema).distinct()
+
+    def _horizon(self, clock: str | None) -> Column:
+        return plus_hours(wall_clock(clock), -self._max_delay_hours)
+
+    def _take_in(self, steps: DataFrame, version: int, clock: str | None) -> None:
+        """Link new steps with the kept ones, and move the report by the difference in moves."""
+        columns = "case_id", *STEP_ORDER, "stage"
+        ranges = self._recent.partitions_of(steps)
+        before = self._recent.read(version - 1, ranges)
+        timeline = step_timeline(before.select(*columns).union(steps.select(*columns)))
+        next_ts = F.col("next_ts")
+        with cached(timed_steps(timeline).drop(SLICE)) as after:
+            unsettled = after.where(next_ts.isNull() | (next_ts >= self._horizon(clock)))
+            self._recent.commit(version, unsettled, ranges, {_CLOCK: clock})
+            moves = [tally_moves(rows.where(next_ts.isNotNull())) for rows in (after, before)]
+            totals = adjust_totals(self._report.read(version - 1), MOVE_KEY, *moves)
+            self._report.commit(version, totals.where(F.col("n_moves") > 0))
 
 
 class StalledCases(StreamJob):

@@ -53,6 +53,7 @@ def test_malformed_lines_keep_what_can_be_read(spark, tmp_path):
         "2;not-a-date;1": (2, None, "1.00"),
         "3;2023-02-29;1": (3, None, "1.00"),
         "4;2024-1-5;1": (4, None, "1.00"),
+        "4;0000-01-01;1": (4, None, "1.00"),
         "5;2024-01-05;0.125": (5, "2024-01-05", None),
         "6;2024-01-05;1e3": (6, "2024-01-05", None),
         "7;2024-01-05;" + "9" * 17: (7, "2024-01-05", None),
