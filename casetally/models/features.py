@@ -1,13 +1,16 @@
 """What is known about a case when it opens, in the form that the linear models take."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casetally.functions.text import normalise_text
 
+# Small enough for the solvers that need only one or a few passes over the data.
+_VECTOR_SIZE = 512
+
 
 def category(value: Column) -> Column:
     """A value as a category, in which null is one of its own."""
@@ -30,8 +33,6 @@ def opening_features() -> dict[str, Column]:
     }
 
 
-def with_feature_vector(rows: DataFrame, names: Sequence[str], size: int) -> DataFrame:
-    """Hash columns into `features`. That needs no dictionary, and unseen values just work."""
-    return FeatureHasher(inputCols=list(names), outputCol="features", numFeatures=size).transform(
-        rows
-    )
+def hasher(names: Iterable[str]) -> FeatureHasher:
+    """Hashes columns into `features`. That needs no dictionary, and unseen values just work."""
+    return FeatureHasher(inputCols=list(names), outputCol="features", numFeatures=_VECTOR_SIZE)

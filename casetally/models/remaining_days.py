@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from casetally.functions.columns import is_final
 from casetally.functions.dates import month_of, month_range
 from casetally.functions.durations import days_between, wall_clock
-from casetally.models.features import category, opening_features, with_feature_vector
+from casetally.models.features import category, hasher, opening_features
 from casetally.operators.joins import lookup
 from casetally.operators.steps import last_stage
 from casetally.process import TARGET_DAYS
 from casetally.sources.workspace import materialise
 
-# Small enough for the solver that needs a single pass over the data.
-_VECTOR_SIZE = 2**9
-
 # At more recent month ends only the quick cases have finished yet, which would bias the model.
 _FOLLOW_UP_MONTHS = 3
 
@@ -88,7 +85,7 @@ def _vectorise(standings: DataFrame) -> DataFrame:
         "stage_and_age": F.concat_ws("/", "stage", age_band("entered_at")),
         "case_age": category(age_band("started_at")),
     }
-    return with_feature_vector(standings.withColumns(features), list(features), _VECTOR_SIZE)
+    return hasher(features).transform(standings.withColumns(features))
 
 
 def _start_of(day: str) -> Column:

@@ -1,16 +1,15 @@
 """Predicting, on the day a case opens, whether it will miss the service target."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.models.features import category, opening_features, with_feature_vector
+from casetally.models.features import category, hasher, opening_features
 from casetally.process import TARGET_DAYS
 from casetally.sources.workspace import materialise
 
-# Small enough for Newton's method, which needs only a handful of passes.
-_VECTOR_SIZE = 2**9
-
 # A ridge penalty that does not grow with the data: a unit or segment needs some dozens of cases
 # before its own record outweighs the average.
 _PENALTY = 50.0
@@ -26,27 +25,39 @@ def _features() -> dict[str, Column]:
     return {**opening_features(), "unit": category(F.col("unit_id"))}
 
 
-def fit(history: DataFrame) -> GeneralizedLinearRegressionModel:
-    """A logistic regression of `missed`.
+def miss_rates(history: DataFrame) -> DataFrame:
+    """Per combination of features, `n_cases` and their `miss_rate`. Copies teach nothing more."""
+    features = _features()
+    cases = history.withColumns(features).select("case_id", "missed", *features).distinct()
+    return cases.groupBy(*features).agg(
+        F.count("*").alias("n_cases"), F.avg(F.col("missed").cast("int")).alias("miss_rate")
+    )
 
-    Cases are counted per combination of features once, and the solver iterates over the counts.
-    """
-    features = [column.alias(name) for name, column in _features().items()]
-    counts = history.groupBy(*features, F.col("missed").cast("double").alias("label")).count()
-    # One featureless case of each outcome keeps the fit defined on an empty or one-sided history.
-    prior = history.sparkSession.range(0, 2, 1, 1).select(
-        F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
+
+def fit(rates: DataFrame) -> PipelineModel:
+    """A logistic regression on `miss_rates`, so that the solver never iterates over cases."""
+    # One featureless, undecided case keeps the fit defined on an empty or one-sided history.
+    prior = rates.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(1).alias("n_cases"), F.lit(0.5).alias("miss_rate")
     )
-    training = materialise(counts.unionByName(prior, allowMissingColumns=True))
-    n_cases = training.agg(F.sum("count")).first()[0]
+    training = materialise(rates.unionByName(prior, allowMissingColumns=True))
+    n_cases, mean_cases = training.agg(F.sum("n_cases"), F.avg("n_cases")).first()
+    # Huge weights would give the solver a starting point so extreme that it diverges.
+    training = training.withColumn("weight", F.col("n_cases") / mean_cases)
+    # Hash slots that no value fills would make the solver's system singular.
+    in_use = VarianceThresholdSelector(outputCol="used_features")
     solver = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_PENALTY / n_cases, tol=0.01
+        family="binomial",
+        featuresCol="used_features",
+        labelCol="miss_rate",
+        weightCol="weight",
+        regParam=_PENALTY / n_cases,
+        tol=0.01,
     )
-    return solver.fit(with_feature_vector(training, list(_features()), _VECTOR_SIZE))
+    return Pipeline(stages=[hasher(_features()), in_use, solver]).fit(training)
 
 
-def predict(model: GeneralizedLinearRegressionModel, cases: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Add `p_miss`, the probability of missing the target."""
-    features = _features()
-    vectors = with_feature_vector(cases.withColumns(features), list(features), _VECTOR_SIZE)
-    return model.transform(vectors).select(*cases.columns, F.col("prediction").alias("p_miss"))
+    scored = model.transform(cases.withColumns(_features()))
+    return scored.select(*cases.columns, F.col("prediction").alias("p_miss"))

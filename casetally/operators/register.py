@@ -3,10 +3,9 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetally.operators.changes import is_valid_change, live_cases, merge_changes, start_register
-from casetally.sources.reports import read_stored, replace_partitions
+from casetally.sources.reports import read_stored, replace_batch
 from casetally.sources.schemas import TABLES
 from casetally.sources.versioned import VersionedTable, id_range
 
@@ -33,8 +32,7 @@ class CaseRegister:
     def merge(self, changes: DataFrame, version: int | None = None) -> set[str]:
         """Merge a batch as `version`, by default the next, and return the id ranges it touched."""
         version = version or self._table.latest_version() + 1
-        invalid = changes.where(~is_valid_change()).withColumn("version", F.lit(version))
-        replace_partitions(invalid, self._quarantine, ["version"])
+        replace_batch(changes.where(~is_valid_change()), self._quarantine, version)
 
         valid = changes.where(is_valid_change())
         ranges = self._table.partitions_of(valid)

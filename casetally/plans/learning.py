@@ -36,7 +36,7 @@ def predict_target_miss(
     """
     usable = read_cases(spark, data_dir, "segment", "region").where(is_usable())
     cases = target_miss.with_missed(usable, target_days)
-    model = target_miss.fit(cases.where(F.col("opened_on") < learn_before))
+    model = target_miss.fit(target_miss.miss_rates(cases.where(F.col("opened_on") < learn_before)))
     new = cases.where(F.col("opened_on").between(score_from, score_through))
     return target_miss.predict(model, new).select("case_id", "opened_on", "missed", "p_miss")
 

@@ -22,6 +22,11 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     _replace(rows.hint("rebalance", *partition_by), path, partition_by)
 
 
+def replace_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Store `rows` under their batch number, in place of any earlier try at that batch."""
+    _replace(rows.withColumn("batch", F.lit(batch)), path, ["batch"])
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet folder in the column order of `schema`; no rows if it is not there yet."""
     schema = as_struct(schema)

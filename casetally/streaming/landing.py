@@ -11,7 +11,7 @@ from casetally.functions.dates import month_of
 from casetally.functions.durations import wall_clock
 from casetally.sources.extracts import CORRUPT_RECORD, SKIPPED, TextLayout
 from casetally.sources.files import Location
-from casetally.sources.reports import read_stored, replace_partitions
+from casetally.sources.reports import read_stored, replace_batch, replace_partitions
 from casetally.sources.schemas import CASE_COLUMNS, CASES, TABLES
 from casetally.sources.workspace import cached
 from casetally.streaming.job import Inbox, StreamJob
@@ -90,8 +90,7 @@ class ExtractLoader(StreamJob):
                 ),
             }
             for name, rows in tables.items():
-                numbered = rows.withColumn("batch", F.lit(version))
-                replace_partitions(numbered, f"{self.folder}/{name}", ["batch"])
+                replace_batch(rows, f"{self.folder}/{name}", version)
 
     def result(self) -> DataFrame:
         """The ledger. A file that came in parts is added up over the batches that held them."""

@@ -11,7 +11,7 @@ from casetally.functions.durations import MICROS_PER_HOUR, micros_between, plus_
 from casetally.operators.stages import EXACT_MICROS, MOVE_KEY, tally_moves, with_integer_micros
 from casetally.operators.steps import STEP_ORDER, step_timeline, timed_steps
 from casetally.operators.timeline import SLICE
-from casetally.sources.reports import read_stored, replace_partitions
+from casetally.sources.reports import read_stored, replace_batch
 from casetally.sources.schemas import TABLES
 from casetally.sources.versioned import VersionedTable, id_range
 from casetally.sources.workspace import cached
@@ -36,9 +36,7 @@ class MonthClose(StreamJob):
 
     _KEYS = ("booked_month", "month", "stage")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, grace_days: int = 5, slack: str = "1 day"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 5, slack: str = "1 day"):
         super().__init__(spark, folder)
         self._grace_days = grace_days
         self._slack = slack
@@ -115,8 +113,7 @@ class LiveStageTimes(StreamJob):
         behind_feed = F.col("ts") < self._horizon(earlier_clock)
         reason = F.when(too_late, "too_late").when(behind_feed, "behind_feed")
         with cached(batch.withColumn("reason", reason)) as sifted:
-            refused = sifted.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(version))
-            replace_partitions(refused, self._set_aside, ["batch"])
+            replace_batch(sifted.where(F.col("reason").isNotNull()), self._set_aside, version)
             clock = _advance(earlier_clock, sifted, "received_at")
             self._take_in(sifted.where(F.col("reason").isNull()), version, clock)
 
@@ -124,7 +121,7 @@ class LiveStageTimes(StreamJob):
         return with_integer_micros(self._report.read())
 
     def set_aside(self) -> DataFrame:
-        """The steps not taken in: `too_late`, or `behind_feed` if they came after the horizon."""
+        """The steps not taken in: `too_late`, or `behind_feed` if they lay behind the horizon."""
         schema = f"{TABLES['case_steps']}, reason STRING"
         return read_stored(self.spark, self._set_aside, schema).distinct()
 

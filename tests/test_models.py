@@ -9,9 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.functions.durations import wall_clock
-from casetally.models import clusters, discovery, forecasts, outcome_odds, outliers, remaining_days
+from casetally.models import (
+    clusters,
+    discovery,
+    forecasts,
+    outcome_odds,
+    outliers,
+    remaining_days,
+    target_miss,
+)
+from casetally.operators.cases import is_usable
 from casetally.plans import learning
-from casetally.plans.inputs import read_headers
+from casetally.plans.inputs import read_cases, read_headers
 from casetally.plans.shared_sql import CASES, STEPS
 from casetally.process import FINAL_STAGES, WORKING_STAGES
 from casetally.sources.tables import read_table
@@ -49,13 +58,24 @@ def test_empty_tables_give_nothing_to_learn_but_no_error(spark, empty_dir, job,
     assert len(job(spark, empty_dir).collect()) == n_rows
 
 
-def test_target_misses_are_ranked_well_and_calibrated(spark):
-    scored = learning.predict_target_miss(spark, scale_dir("sf0.01")).toPandas()
+def assert_ranked_well_and_calibrated(predictions):
+    scored = predictions.select("missed", "p_miss").toPandas()
     misses, hits = (scored.p_miss[scored.missed == flag].to_numpy() for flag in (True, False))
     assert (misses[:, None] > hits).mean() >= 0.75
     assert scored.p_miss.mean() == pytest.approx(scored.missed.mean(), abs=0.04)
 
 
+def test_target_misses_are_predicted_for_a_held_out_year(spark):
+    assert_ranked_well_and_calibrated(learning.predict_target_miss(spark, scale_dir("sf0.01")))
+
+
+def test_the_fit_holds_with_the_counts_of_billions_of_cases(spark):
+    usable = read_cases(spark, scale_dir("sf0.01"), "segment", "region").where(is_usable())
+    cases = target_miss.with_missed(usable)
+    rates = target_miss.miss_rates(cases).withColumn("n_cases", F.col("n_cases") * 10_000_000)
+    assert_ranked_well_and_calibrated(target_miss.predict(target_miss.fit(rates), cases))
+
+
 def test_every_new_case_gets_a_probability(spark, awkward_dir):
     scored = learning.predict_target_miss(spark, awkward_dir)
     sql = f"""

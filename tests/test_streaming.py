@@ -107,7 +107,7 @@ def test_each_extract_is_loaded_once(spark, tmp_path):
         (inbox / name).parent.mkdir(exist_ok=True)
         (inbox / name).write_bytes(text.encode("cp1250"))
         if number == 0:
-            stop = stopping_at(landing, "replace_partitions", call=3)
+            stop = stopping_at(landing, "replace_batch", call=3)
             with stop, pytest.raises(StreamingQueryException, match="Stopped"):
                 live.stream_extract_files(spark, str(inbox), output)
         elif number == 1:
