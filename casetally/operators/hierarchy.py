@@ -66,18 +66,16 @@ def trace_roots(links: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("depth"),
         F.lit(False).alias("at_root"),
     )
+    jump = {
+        "target": F.coalesce("next.target", "target"),
+        "depth": F.col("depth") + F.coalesce("next.depth", F.lit(0)),
+        "at_root": F.coalesce("next.at_root", F.lit(True)),
+    }
     under_way_before = None
     while True:
-        onward = pointers.select(
-            F.col("case_id").alias("target"), F.struct("target", "depth", "at_root").alias("next")
-        )
-        jumped = lookup(pointers.where(~F.col("at_root")), onward, "target").select(
-            "case_id",
-            F.coalesce("next.target", "target").alias("target"),
-            (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-            F.coalesce("next.at_root", F.lit(True)).alias("at_root"),
-        )
-        pointers = materialise(pointers.where("at_root").unionByName(jumped))
+        onward = pointers.select(F.col("case_id").alias("target"), F.struct(*jump).alias("next"))
+        jumped = lookup(pointers.where(~F.col("at_root")), onward, "target").withColumns(jump)
+        pointers = materialise(pointers.where("at_root").unionByName(jumped.drop("next")))
         under_way = pointers.where(~F.col("at_root")).count()
         if under_way in (0, under_way_before):
             rooted = pointers.where("at_root")

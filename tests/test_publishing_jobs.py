@@ -76,6 +76,16 @@ def test_scorecards_of_different_months_share_a_folder(spark, tmp_path):
     assert january.items() < files_in(output).items()
 
 
+def test_cases_that_were_put_right_drop_off_the_stored_violations(spark, tmp_path):
+    header = (1, "2024-01-05", "open", "1.00", 7, 8)
+    tables = {"case_headers": [header], "case_activity": [], "org_units": [(8, None, "", "N")]}
+    data_dir = write_tables(tmp_path / "in", {**tables, "accounts": []})
+    first = quality.case_violations(spark, data_dir, str(tmp_path / "out"))
+    write_tables(tmp_path / "in", {"accounts": [(7, None, "private")]})
+    assert rows_of(quality.case_violations(spark, data_dir, str(tmp_path / "out"))) == []
+    assert rows_of(first) == [(1, "2024-01-01", "missing_dimension", "none")]
+
+
 def test_restating_rewrites_only_the_months_that_moved(spark, tmp_path):
     data_dir, output = small_tables(tmp_path / "in"), tmp_path / "out"
     corrections.restate_reports(spark, data_dir, str(output))

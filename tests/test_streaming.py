@@ -275,3 +275,20 @@ def test_a_table_in_a_single_file_can_be_the_feed(spark, tmp_path):
     stored = files_in(tmp_path)
     live.stream_backlog(spark, data_dir, str(tmp_path))
     assert files_in(tmp_path) == stored
+
+
+def test_a_long_case_leaves_only_its_last_week_in_the_state(spark, tmp_path):
+    days = [str(date(2024, 1, 1) + timedelta(number)) for number in range(300)]
+    inbox = write_tables(tmp_path, {"case_steps": [step(1, n, day) for n, day in enumerate(days)]})
+    report = live.stream_stage_times(spark, inbox, str(tmp_path / "out"))
+    assert sum(n_moves for (n_moves,) in rows_of(report, "n_moves")) == 299
+    assert spark.read.parquet(f"{tmp_path}/out/recent_steps/data/*/*=*").count() == 9
+
+
+def test_an_inbox_can_be_paced_into_one_batch_per_file(spark, tmp_path):
+    for number in range(3):
+        write_tables(tmp_path, {"case_steps": [step(1, n, "2024-01-05") for n in (number, 9)]})
+    job = landing.StepIngest(spark, str(tmp_path / "out"))
+    stored = job.catch_up(Inbox(spark, str(tmp_path), {"maxFilesPerTrigger": "1"}))
+    assert rows_of(stored, "step_id") == [(0,), (1,), (2,), (9,)]
+    assert len(files_in(tmp_path / "out" / "steps")) == 3
