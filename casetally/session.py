@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream batches and the passes of iterative jobs repeat many plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,9 +17,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Asuncion",
-            # Plans of finished queries would otherwise fill the default heap.
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.retainedStages": "100",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
