@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +35,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder that lasts until the application ends."""
+    folder = new_folder(spark, "scratch")
+    Location(spark, folder).create_scratch_folder()
+    return folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts until the application ends.
 
@@ -41,12 +49,26 @@ def materialise(rows: DataFrame) -> DataFrame:
     only if it really is small.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    Location(spark, folder).create_scratch_folder()
+    folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but Spark frees the shuffle files of `rows` as soon as they are stored.
+
+    Otherwise those stay on the executors' disks until garbage happens to be collected, and a job
+    with several large shuffles needs room for all of them at once.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES_SETTING)
+    settings.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        return materialise(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for one block. Lost parts are computed again."""
