@@ -24,7 +24,7 @@ _UNIFORM_STEPS = 1 << 52
 
 
 def importance_weights(
-    docs: DataFrame, target: DataFrame, n_buckets: int = 1 << 17, smoothing: float = 1.0
+    docs: DataFrame, target: DataFrame, n_buckets: int = 10_000, smoothing: float = 1.0
 ) -> DataFrame:
     """Add to each row its `n_ngrams` and its `log_weight`: log p(target) minus log p(raw).
 

@@ -47,7 +47,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_slices(
     docs: DataFrame,
-    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table],
     schema: str,
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
@@ -57,7 +57,7 @@ def map_slices(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], max_bytes):
-                yield function(batch[rows])
+                yield from pa.table(function(batch[rows])).to_batches()
 
     return docs.mapInArrow(apply, schema)
 

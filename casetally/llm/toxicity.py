@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.arrays import mix, owners_of
+from casetally.functions.columns import sum_if
+from casetally.llm.arrays import owners_of
 from casetally.llm.corpus import labelled_sample
 from casetally.llm.fuzzy import STEM_MARK, LexiconAutomaton, allowed_edits
 from casetally.llm.tasks import describe_texts, map_slices, valid_text
@@ -50,7 +51,7 @@ _TERMS_COUNTED = 3
 _ABUSIVE_ODDS = 1e-3
 _ABUSIVE_PRECISION = 0.9
 _MIN_STRENGTH = 0.25
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTH = 4
 _COUNTING_BYTES = 1 << 22
 
 _MASKS = byte_set("*@$!#")
@@ -129,24 +130,18 @@ def learn_lexicon(
     """
     sample = labelled_sample(docs, labels, max_docs).select(valid_text(), "label")
     rows = map_slices(sample, _sightings, "term STRING, setting BIGINT, n BIGINT", _COUNTING_BYTES)
-    words = materialise(
+    counts = materialise(
         rows.groupBy("term").agg(
-            F.count_distinct("setting").alias("n_toxic"), F.sum("n").alias("n_clean")
+            F.count_distinct("setting").alias("n_toxic"),
+            sum_if(F.col("setting").isNull(), "n").alias("n_clean"),
         )
     )
-    totals = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean")]
-    n_toxic, n_clean = (total or 0 for total in words.agg(*totals).first())
-    stems = (
-        words.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
-        .where(F.length("term") > F.col("length"))
-        .groupBy(F.concat(F.left("term", "length"), F.lit(STEM_MARK)).alias("term"))
-        .agg(*totals)
-    )
+    n_toxic, n_clean = (total or 0 for total in counts.groupBy().sum().first())
+    is_seed = F.col("term").isin(SEED_TERMS)
     terms = (
-        words.unionByName(stems)
-        .select("term", _strength((n_toxic + 1) / (n_toxic + n_clean + 2)).alias("strength"))
-        .where((F.col("strength") >= _MIN_STRENGTH) | F.col("term").isin(SEED_TERMS))
-        .orderBy(~F.col("term").isin(SEED_TERMS), F.desc("strength"), "term")
+        counts.select("term", _strength((n_toxic + 1) / (n_toxic + n_clean + 2)).alias("strength"))
+        .where(is_seed | (F.col("strength") >= _MIN_STRENGTH))
+        .orderBy(~is_seed, F.desc("strength"), "term")
     )
     lexicon = Lexicon({**SEED_LEXICON.strengths, **dict(terms.take(max_terms))})
 
@@ -154,7 +149,7 @@ def learn_lexicon(
         matches = map(lexicon.best_match, spellings.to_pylist())
         return {"is_near": [match is not None and match[2] > 0 for match in matches]}
 
-    harmless = words.where(F.col("n_clean") > F.col("n_toxic")).withColumnRenamed("term", "text")
+    harmless = counts.where(F.col("n_clean") > F.col("n_toxic")).withColumnRenamed("term", "text")
     near = describe_texts(harmless, near_misses, "is_near BOOLEAN").where("is_near")
     innocent = near.orderBy(F.desc("n_clean"), "text").take(max_innocent)
     return replace(lexicon, innocent=frozenset(row.text for row in innocent))
@@ -181,23 +176,33 @@ def _letters_and_masks(data: np.ndarray) -> np.ndarray:
     return in_word
 
 
-def _sightings(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each word's number `n` of clean texts, and its first `setting` in each toxic text."""
-    words = Words.of(pc.utf8_lower(batch["text"]), _letters_and_masks)
-    hashes, texts = words.hashes(), owners_of(words.counts)
-    firsts = np.unique(hashes + mix(texts), return_index=True)[1]
-    is_toxic = (batch["label"].to_numpy() == 1)[texts[firsts]]
-    toxic, clean = firsts[is_toxic], firsts[~is_toxic]
-    _, examples, counts = np.unique(hashes[clean], return_index=True, return_counts=True)
+def _sightings(batch: pa.RecordBatch) -> pa.Table:
+    """For each word and stem, the number `n` of texts that have it in each `setting`.
 
+    A toxic text gives a term one setting, the lowest hash of it between its neighbours. In clean
+    texts the setting is null.
+    """
+    words = Words.of(pc.utf8_lower(batch["text"]), _letters_and_masks)
+    numbers, texts = np.arange(len(words.starts)), owners_of(words.counts)
     # A blank between texts keeps a setting from reaching into the next row.
-    spaced = np.zeros(len(hashes) + len(batch) + 1, np.uint64)
-    spaced[np.arange(len(hashes)) + texts + 1] = hashes
-    listed = np.concatenate([toxic, clean[examples]])
-    settings = window_hashes(spaced, 3)[listed + texts[listed]].view(np.int64)
-    n = np.concatenate([np.zeros(len(toxic), np.int64), counts])
-    columns = {"term": words.strings(listed).cast(pa.string())}
-    return pa.record_batch({**columns, "setting": pa.array(settings, mask=n > 0), "n": n})
+    spaced = np.zeros(len(numbers) + len(batch) + 1, np.uint64)
+    spaced[numbers + texts + 1] = words.hashes()
+    places = {"text": texts, "setting": window_hashes(spaced, 3)[numbers + texts].view(np.int64)}
+
+    spellings = words.strings(numbers).cast(pa.string())
+    stems = pc.utf8_replace_slice(spellings, _STEM_LENGTH, len(words.data), STEM_MARK)
+    has_stem = pc.utf8_length(spellings).to_numpy() >= _STEM_LENGTH
+    whole, cut = (pa.table({"term": terms, **places}) for terms in (spellings, stems))
+    per_text = (
+        pa.concat_tables([whole, cut.filter(has_stem)])
+        .group_by(["term", "text"], use_threads=False)
+        .aggregate([("setting", "min")])
+    )
+    is_toxic = pc.equal(batch["label"].take(per_text["text"]), 1)
+    settings = pc.if_else(is_toxic, per_text["setting_min"], None)
+    sightings = pa.table({"term": per_text["term"], "setting": settings})
+    counted = sightings.group_by(["term", "setting"], use_threads=False)
+    return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
 
 
 def _score(texts: pa.Array, lexicon: Lexicon) -> dict:
