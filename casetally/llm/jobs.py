@@ -1,6 +1,10 @@
-"""Each operator as a job on a folder of corpus tables, with one result row per input row."""
+"""Each operator as a job on a folder of corpus tables, with one result row per input row.
+
+Where SQL can state a job's whole result, a DuckDB statement for its default options follows it.
+"""
 
 import os
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +35,10 @@ URL_RULES = (
 )
 
 
+def _lower_ascii_sql(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, and the figures behind each verdict."""
     return clean_lines(_texts(spark, data_dir)).drop("text", "clean_text")
@@ -43,6 +51,36 @@ def near_duplicate_groups(
     return JaccardJoin(_texts(spark, data_dir), Similarity(threshold, shingle_words)).components()
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_lower_ascii_sql("text")}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+    ]) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS via FROM sizes
+    UNION SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = via
+)
+SELECT doc_id, size AS n_shingles, min(via) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark items, with the evidence for the best match of each."""
     found = find_leaks(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -154,6 +192,22 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[str] = URL_
     return judge_urls(pages, lines.select(*parts).toDF("action", "host", "path")).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS part,
+        {_lower_ascii_sql("part.h")} AS host, part.p AS path
+    FROM pages
+),
+rules AS (
+    SELECT unnest(regexp_extract(line, '([a-z]+) ([^/]+)(.*)', ['action', 'domain', 'start']))
+    FROM unnest({list(URL_RULES)}) AS lines(line)
+)
+SELECT page_id, host, path, domain || start AS rule, coalesce(action, 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def default_tokenizer() -> str:
     """The 50,257-token byte-level vocabulary in the folder that `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
