@@ -44,6 +44,10 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(str(self._path))
 
+    def discard_file(self) -> None:
+        """Remove one file, never a folder's contents. Only for a file that this run has written."""
+        self._system.delete(self._path, False)
+
     def create_scratch_folder(self) -> None:
         """Create this folder and have it removed when the application ends. It must be new."""
         if self.exists():

@@ -1,15 +1,13 @@
 """Published reports: plain Parquet folders, partitioned by month, that any tool can read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from casetally.sources.files import Location
 
-WITHDRAWN = "_withdrawn"
-
 # A report's files are small, so the time goes into creating them; several tasks share that.
 _REPORT_WRITERS = 12
 
@@ -34,22 +32,37 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+def read_months(
+    spark: SparkSession, path: str, schema: str, is_wanted: Callable[[str], bool]
+) -> DataFrame:
+    """Read some months of a folder, chosen by their ISO dates, without listing the others."""
+    names = Location(spark, path).children()
+    folders = [f"{path}/{name}" for name in names if is_wanted(name.removeprefix("month="))]
+    reader = spark.read.option("basePath", path) if folders else spark.read
+    return reader.schema(schema).parquet(*folders)
+
+
 def write_report(report: DataFrame, path: str, withdraw: DataFrame | None = None) -> None:
     """Publish the months of an aggregated report, one file each; other months keep their files.
 
-    A month can only be replaced by one that has rows. To take months back, list them in
-    `withdraw`: each is replaced by one row without figures, flagged `_withdrawn`.
+    The months listed in `withdraw` are left with no rows, for any reader. Spark replaces a month
+    only by one that has rows, so each is republished as one blank row, whose file is then dropped.
     """
+    spark, emptied = report.sparkSession, {}
     if withdraw is not None:
-        notices = withdraw.select("month", F.lit(True).alias(WITHDRAWN))
-        report = report.unionByName(notices, allowMissingColumns=True)
+        blanks = withdraw.select("month").subtract(report.select("month"))
+        folders = [f"{path}/month={month}" for (month,) in blanks.collect()]
+        emptied = {folder: set(Location(spark, folder).children()) for folder in folders}
+        report = report.unionByName(blanks, allowMissingColumns=True)
     _replace(report.repartition(_REPORT_WRITERS, "month"), path, ["month"])
+    for folder, earlier_files in emptied.items():
+        for blank_file in set(Location(spark, folder).children()) - earlier_files:
+            Location(spark, f"{folder}/{blank_file}").discard_file()
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The months that a report folder currently shows."""
-    flagged = StructType([*as_struct(schema), StructField(WITHDRAWN, BooleanType())])
-    return read_stored(spark, path, flagged).where(F.col(WITHDRAWN).isNull()).drop(WITHDRAWN)
+    return read_stored(spark, path, schema)
 
 
 def publish(report: DataFrame, path: str) -> DataFrame:
