@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_one_of
 from casetally.functions.dates import month_of
-from casetally.operators.joins import lookup
+from casetally.operators.joins import find_hot_keys, split_lookup
 from casetally.process import CLOSED_STATUSES
 
 # A table with one row per key, and the name of that key.
@@ -17,10 +17,13 @@ Dimension = tuple[DataFrame, str]
 def with_dimensions(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add the columns of each dimension in turn, so that one may supply the key of the next.
 
-    A null or unknown key gives nulls and never loses the row.
+    A null or unknown key gives nulls and never loses the row. The hot values of all keys that
+    `rows` has from the start are measured in one scan.
     """
+    own_keys = [key for _, key in dimensions if key in rows.columns]
+    hot = dict(zip(own_keys, find_hot_keys(rows, *own_keys)))
     for table, key in dimensions:
-        rows = lookup(rows, table, key)
+        rows = split_lookup(rows, table, key, hot.get(key))
     return rows
 
 
@@ -42,8 +45,9 @@ def build_cases(
     the day of its last activity. Activity is reduced to one row per case before the join.
     """
     closed_on = F.when(is_one_of("status", closed_statuses), F.col("last_activity_on"))
-    dated = lookup(headers, last_activity(activity), "case_id")
-    return with_dimensions(dated.select(*headers.columns, closed_on.alias("closed_on")), dimensions)
+    joined = with_dimensions(headers, [(last_activity(activity), "case_id"), *dimensions])
+    dated = joined.withColumn("last_activity_on", closed_on)
+    return dated.withColumnRenamed("last_activity_on", "closed_on")
 
 
 def is_usable(closed_statuses: Sequence[str] = CLOSED_STATUSES) -> Column:

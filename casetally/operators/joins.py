@@ -1,15 +1,59 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.operators.timeline import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+# One column, or several that make up a key together.
+Key = str | Sequence[str]
+
+# This bounds what `split_lookup` broadcasts.
+MAX_HOT_KEYS = 1_000
+_DRAWS_PER_HOT_KEY = 16
+
+
+def find_hot_keys(rows: DataFrame, *keys: Key) -> list[list[int]]:
+    """For each key, the hashes of those values, null included, that have more rows than a slice.
+
+    Rows are drawn at random in one scan. The draws only steer `split_lookup`, never its result.
+    """
+    if not keys:
+        return []
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    least = min(_DRAWS_PER_HOT_KEY, slice_rows)
+    hashes = F.posexplode(F.array(*(F.xxhash64(*_columns(key)) for key in keys)))
+    draws = rows.sample(least / slice_rows, seed=0).select(hashes.alias("key", "hash"))
+    counts = draws.groupBy("key", "hash").count().where(F.col("count") >= least)
+    hot = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [[row.hash for row in hot if row.key == number] for number in range(len(keys))]
+
+
+def split_lookup(
+    rows: DataFrame, table: DataFrame, on: Key, hot: Collection[int] | None = None
 ) -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key.
+    """Left-join `rows` to a `table` that has at most one row per key, keeping hot keys apart.
+
+    Rows with a `hot` key, by default as `find_hot_keys` measures them, are not shuffled at all:
+    the table's one row for each is broadcast. The others are joined on the real columns, so a
+    table that was just grouped or bucketed by them is not shuffled again. `rows` is read once for
+    each part, so it should be little more than a scan.
+    """
+    keys = _columns(on)
+    hot = find_hot_keys(rows, keys)[0] if hot is None else hot
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    joined = rows.where(~is_hot).join(table, keys, "left")
+    if hot:
+        same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        few = F.broadcast(table.where(F.xxhash64(*same_types).isin(*hot)))
+        joined = joined.unionByName(rows.where(is_hot).join(few, keys, "left"))
+    return joined.select(*rows.columns, *(name for name in table.columns if name not in keys))
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> DataFrame:
+    """Join `rows` that are too costly to read twice to a `table` with at most one row per key.
 
     Spark broadcasts the table while its measured size allows. Beyond that both sides are
     shuffled, and adaptive execution splits the partition of a hot or null key between tasks.
@@ -18,8 +62,7 @@ def lookup(
     so when one was just grouped or joined on the same key. Comparing copies of the keys, which
     the planner does not recognise as already partitioned, guarantees that shuffle.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    theirs = {key: f"_their_{key}" for key in keys}
+    theirs = {key: f"_their_{key}" for key in _columns(on)}
     match = [_copy(key) == _copy(other) for key, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
@@ -33,5 +76,9 @@ def join_groups(
     return left.join(right.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _copy(key: str) -> Column:
     return F.greatest(key, key)

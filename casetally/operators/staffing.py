@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import last_day_of, month_of, month_range
 from casetally.operators.cases import closures
-from casetally.operators.joins import lookup
+from casetally.operators.joins import split_lookup
 from casetally.operators.steps import STEP_ORDER
 from casetally.operators.timeline import Timeline
 from casetally.sources.workspace import materialise
@@ -24,7 +24,7 @@ def with_posted_unit(rows: DataFrame, postings: DataFrame, moment: str) -> DataF
     """
     dated = rows.withColumns({"_day": F.col(moment).cast("date"), "_month": month_of(moment)})
     months = dated.select("_month").distinct().agg(F.collect_list("_month")).scalar()
-    placed = lookup(dated, _rosters(postings, months), ["handler_id", "_month"])
+    placed = split_lookup(dated, _rosters(postings, months), ["handler_id", "_month"])
     return placed.select(*rows.columns, _unit_on(F.col("_day")))
 
 
@@ -77,13 +77,10 @@ def unit_handovers(steps: DataFrame, postings: DataFrame) -> DataFrame:
 
 def unit_effort(activity: DataFrame, postings: DataFrame) -> DataFrame:
     """Booked work per month and unit; entries that cannot be placed form the null unit."""
-    entries = (
-        activity.where(F.col("activity_on").isNotNull())
-        .select("activity_id", "case_id", "activity_on", "handler_id", "work_minutes")
-        .distinct()
-    )
+    entries = activity.select("activity_id", "case_id", "activity_on", "handler_id", "work_minutes")
     return (
-        with_posted_unit(entries, postings, "activity_on")
+        with_posted_unit(entries.dropna(subset="activity_on"), postings, "activity_on")
+        .distinct()
         .groupBy(month_of("activity_on").alias("month"), "unit_id")
         .agg(
             F.count("*").alias("n_entries"),

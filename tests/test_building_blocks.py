@@ -6,9 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from casetally.operators.cases import build_cases
+from casetally.operators.cases import build_cases, last_activity
 from casetally.operators.hierarchy import resubmission_chains, unit_ancestors
-from casetally.operators.joins import join_groups
+from casetally.operators.joins import join_groups, lookup
 from casetally.operators.quantiles import GROUP_SIZE, values_at_ranks
 from casetally.operators.staffing import with_posted_unit
 from casetally.plans.backlog import monthly_backlog
@@ -25,20 +25,47 @@ LARGE_TABLES = {
 }
 
 
-def test_hot_case_and_null_account_are_split_when_nothing_can_be_broadcast(spark):
-    headers = spark.range(0, 150_000, 1, 8).selectExpr(
+def skewed_headers(spark):
+    """A third of the rows belong to one case, and another third have no account."""
+    return spark.range(0, 150_000, 1, 16).selectExpr(
         "if(id % 3 = 0, 0, id) AS case_id",
         "if(id % 3 = 1, NULL, id) AS account_id",
         "'approved' AS status",
         "md5(string(id)) AS subject",
     )
-    activity = spark.range(150_000).selectExpr("id AS case_id", "DATE '2024-01-01' AS activity_on")
+
+
+def daily_activity(spark):
+    entries = spark.range(300_000)
+    return entries.selectExpr("id DIV 2 AS case_id", "DATE '2024-01-01' AS activity_on")
+
+
+@pytest.mark.parametrize("n_dimensions", [0, 1])
+def test_no_task_gets_a_hot_case_or_the_null_account_when_tables_are_large(spark, n_dimensions):
     accounts = spark.range(150_000).selectExpr("id AS account_id", "'private' AS segment")
+    dimensions = [(accounts, "account_id")][:n_dimensions]
+    without_help = {**LARGE_TABLES, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, without_help):
+        cases = build_cases(skewed_headers(spark), daily_activity(spark), dimensions)
+        counts = [F.count(name) for name in ("closed_on", "segment")[: n_dimensions + 1]]
+        _, *per_task = zip(*cases.groupBy(F.spark_partition_id()).agg(*counts).collect())
+    assert list(map(sum, per_task)) == [150_000, 100_000][: n_dimensions + 1]
+    assert max(per_task[0]) < 5_000
+
+
+def test_activity_is_shuffled_once_on_its_way_to_the_headers(spark):
+    with settings(spark, LARGE_TABLES):
+        headers = skewed_headers(spark).where("case_id > 0")
+        plan = plan_of(build_cases(headers, daily_activity(spark)), "simple")
+    assert plan.count("Exchange") == 2
+
+
+def test_adaptive_execution_splits_a_hot_key_in_a_lookup_of_a_grouped_table(spark):
     with settings(spark, LARGE_TABLES):
-        cases = build_cases(headers, activity, [(accounts, "account_id")])
-        totals = cases.agg(F.count("closed_on"), F.count("segment"), F.max("subject"))
-        assert totals.collect()[0][:2] == (150_000, 100_000)
-        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(totals), re.MULTILINE)) == 2
+        joined = lookup(skewed_headers(spark), last_activity(daily_activity(spark)), "case_id")
+        totals = joined.agg(F.count("last_activity_on"), F.max("subject"))
+        assert totals.collect()[0][0] == 150_000
+        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(totals), re.MULTILINE)) == 1
 
 
 def test_scans_read_only_the_columns_and_rows_needed(spark):
