@@ -1,13 +1,11 @@
 """The stored case register, kept current by merging batches of changes."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.operators.changes import is_valid_change, live_cases, merge_changes, start_register
+from casetally.sources.case_table import CaseTable, TouchedCases, touched_cases
 from casetally.sources.reports import read_stored, replace_batch
 from casetally.sources.schemas import TABLES
-from casetally.sources.versioned import VersionedTable, id_range
 
 INITIAL_VERSION = 1
 
@@ -18,31 +16,34 @@ _SCHEMA = (
 
 
 class CaseRegister:
-    """A merge rewrites only the id ranges that it touches, and takes effect whole or not at all."""
+    """A merge writes only the cases that it touches, and takes effect whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = VersionedTable(spark, f"{folder}/cases", _SCHEMA, id_range("case_id"))
+        self._table = CaseTable(spark, f"{folder}/cases", _SCHEMA)
         self._quarantine = f"{folder}/quarantine"
 
     def start(self, headers: DataFrame) -> None:
         """Store the initial cases, unless the register has been started before."""
         self._table.commit(INITIAL_VERSION, start_register(headers))
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> set[str]:
-        """Merge a batch as `version`, by default the next, and return the id ranges it touched."""
-        version = version or self._table.latest_version() + 1
+    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+        """Merge a batch as `version`, by default the next."""
+        version = version or self._table.versions.latest_version() + 1
         replace_batch(changes.where(~is_valid_change()), self._quarantine, version)
 
         valid = changes.where(is_valid_change())
-        ranges = self._table.partitions_of(valid)
-        merged = merge_changes(self._table.read(version - 1, ranges), valid)
-        self._table.commit(version, merged, ranges)
-        return ranges
+        with touched_cases(valid) as cases:
+            merged = merge_changes(self._table.read(version - 1, cases), valid)
+            self._table.commit(version, merged, cases)
 
-    def cases(self, version: int | None = None, ranges: Collection[str] | None = None) -> DataFrame:
+    def cases(self, version: int | None = None, among: TouchedCases | None = None) -> DataFrame:
         """The cases as of a version, by default the latest."""
-        return live_cases(self._table.read(version, ranges))
+        return live_cases(self._table.read(version, among))
+
+    def retired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that a retention job may delete, as only older versions use them."""
+        return self._table.retired_folders(keep_versions)
 
     def quarantined(self) -> DataFrame:
         """The changes that were set aside for their unknown operation, each once."""

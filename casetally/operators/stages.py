@@ -35,21 +35,20 @@ MOVE_KEY = ("month", "stage", "next_stage")
 EXACT_MICROS = "decimal(38,0)"
 
 
-def tally_moves(timed_moves: DataFrame) -> DataFrame:
-    return timed_moves.groupBy(*MOVE_KEY).agg(
-        F.count("*").alias("n_moves"),
-        F.sum(F.col("micros").cast(EXACT_MICROS)).alias("total_micros"),
-    )
-
-
 def monthly_stage_times(steps: DataFrame) -> DataFrame:
     """Stage-to-stage moves and the exact time they took, by the month in which they began."""
-    return tally_moves(moves(steps))
+    total = F.sum(F.col("micros").cast(EXACT_MICROS))
+    grouped = moves(steps).groupBy(*MOVE_KEY)
+    return grouped.agg(F.count("*").alias("n_moves"), total.alias("total_micros"))
 
 
 def with_integer_micros(stage_times: DataFrame) -> DataFrame:
-    """Show `total_micros` as a 64-bit integer; null in a row whose total exceeds that type."""
-    return stage_times.withColumn("total_micros", F.col("total_micros").try_cast("long"))
+    """Narrow `total_micros` to a 64-bit integer, and fail on a total that does not fit."""
+    complaint = F.format_string(
+        "total_micros %s does not fit a 64-bit integer; use the exact report", "total_micros"
+    )
+    narrowed = F.coalesce(F.col("total_micros").try_cast("long"), F.raise_error(complaint))
+    return stage_times.withColumn("total_micros", narrowed)
 
 
 def stage_bottlenecks(steps: DataFrame) -> DataFrame:
@@ -204,26 +203,29 @@ def net_turnaround(steps: DataFrame, target_days: int = TARGET_DAYS) -> DataFram
     )
 
 
-def monthly_step_counts(steps: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def first_step_counts(steps: DataFrame) -> DataFrame:
+    """Per month and stage, the number `n_first` of steps that are the first of their case."""
+    return (
+        steps.groupBy("case_id")
+        .agg(F.min(F.struct(*STEP_ORDER, "stage")).alias("step"))
+        .groupBy(month_of("step.ts").alias("month"), "step.stage")
+        .agg(F.count("*").alias("n_first"))
+    )
+
+
+def monthly_step_counts(
+    steps: DataFrame, firsts: DataFrame, first_month: date, last_month: date
+) -> DataFrame:
     """Steps, distinct cases and first steps of a case per month and stage, for a range of months.
 
-    Earlier months are read only to find each case's first step.
+    Only that range of `steps` is read; `firsts` are the `first_step_counts` of the whole log.
     """
-    start = wall_clock(first_month)
-    known = steps.where(F.col("ts") < plus_hours(wall_clock(last_day_of(last_month)), 24))
-    group = month_of("ts").alias("month"), "stage"
+    start, end = wall_clock(first_month), plus_hours(wall_clock(last_day_of(last_month)), 24)
     counts = (
-        known.where(F.col("ts") >= start)
-        .select(*group, "case_id", "step_id")
+        steps.where((F.col("ts") >= start) & (F.col("ts") < end))
+        .select(month_of("ts").alias("month"), "stage", "case_id", "step_id")
         .distinct()
         .groupBy("month", "stage")
         .agg(F.count("*").alias("n_steps"), F.count_distinct("case_id").alias("n_cases"))
     )
-    firsts = (
-        known.groupBy("case_id")
-        .agg(F.min(F.struct(*STEP_ORDER, "stage")).alias("step"))
-        .select("step.*")
-        .groupBy(*group)
-        .agg(F.count("*").alias("n_first"))
-    )
     return counts.join(firsts, ["month", "stage"], "left").fillna(0, subset="n_first")

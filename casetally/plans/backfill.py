@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import month_of
-from casetally.operators.stages import monthly_step_counts
+from casetally.operators.stages import first_step_counts, monthly_step_counts
 from casetally.plans.shared_sql import STEPS
 from casetally.sources.files import Location
 from casetally.sources.reports import read_report, write_report
 from casetally.sources.tables import read_table
-from casetally.sources.workspace import new_folder
+from casetally.sources.workspace import materialise, new_folder
 
 REPORT_SCHEMA = (
     "month DATE, stage STRING, n_steps BIGINT, n_cases BIGINT, n_first BIGINT, attempt BIGINT"
 )
+MONTHS_PER_WRITE = 6
 
 
 class StepBackfill:
@@ -33,11 +34,12 @@ class StepBackfill:
         self._journal = f"{folder}/journal"
 
     def run(
-        self, steps: DataFrame, before: date | None = None, months_per_write: int = 36
+        self, steps: DataFrame, before: date | None = None, months_per_write: int = MONTHS_PER_WRITE
     ) -> list[date]:
         """Write the unfinished months, or just those `before` a month, and return them.
 
-        A stop loses the work on at most `months_per_write` months.
+        A stop loses the work on at most `months_per_write` months. The whole log is grouped by
+        case once, to find the first steps; each write then reads only its own months.
         """
         last_attempt, finished = self._progress()
         logged = steps.select(month_of("ts")).distinct().collect()
@@ -48,9 +50,10 @@ class StepBackfill:
         attempt = last_attempt + 1
         self._record(attempt, finished)
         pending = [month for month in unfinished if before is None or month < before]
+        firsts = materialise(first_step_counts(steps))
         for start in range(0, len(pending), months_per_write):
             months = pending[start : start + months_per_write]
-            self.write(steps, months, attempt)
+            self.write(steps, firsts, months, attempt)
             finished.update(months)
             self._record(attempt, finished)
         return pending
@@ -61,9 +64,11 @@ class StepBackfill:
         stored = read_report(self._spark, self.report_path, REPORT_SCHEMA)
         return stored.where(F.col("month").isin(sorted(finished)))
 
-    def write(self, steps: DataFrame, months: Sequence[date], attempt: int) -> None:
+    def write(
+        self, steps: DataFrame, firsts: DataFrame, months: Sequence[date], attempt: int
+    ) -> None:
         """Write the files of some months. They do not count as finished until recorded."""
-        counts = monthly_step_counts(steps, min(months), max(months))
+        counts = monthly_step_counts(steps, firsts, min(months), max(months))
         wanted = counts.where(F.col("month").isin(*months))
         write_report(wanted.withColumn("attempt", F.lit(attempt).cast("long")), self.report_path)
 
@@ -81,11 +86,15 @@ class StepBackfill:
 
 
 def backfill_step_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: date | None = None,
+    months_per_write: int = MONTHS_PER_WRITE,
 ) -> DataFrame:
     """Store steps, cases and first steps per month and stage, skipping months already finished."""
     backfill = StepBackfill(spark, output_dir or new_folder(spark, "step-report"))
-    backfill.run(read_table(spark, data_dir, "case_steps"), before)
+    backfill.run(read_table(spark, data_dir, "case_steps"), before, months_per_write)
     return backfill.report()
 
 

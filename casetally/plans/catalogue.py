@@ -59,6 +59,7 @@ JOBS = {
         backlog.oldest_open_cases,
         backlog.month_end_scorecard,
         stages.monthly_stage_times,
+        stages.integer_stage_times,
         stages.stage_bottlenecks,
         stages.stage_load,
         stages.stage_roll_forward,

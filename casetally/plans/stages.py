@@ -15,20 +15,34 @@ def monthly_stage_times(
 ) -> DataFrame:
     """Publish the stage report: moves from stage to stage by month, and the time they took.
 
-    A rerun replaces only the months that it contains.
+    A rerun replaces only the months that it contains. `total_micros` is an exact decimal.
     """
     report = stages.monthly_stage_times(read_table(spark, data_dir, "case_steps"))
-    stored = publish(report, output_dir or new_folder(spark, "stage-times"))
-    return stages.with_integer_micros(stored)
+    return publish(report, output_dir or new_folder(spark, "stage-times"))
 
 
 MONTHLY_STAGE_TIMES_SQL = f"""
 WITH {STEPS}
-SELECT month, stage, next_stage, count(*) AS n_moves, sum(micros)::BIGINT AS total_micros
+SELECT month, stage, next_stage, count(*) AS n_moves, sum(micros)::DECIMAL(38,0) AS total_micros
 FROM steps WHERE next_ts IS NOT NULL GROUP BY ALL
 """
 
 
+def integer_stage_times(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the stage report, and return it with 64-bit totals for tools without decimals.
+
+    Reading the result fails if a total does not fit. The published report is exact in any case.
+    """
+    return stages.with_integer_micros(monthly_stage_times(spark, data_dir, output_dir))
+
+
+INTEGER_STAGE_TIMES_SQL = f"""
+SELECT * REPLACE (total_micros::BIGINT AS total_micros) FROM ({MONTHLY_STAGE_TIMES_SQL})
+"""
+
+
 def stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the time goes: median and 90th percentile stay per stage, and its share of all time."""
     return stages.stage_bottlenecks(read_table(spark, data_dir, "case_steps"))

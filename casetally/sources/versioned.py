@@ -68,11 +68,30 @@ class VersionedTable:
     def folders(
         self, version: int | None = None, partitions: Collection[str] | None = None
     ) -> list[str]:
-        """The Parquet folders that make up a version, for other tools and for retention jobs."""
-        held = self._record(self.latest_version() if version is None else version)["partitions"]
+        """The Parquet folders that make up a version, for other tools."""
+        held = self.partitions(self.latest_version() if version is None else version)
         wanted = held.keys() if partitions is None else held.keys() & partitions
         return [f"{self._folder}/{held[name]}" for name in sorted(wanted)]
 
+    def retired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The Parquet folders that only versions before the last `keep_versions` use.
+
+        A retention job may delete them, also while the table is being written. A replayed step
+        reads the version before the latest, so at least two are kept.
+        """
+        if keep_versions < 2:
+            raise ValueError("a replayed step needs the last two versions")
+        versions = range(1, self.latest_version() + 1)
+        old, kept = (
+            {folder for version in some for folder in self.folders(version)}
+            for some in (versions[:-keep_versions], versions[-keep_versions:])
+        )
+        return sorted(folder for folder in old - kept if Location(self._spark, folder).exists())
+
+    def partitions(self, version: int) -> dict[str, str]:
+        """The names of the partitions of a version, each with the folder that holds it."""
+        return self._record(version)["partitions"]
+
     def notes(self, version: int) -> dict[str, str | None]:
         """The values that were committed along with a version."""
         return self._record(version)["notes"]
@@ -101,7 +120,7 @@ class VersionedTable:
             return
         held = {}
         if partitions is not None:
-            previous = self._record(version - 1)["partitions"]
+            previous = self.partitions(version - 1)
             held = {name: folder for name, folder in previous.items() if name not in partitions}
         if partitions is None or partitions:
             written = self._write(rows, gather=not partitions or len(partitions) > _FEW_PARTITIONS)

@@ -1,8 +1,8 @@
 """Stream jobs on case headers, activity and corrections.
 
 Any past case can change at any time, so no watermark could bound their state. It lives in stored
-tables instead, reduced to a few rows per case and split by id range. A batch reads and rewrites
-only the ranges that it touches, and moves the report by the difference that it made there.
+tables instead, reduced to a few rows per case. A batch recomputes and writes only the cases that
+it touches, and moves the report by the difference that it made there.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,9 @@ from casetally.operators.cases import Dimension, openings, with_dimensions
 from casetally.operators.intake import monthly_counts, monthly_status_mix, with_month_share
 from casetally.operators.register import INITIAL_VERSION, CaseRegister
 from casetally.process import CLOSED_STATUSES
-from casetally.sources.versioned import VersionedTable, id_range
+from casetally.sources.case_table import CaseTable, touched_cases
+from casetally.sources.versioned import VersionedTable
+from casetally.sources.workspace import cached
 from casetally.streaming.job import Inbox, StreamJob, adjust_totals
 
 
@@ -62,11 +64,10 @@ class LiveBacklog(StreamJob):
     ):
         super().__init__(spark, folder)
         self._closed_statuses = closed_statuses
-        self._cases = VersionedTable(
+        self._cases = CaseTable(
             spark,
             f"{folder}/cases",
             "case_id BIGINT, opened_on DATE, closed BOOLEAN, n_rows BIGINT, worked_on DATE",
-            id_range("case_id"),
         )
         self._report = VersionedTable(
             spark,
@@ -84,26 +85,32 @@ class LiveBacklog(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        ranges = self._cases.partitions_of(batch)
-        before = self._cases.read(version - 1, ranges)
+        with (
+            touched_cases(batch) as cases,
+            cached(self._cases.read(version - 1, cases)) as before,
+            cached(self._merge(before.unionByName(batch))) as after,
+        ):
+            self._cases.commit(version, after, cases)
+            report = self._report.read(version - 1)
+            flows = adjust_totals(report, ["month"], self._flows(after), self._flows(before))
+            self._report.commit(version, backlog_from_flows(flows.where(F.greatest(*FLOWS) > 0)))
+
+    def result(self) -> DataFrame:
+        return self._report.read()
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        """One row for each kind of header of a case, with the case's latest day of work."""
         case = Window.partitionBy("case_id")
         # Activity needs a row of its own only while it waits for its header.
         needed = F.col("n_rows").isNotNull() | (F.count("n_rows").over(case) == 0)
-        merged = (
-            before.unionByName(batch)
-            .groupBy("case_id", "opened_on", "closed")
+        return (
+            rows.groupBy("case_id", "opened_on", "closed")
             .agg(F.sum("n_rows").alias("n_rows"), F.max("worked_on").alias("worked_on"))
             .withColumns({"worked_on": F.max("worked_on").over(case), "needed": needed})
+            .where("needed")
+            .drop("needed")
         )
-        self._cases.commit(version, merged.where("needed").drop("needed"), ranges)
-
-        after = self._cases.read(version, ranges)
-        report = self._report.read(version - 1)
-        flows = adjust_totals(report, ["month"], self._flows(after), self._flows(before))
-        self._report.commit(version, backlog_from_flows(flows.where(F.greatest(*FLOWS) > 0)))
-
-    def result(self) -> DataFrame:
-        return self._report.read()
 
     @staticmethod
     def _flows(cases: DataFrame) -> DataFrame:
@@ -134,13 +141,15 @@ class LiveStatusMix(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         version += INITIAL_VERSION
-        ranges = self.register.merge(batch, version)
-        before, after = (
-            monthly_counts(self.register.cases(number, ranges), ["status"])
-            for number in (version - 1, version)
-        )
-        counts = adjust_totals(self._report.read(version - 1), ["month", "status"], after, before)
-        self._report.commit(version, with_month_share(counts.where(F.col("n_cases") > 0)))
+        self.register.merge(batch, version)
+        with touched_cases(batch) as cases:
+            before, after = (
+                monthly_counts(self.register.cases(number, cases), ["status"])
+                for number in (version - 1, version)
+            )
+            report = self._report.read(version - 1)
+            counts = adjust_totals(report, ["month", "status"], after, before)
+            self._report.commit(version, with_month_share(counts.where(F.col("n_cases") > 0)))
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -152,17 +161,15 @@ class FirstResponse(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
         super().__init__(spark, folder)
         self._within_days = within_days
-        self._days = VersionedTable(
+        self._days = CaseTable(
             spark,
             f"{folder}/case_days",
             "case_id BIGINT, day DATE, opened BOOLEAN, worked BOOLEAN",
-            id_range("case_id"),
         )
-        self._responses = VersionedTable(
+        self._responses = CaseTable(
             spark,
             f"{folder}/responses",
             "case_id BIGINT, opened_on DATE, responded_on DATE, response_days BIGINT",
-            id_range("case_id"),
         )
 
     def feed(self, inbox: Inbox) -> DataFrame:
@@ -174,25 +181,26 @@ class FirstResponse(StreamJob):
         return opened.unionByName(days("case_activity", "activity_on", opened=False))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        ranges = self._days.partitions_of(batch)
-        merged = (
-            self._days.read(version - 1, ranges)
-            .unionByName(batch)
-            .groupBy("case_id", "day")
-            .agg(F.bool_or("opened").alias("opened"), F.bool_or("worked").alias("worked"))
-        )
-        self._days.commit(version, merged, ranges)
+        with touched_cases(batch) as cases:
+            merged = (
+                self._days.read(version - 1, cases)
+                .unionByName(batch)
+                .groupBy("case_id", "day")
+                .agg(F.bool_or("opened").alias("opened"), F.bool_or("worked").alias("worked"))
+            )
+            with cached(merged) as days:
+                self._days.commit(version, days, cases)
+                self._responses.commit(version, self._first_responses(days), cases)
+
+    def result(self) -> DataFrame:
+        return self._responses.read()
 
+    def _first_responses(self, days: DataFrame) -> DataFrame:
         by_day = Window.partitionBy("case_id").orderBy(F.unix_date("day"))
         soon = by_day.rangeBetween(0, self._within_days)
-        responses = (
-            self._days.read(version, ranges)
-            .withColumn("responded_on", F.min(F.when(F.col("worked"), F.col("day"))).over(soon))
+        return (
+            days.withColumn("responded_on", F.min(F.when(F.col("worked"), F.col("day"))).over(soon))
             .where("opened")
             .select("case_id", F.col("day").alias("opened_on"), "responded_on")
             .withColumn("response_days", F.datediff("responded_on", "opened_on").cast("long"))
         )
-        self._responses.commit(version, responses, ranges)
-
-    def result(self) -> DataFrame:
-        return self._responses.read()

@@ -65,6 +65,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def retired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that a retention job may delete, as only older versions use them."""
+        stores = (part for part in vars(self).values() if hasattr(part, "retired_folders"))
+        return [folder for store in stores for folder in store.retired_folders(keep_versions)]
+
     def catch_up(self, inbox: Inbox) -> DataFrame:
         """Take in whatever has arrived since the last run and return the result."""
         self.start(inbox).awaitTermination()

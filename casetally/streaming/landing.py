@@ -11,7 +11,7 @@ from casetally.functions.dates import month_of
 from casetally.functions.durations import wall_clock
 from casetally.sources.extracts import CORRUPT_RECORD, SKIPPED, TextLayout
 from casetally.sources.files import Location
-from casetally.sources.reports import read_stored, replace_batch, replace_partitions
+from casetally.sources.reports import read_months, read_stored, replace_batch, replace_partitions
 from casetally.sources.schemas import CASE_COLUMNS, CASES, TABLES
 from casetally.sources.workspace import cached
 from casetally.streaming.job import Inbox, StreamJob
@@ -34,33 +34,32 @@ class StepIngest(StreamJob):
         return inbox.table("case_steps")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        new = batch.dropDuplicates(["step_id"])
-        if (stored := self._possible_originals(batch, version)) is not None:
-            new = new.join(stored, "step_id", "left_anti")
-        placed = new.withColumns({"month": month_of("ts"), "batch": F.lit(version)})
-        replace_partitions(placed, self._path, ["month", "batch"])
+        self.store(self.new_steps(batch, version), version)
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, self._path, self._SCHEMA).select(
             "step_id", "case_id", "ts", "stage", "handler_id", "received_at", "month"
         )
 
-    def _possible_originals(self, batch: DataFrame, version: int) -> DataFrame | None:
-        """The steps of earlier batches that this one could repeat; None if there can be none."""
-        stored = Location(self.spark, self._path).children()
-        if not stored:
-            return None
+    def new_steps(self, batch: DataFrame, version: int) -> DataFrame:
+        """The steps of a batch that no earlier batch had, each once and with its `month`."""
+        steps = batch.distinct().withColumn("month", month_of("ts"))
+        if not Location(self.spark, self._path).children():
+            return steps
         months, *arrivals = batch.agg(
-            F.collect_set(F.concat(F.lit("month="), month_of("ts"))),
+            F.collect_set(month_of("ts").cast("string")),
             F.min("received_at").cast("string"),
             F.max("received_at").cast("string"),
         ).first()
-        folders = [f"{self._path}/{name}" for name in stored if name in months]
-        if not folders:
-            return None
-        reader = self.spark.read.schema(self._SCHEMA).option("basePath", self._path)
+        stored = read_months(self.spark, self._path, self._SCHEMA, lambda month: month in months)
         same_time = F.col("received_at").between(*map(wall_clock, arrivals))
-        return reader.parquet(*folders).where((F.col("batch") < version) & same_time)
+        originals = stored.where((F.col("batch") < version) & same_time)
+        return steps.join(originals, "step_id", "left_anti")
+
+    def store(self, steps: DataFrame, version: int) -> None:
+        """Store the `new_steps` of a batch, in place of any earlier try at it."""
+        placed = steps.withColumn("batch", F.lit(version))
+        replace_partitions(placed, self._path, ["month", "batch"])
 
 
 class ExtractLoader(StreamJob):

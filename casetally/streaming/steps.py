@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from casetally.functions.columns import is_final
 from casetally.functions.dates import month_of
 from casetally.functions.durations import MICROS_PER_HOUR, micros_between, plus_hours, wall_clock
-from casetally.operators.stages import EXACT_MICROS, MOVE_KEY, tally_moves, with_integer_micros
-from casetally.operators.steps import STEP_ORDER, step_timeline, timed_steps
-from casetally.operators.timeline import SLICE
-from casetally.sources.reports import read_stored, replace_batch
+from casetally.operators.joins import lookup
+from casetally.operators.stages import EXACT_MICROS, MOVE_KEY, monthly_stage_times
+from casetally.operators.steps import STEP_ORDER
+from casetally.sources.case_table import CaseTable, touched_cases
+from casetally.sources.reports import read_months, read_stored, replace_batch, replace_partitions
 from casetally.sources.schemas import TABLES
-from casetally.sources.versioned import VersionedTable, id_range
+from casetally.sources.versioned import VersionedTable
 from casetally.sources.workspace import cached
 from casetally.streaming.job import Inbox, StreamJob, adjust_totals
+from casetally.streaming.landing import StepIngest
 
 _EPOCH = date(1970, 1, 1)
 _CLOCK = "clock"
@@ -29,17 +31,16 @@ def _advance(clock: str | None, batch: DataFrame, column: str) -> str | None:
 class MonthClose(StreamJob):
     """Step counts per booked month. A step that misses its month's close is booked in a later one.
 
-    The feed must come in order of `received_at`, give or take `slack`. A copy keeps the
-    `received_at` of its first delivery, so anything further behind is a copy, and ids need be
-    remembered only that long.
+    Where a step is booked follows from the step alone, and copies are found among the stored
+    steps, so the files of the feed may come in any order and at any pace.
     """
 
     _KEYS = ("booked_month", "month", "stage")
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 5, slack: str = "1 day"):
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 5):
         super().__init__(spark, folder)
         self._grace_days = grace_days
-        self._slack = slack
+        self._log = StepIngest(spark, folder)
         self._counts = VersionedTable(
             spark,
             f"{folder}/counts",
@@ -48,28 +49,14 @@ class MonthClose(StreamJob):
         )
 
     def feed(self, inbox: Inbox) -> DataFrame:
-        open_month = month_of(F.col("received_at").cast("date") - self._grace_days)
-        # A watermark needs an instant; reading the wall clock as UTC keeps the order.
-        arrival = F.timestamp_micros(micros_between(wall_clock(_EPOCH), "received_at"))
-        steps = inbox.table("case_steps").select(
-            "step_id",
-            arrival.alias("arrival"),
-            F.greatest(month_of("ts"), open_month).alias("booked_month"),
-            month_of("ts").alias("month"),
-            "stage",
-        )
-        # Unlike `dropDuplicates` on a stream, an aggregation combines copies before it shuffles.
-        # The current time is fixed per batch, so a step is new if it has only seen one.
-        return (
-            steps.withWatermark("arrival", self._slack)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*steps.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        return inbox.table("case_steps")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(batch.groupBy(*self._KEYS).agg(F.count("*").alias("n_steps"))) as added:
+        open_month = month_of(F.col("received_at").cast("date") - self._grace_days)
+        with cached(self._log.new_steps(batch, version)) as steps:
+            self._log.store(steps, version)
+            booked = steps.withColumn("booked_month", F.greatest("month", open_month))
+            added = booked.select(*self._KEYS, F.lit(1).alias("n_steps"))
             months = self._counts.partitions_of(added)
             totals = adjust_totals(self._counts.read(version - 1, months), self._KEYS, added)
             self._counts.commit(version, totals, months)
@@ -79,23 +66,21 @@ class MonthClose(StreamJob):
 
 
 class LiveStageTimes(StreamJob):
-    """Stage-to-stage times from a feed that comes in order of `received_at`, not of `ts`.
+    """Stage-to-stage times from a feed whose files may come in any order and at any pace.
 
-    Steps delivered more than `max_delay_hours` late are set aside. So nothing can arrive before
-    the horizon, that long behind the latest delivery, and a move that ended before it is settled.
-    Only unsettled moves and each case's last step are kept, however long a case's history is.
+    Steps delivered more than `max_delay_hours` after their `ts` are set aside, and no others. The
+    rest are appended to a stored log. A batch relinks only the stretch of each case in which its
+    own steps fall, and moves the report by the difference. `total_micros` is an exact decimal.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int = 168):
         super().__init__(spark, folder)
         self._max_delay_hours = max_delay_hours
         self._set_aside = f"{folder}/set_aside"
-        self._recent = VersionedTable(
+        self._log = CaseTable(
             spark,
-            f"{folder}/recent_steps",
-            "case_id BIGINT, ts TIMESTAMP_NTZ, step_id BIGINT, stage STRING, next_stage STRING, "
-            "next_ts TIMESTAMP_NTZ, month DATE, micros BIGINT",
-            id_range("case_id"),
+            f"{folder}/steps",
+            "case_id BIGINT, ts TIMESTAMP_NTZ, step_id BIGINT, stage STRING",
         )
         self._report = VersionedTable(
             spark,
@@ -108,39 +93,42 @@ class LiveStageTimes(StreamJob):
         return inbox.table("case_steps")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earlier_clock = self._recent.notes(version - 1).get(_CLOCK)
         too_late = F.col("received_at") > plus_hours("ts", self._max_delay_hours)
-        behind_feed = F.col("ts") < self._horizon(earlier_clock)
-        reason = F.when(too_late, "too_late").when(behind_feed, "behind_feed")
-        with cached(batch.withColumn("reason", reason)) as sifted:
-            replace_batch(sifted.where(F.col("reason").isNotNull()), self._set_aside, version)
-            clock = _advance(earlier_clock, sifted, "received_at")
-            self._take_in(sifted.where(F.col("reason").isNull()), version, clock)
+        refused = batch.where(too_late).withColumn("reason", F.lit("too_late"))
+        replace_batch(refused, self._set_aside, version)
+
+        steps = batch.where(~too_late).select("case_id", *STEP_ORDER, "stage")
+        self._log.commit(version, steps)
+        with (
+            touched_cases(steps) as cases,
+            cached(self._around(steps, self._log.read(version - 1, cases))) as known,
+        ):
+            after, before = monthly_stage_times(known.union(steps)), monthly_stage_times(known)
+            totals = adjust_totals(self._report.read(version - 1), MOVE_KEY, after, before)
+            self._report.commit(version, totals.where(F.col("n_moves") > 0))
 
     def result(self) -> DataFrame:
-        return with_integer_micros(self._report.read())
+        return self._report.read()
 
     def set_aside(self) -> DataFrame:
-        """The steps not taken in: `too_late`, or `behind_feed` if they lay behind the horizon."""
+        """The steps not taken in, each once, with the `reason`."""
         schema = f"{TABLES['case_steps']}, reason STRING"
         return read_stored(self.spark, self._set_aside, schema).distinct()
 
-    def _horizon(self, clock: str | None) -> Column:
-        return plus_hours(wall_clock(clock), -self._max_delay_hours)
-
-    def _take_in(self, steps: DataFrame, version: int, clock: str | None) -> None:
-        """Link new steps with the kept ones, and move the report by the difference in moves."""
-        columns = "case_id", *STEP_ORDER, "stage"
-        ranges = self._recent.partitions_of(steps)
-        before = self._recent.read(version - 1, ranges)
-        timeline = step_timeline(before.select(*columns).union(steps.select(*columns)))
-        next_ts = F.col("next_ts")
-        with cached(timed_steps(timeline).drop(SLICE)) as after:
-            unsettled = after.where(next_ts.isNull() | (next_ts >= self._horizon(clock)))
-            self._recent.commit(version, unsettled, ranges, {_CLOCK: clock})
-            moves = [tally_moves(rows.where(next_ts.isNotNull())) for rows in (after, before)]
-            totals = adjust_totals(self._report.read(version - 1), MOVE_KEY, *moves)
-            self._report.commit(version, totals.where(F.col("n_moves") > 0))
+    @staticmethod
+    def _around(steps: DataFrame, stored: DataFrame) -> DataFrame:
+        """Per case, the stored steps in the time that `steps` span, and the nearest on each side."""
+        spans = steps.groupBy("case_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        ts, step = F.col("ts"), F.struct(*STEP_ORDER, "stage")
+        is_earlier = (ts < F.col("first")).alias("is_earlier")
+        inner_step = F.when(ts.between(F.col("first"), F.col("last")), F.col("step_id"))
+        return (
+            lookup(stored, spans, "case_id", "inner")
+            .groupBy("case_id", is_earlier, inner_step)
+            .agg(F.max(step).alias("latest"), F.min(step).alias("earliest"))
+            .withColumn("step", F.expr("if(is_earlier, latest, earliest)"))
+            .select("case_id", "step.*")
+        )
 
 
 class StalledCases(StreamJob):
@@ -148,25 +136,27 @@ class StalledCases(StreamJob):
 
     Time is cut into periods of that length. Two steps in one period cannot be too far apart, so
     only the first and last step of a case in each period are kept. The clock is the greatest `ts`
-    seen, and as it advances it also raises alerts for cases that get no further step.
+    seen. Each case's last step sets a timer, stored by the month in which it falls due, so that a
+    case that gets no further step is found without reading all the others.
     """
 
+    _TIMERS = "case_id BIGINT, due_at TIMESTAMP_NTZ, month DATE, batch BIGINT"
+
     def __init__(self, spark: SparkSession, folder: str, limit_hours: int = 720):
         super().__init__(spark, folder)
         self._limit_hours = limit_hours
-        self._periods = VersionedTable(
+        self._timers = f"{folder}/timers"
+        self._periods = CaseTable(
             spark,
             f"{folder}/periods",
             "case_id BIGINT, first_ts TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, step_id BIGINT, "
             "stage STRING, due_at TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ",
-            id_range("case_id"),
         )
-        self._alerts = VersionedTable(
+        self._alerts = CaseTable(
             spark,
             f"{folder}/alerts",
             "step_id BIGINT, case_id BIGINT, stage STRING, due_at TIMESTAMP_NTZ, "
             "resumed_at TIMESTAMP_NTZ",
-            id_range("case_id"),
         )
 
     def feed(self, inbox: Inbox) -> DataFrame:
@@ -174,26 +164,36 @@ class StalledCases(StreamJob):
         return steps.select("case_id", F.col("ts").alias("first_ts"), *STEP_ORDER, "stage")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earlier_clock = self._periods.notes(version - 1).get(_CLOCK)
+        earlier_clock = self._periods.versions.notes(version - 1).get(_CLOCK)
         clock = _advance(earlier_clock, batch, "ts")
-        ranges = self._periods.partitions_of(batch)
-        known = self._periods.read(version - 1, ranges).select(*batch.columns)
-        self._periods.commit(version, self._fold(known.union(batch)), ranges, {_CLOCK: clock})
-
-        if earlier_clock is not None:
-            falling_due = F.col("due_at").between(wall_clock(earlier_clock), wall_clock(clock))
-            idle = self._periods.read(version).where(F.col("resumed_at").isNull() & falling_due)
-            ranges |= self._alerts.partitions_of(idle)
-        alerts = (
-            self._periods.read(version, ranges)
-            .where(F.coalesce("resumed_at", wall_clock(clock)) > F.col("due_at"))
-            .select("step_id", "case_id", "stage", "due_at", "resumed_at")
-        )
-        self._alerts.commit(version, alerts, ranges)
+        fallen_due = self._fallen_due(earlier_clock, clock, version)
+        with touched_cases(batch.select("case_id").union(fallen_due)) as cases:
+            known = self._periods.read(version - 1, cases).select(*batch.columns)
+            with cached(self._fold(known.union(batch))) as periods:
+                self._periods.commit(version, periods, cases, {_CLOCK: clock})
+                is_stalled = F.coalesce("resumed_at", wall_clock(clock)) > F.col("due_at")
+                self._set_timers(periods.where(F.col("resumed_at").isNull() & ~is_stalled), version)
+                alerts = periods.where(is_stalled).drop("first_ts", "ts")
+                self._alerts.commit(version, alerts, cases)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _set_timers(self, waiting: DataFrame, version: int) -> None:
+        place = month_of("due_at").alias("month"), F.lit(version).alias("batch")
+        timers = waiting.select("case_id", "due_at", *place)
+        replace_partitions(timers, self._timers, ["month", "batch"])
+
+    def _fallen_due(self, since: str | None, until: str | None, version: int) -> DataFrame:
+        """The cases for which an earlier batch set a timer between two readings of the clock."""
+
+        def in_span(month: str) -> bool:
+            return since is not None and since[:7] <= month <= until
+
+        timers = read_months(self.spark, self._timers, self._TIMERS, in_span)
+        is_due = F.col("due_at").between(wall_clock(since), wall_clock(until))
+        return timers.where(is_due & (F.col("batch") < version)).select("case_id")
+
     def _fold(self, steps: DataFrame) -> DataFrame:
         """One row per case and period: its first `ts`, its last step, and when the next began."""
         elapsed = micros_between(wall_clock(_EPOCH), "ts")

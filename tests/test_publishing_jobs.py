@@ -1,12 +1,15 @@
 """What the storing jobs leave on disk, and how they behave when stopped or run again."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from casetally.operators.register import CaseRegister
-from casetally.plans import backlog, corrections, intake, quality, turnaround
+from casetally.operators.stages import first_step_counts
+from casetally.plans import backfill as backfill_jobs
+from casetally.plans import backlog, corrections, intake, live, quality, stages, turnaround
 from casetally.plans.backfill import BACKFILL_STEP_REPORT_SQL, StepBackfill
 from casetally.plans.case_report import case_report
 from casetally.sources.files import Location
@@ -19,6 +22,7 @@ from tests.support import (
     files_in,
     frame,
     rows_of,
+    scale_dir,
     stopping_at,
     write_tables,
 )
@@ -104,6 +108,24 @@ def test_restating_rewrites_only_the_months_that_moved(spark, tmp_path):
     assert [name[:13] for name, _ in published.items() & files_in(output).items()] == [
         "month=2024-01"
     ]
+    remaining = [("2023-12-01",), ("2024-01-01",), ("2024-02-01",), ("2024-03-01",)]
+    assert rows_of(spark.read.parquet(str(output)), "month") == remaining
+    with connect(data_dir) as database:
+        stored = database.read_parquet(f"{output}/*/*.parquet", hive_partitioning=True)
+        assert sorted(stored.columns) == ["month", "n_cases", "total_amount", "ytd_cases"]
+        assert len(stored.fetchall()) == len(remaining)
+
+
+def test_stage_times_stay_exact_beyond_64_bits_and_narrowing_them_fails_clearly(spark, tmp_path):
+    ends = ("2000-01-01", "intake"), ("9000-01-01", "check")
+    steps = [(n, 2 * n + k, *end, None, end[0]) for n in range(50) for k, end in enumerate(ends)]
+    data_dir = write_tables(tmp_path, {"case_steps": steps})
+    total = 50 * (date(9000, 1, 1) - date(2000, 1, 1)).days * 86_400_000_000
+    assert total > 2**63
+    for job in (stages.monthly_stage_times, live.stream_stage_times):
+        assert rows_of(job(spark, data_dir), "total_micros") == [(str(total),)]
+    with pytest.raises(Exception, match=f"{total} does not fit"):
+        stages.integer_stage_times(spark, data_dir).collect()
 
 
 def test_an_older_change_does_not_revive_a_deleted_case(spark, tmp_path):
@@ -151,6 +173,17 @@ def test_a_backfill_resumes_without_redoing_finished_months(spark, awkward_dir,
     assert files_in(tmp_path / "report") == completed
 
 
+def test_a_default_backfill_keeps_its_early_months_and_finds_first_steps_once(spark, tmp_path):
+    with (
+        mock.patch.object(backfill_jobs, "first_step_counts", wraps=first_step_counts) as firsts,
+        stopping_at(StepBackfill, "write", call=3),
+        pytest.raises(Stopped),
+    ):
+        backfill_jobs.backfill_step_report(spark, scale_dir("sf0.001"), str(tmp_path))
+    assert StepBackfill(spark, str(tmp_path)).report().select("month").distinct().count() == 12
+    assert firsts.call_count == 1
+
+
 def test_an_attempt_that_finished_nothing_still_counts(spark, tmp_path):
     steps = frame(spark, "case_steps", [(1, 1, "2024-01-05", "intake")])
     backfill = StepBackfill(spark, str(tmp_path))

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from casetally.sources.case_table import FOLD_EVERY_SETTING, CaseTable, touched_cases
 from casetally.sources.reports import publish, read_report, write_report
 from casetally.sources.versioned import VersionedTable, id_range
-from casetally.sources.workspace import materialise, shared_folder
-from tests.support import files_in, frame, rows_of
+from casetally.sources.workspace import materialise, materialise_and_release, shared_folder
+from tests.support import files_in, frame, rows_of, settings
 
 REPORT = "month DATE, n_cases BIGINT"
 MONTHS = [("2023-12-01", 2), ("2024-02-01", 3), ("2024-03-01", 2)]
@@ -34,11 +35,12 @@ def test_an_empty_report_changes_nothing(spark, tmp_path):
     assert rows_of(publish(frame(spark, REPORT, []), str(tmp_path / "new"))) == MONTHS
 
 
-def test_a_withdrawn_month_is_hidden_until_it_is_published_again(spark, tmp_path):
+def test_a_withdrawn_month_is_gone_until_it_is_published_again(spark, tmp_path):
     path = str(tmp_path)
     write_report(frame(spark, REPORT, MONTHS), path)
     write_report(frame(spark, REPORT, []), path, withdraw=frame(spark, REPORT, MONTHS[:1]))
     assert rows_of(read_report(spark, path, REPORT)) == MONTHS[1:]
+    assert rows_of(spark.read.parquet(path), "month", "n_cases") == MONTHS[1:]
     assert rows_of(publish(frame(spark, REPORT, MONTHS[:1]), path)) == MONTHS
 
 
@@ -78,6 +80,38 @@ def test_rows_outside_the_named_partitions_are_refused(spark, table):
     assert table.latest_version() == 1
 
 
+def test_cases_are_replaced_removed_and_added_to_across_folds(spark, tmp_path):
+    with settings(spark, {FOLD_EVERY_SETTING: 3}):
+        table = CaseTable(spark, str(tmp_path), KEYED)
+    untouched = (2 * FAR_ID, "never changed")
+    batches = [
+        ([], [(1, "a"), (1, "a"), (2, "b"), (FAR_ID, "c"), untouched]),
+        ([1, FAR_ID], [(1, "d")]),
+        ([], [(1, "e"), (2, "f")]),
+        ([2, 3], [(3, "g")]),
+        ([1], [(1, "h"), (FAR_ID, "i")]),
+    ]
+    expected = []
+    for version, (replaced, rows) in enumerate(batches, 1):
+        with touched_cases(frame(spark, KEYED, [(case_id,) for case_id in replaced])) as cases:
+            table.commit(version, frame(spark, KEYED, rows), cases)
+            table.commit(version, frame(spark, KEYED, [(1, "replayed")]), cases)
+        expected = sorted([row for row in expected if row[0] not in replaced] + rows)
+        assert rows_of(table.read()) == expected
+
+    folders = table.versions.folders
+    assert not [folder for folder in folders(4) if "changes" in folder]
+    assert len(set(folders(1)) & set(folders(5))) == 1
+    assert set(table.retired_folders()) == set(folders(3)) - set(folders(4))
+    assert table.retired_folders(keep_versions=3) == []
+
+
+def test_releasing_shuffle_files_leaves_the_rows_and_the_settings_as_they_were(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    assert materialise_and_release(spark.range(100).repartition(3)).count() == 100
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
 def test_id_ranges_stay_few_for_any_ids(spark):
     ids = spark.range(400_000).selectExpr("shiftright(xxhash64(id), int(id % 64)) AS id")
     assert ids.select(id_range("id")).distinct().count() < 5_000

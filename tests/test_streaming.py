@@ -1,26 +1,34 @@
 """Stream jobs, fed the awkward tables in several deliveries and stopped within a batch."""
 
+import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from casetally.functions.durations import plus_hours
 from casetally.operators.changes import corrected_cases
 from casetally.operators.intake import monthly_status_mix, monthly_volume
+from casetally.operators.stages import monthly_stage_times
 from casetally.plans import live
 from casetally.plans.backlog import MONTHLY_BACKLOG_SQL
 from casetally.plans.inputs import read_headers
 from casetally.process import FINAL_STAGES
+from casetally.sources.case_table import FOLD_EVERY_SETTING
 from casetally.sources.files import Location
 from casetally.sources.tables import read_table
 from casetally.streaming import landing
+from casetally.streaming.cases import FirstResponse
 from casetally.streaming.job import Inbox
 from casetally.streaming.landing import ExtractLoader
-from casetally.streaming.steps import LiveStageTimes, StalledCases
+from casetally.streaming.steps import LiveStageTimes, MonthClose, StalledCases
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -29,6 +37,7 @@ from tests.support import (
     files_in,
     rows_of,
     scale_dir,
+    settings,
     stopping_at,
     write_tables,
 )
@@ -277,12 +286,64 @@ def test_a_table_in_a_single_file_can_be_the_feed(spark, tmp_path):
     assert files_in(tmp_path) == stored
 
 
-def test_a_long_case_leaves_only_its_last_week_in_the_state(spark, tmp_path):
-    days = [str(date(2024, 1, 1) + timedelta(number)) for number in range(300)]
-    inbox = write_tables(tmp_path, {"case_steps": [step(1, n, day) for n, day in enumerate(days)]})
-    report = live.stream_stage_times(spark, inbox, str(tmp_path / "out"))
-    assert sum(n_moves for (n_moves,) in rows_of(report, "n_moves")) == 299
-    assert spark.read.parquet(f"{tmp_path}/out/recent_steps/data/*/*=*").count() == 9
+def test_no_step_is_lost_when_unordered_files_are_taken_one_at_a_time(spark, tmp_path):
+    rows = pq.read_table(f"{scale_dir('sf0.01')}/case_steps.parquet").to_pylist()
+    random.Random(1).shuffle(rows)
+    for part in range(4):
+        write_tables(tmp_path, {"case_steps": rows[part::4]})
+    inbox = Inbox(spark, str(tmp_path), {"maxFilesPerTrigger": "1"})
+
+    counts = MonthClose(spark, str(tmp_path / "close")).catch_up(inbox)
+    assert sum(n for (n,) in rows_of(counts, "n_steps")) == len({row["step_id"] for row in rows})
+    assert not (tmp_path / "close" / "checkpoint" / "state").exists()
+
+    with settings(spark, {FOLD_EVERY_SETTING: 2}):
+        report = LiveStageTimes(spark, str(tmp_path / "times")).catch_up(inbox)
+    in_time = F.col("received_at") <= plus_hours("ts", 168)
+    accepted = read_table(spark, str(tmp_path), "case_steps").where(in_time)
+    assert rows_of(report) == rows_of(monthly_stage_times(accepted))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_backlog,
+        live.stream_status_mix,
+        live.stream_first_response,
+        live.stream_stage_times,
+        live.stream_stalled_cases,
+    ],
+)
+def test_a_small_batch_across_many_id_ranges_writes_only_its_own_cases(spark, tmp_path, job):
+    def rows_stored_after(ids, day):
+        tables = {
+            "case_headers": [(n, day, "approved") for n in ids],
+            "case_activity": [(n, n, day) for n in ids],
+            "case_steps": [step(n, n + len(ids), day) for n in ids],
+            "case_changes": [(n + len(ids), n, "upsert", day, day, "open") for n in ids],
+        }
+        job(spark, write_tables(tmp_path / "inbox", tables), str(tmp_path / "out"))
+        files = files_in(tmp_path / "out")
+        return sum(pq.read_metadata(tmp_path / "out" / name).num_rows for name in files)
+
+    one_per_range = [number << 20 for number in range(10)]
+    before = rows_stored_after([n + k for n in one_per_range for k in range(500)], "2024-01-05")
+    assert before >= 5_000
+    assert rows_stored_after(one_per_range, "2024-01-09") - before <= 6 * len(one_per_range)
+
+
+def test_a_job_goes_on_after_its_retired_folders_are_deleted(spark, tmp_path):
+    with settings(spark, {FOLD_EVERY_SETTING: 1}):
+        job = FirstResponse(spark, str(tmp_path / "out"))
+    retired = []
+    for day in (9, 8, 7, 6):
+        tables = {"case_headers": [(1, "2024-01-05")], "case_activity": [(0, 1, f"2024-01-0{day}")]}
+        result = job.catch_up(Inbox(spark, write_tables(tmp_path / "inbox", tables)))
+        for folder in job.retired_folders():
+            shutil.rmtree(folder)
+            retired.append(folder)
+        assert rows_of(result, "response_days") == [(day - 5,)]
+    assert len(retired) == 4
 
 
 def test_an_inbox_can_be_paced_into_one_batch_per_file(spark, tmp_path):
