@@ -1,8 +1,5 @@
 """Normalising free text for comparison."""
 
-import sys
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,19 +14,4 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def normalise_text(text: ColumnOrName) -> Column:
     """Lower-case text, turn each run of blanks and line breaks into one space, trim the ends."""
-    return F.trim(F.regexp_replace(lower_case(text), f"[{_BLANKS}]+", " "))
-
-
-def lower_case(text: ColumnOrName) -> Column:
-    """Unicode's letter-for-letter lower case.
-
-    Spark's `lower` gives results that depend on a session setting, and its first use in each
-    executor spends about ten seconds on building collation tables.
-    """
-    capitals = _capitals()
-    return F.translate(text, capitals, "".join(letter.lower()[0] for letter in capitals))
-
-
-@cache
-def _capitals() -> str:
-    return "".join(char for char in map(chr, range(sys.maxunicode + 1)) if char.lower() != char)
+    return F.trim(F.regexp_replace(F.lower(text), f"[{_BLANKS}]+", " "))

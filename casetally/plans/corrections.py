@@ -124,9 +124,19 @@ FROM valid QUALIFY op = 'upsert' AND changed_at IS DISTINCT FROM ended_at
 """
 
 
-def volume_as_of(spark: SparkSession, data_dir: str, day: date = MID_JANUARY) -> DataFrame:
-    """Reproduce the monthly volume as the register stood at the start of an earlier day."""
-    return monthly_volume(changes.cases_as_of(case_history(spark, data_dir), day))
+def volume_as_of(
+    spark: SparkSession, data_dir: str, day: date = MID_JANUARY, known_on: date | None = None
+) -> DataFrame:
+    """Reproduce the monthly volume as the register stood at the start of an earlier day.
+
+    Every change made by then counts, even one that was delivered later. To get what a report
+    showed at the time, set `known_on`: changes received after that day began are then left out.
+    """
+    feed = read_table(spark, data_dir, "case_changes")
+    if known_on:
+        feed = feed.where(F.col("received_at") <= wall_clock(known_on))
+    history = changes.case_history(read_headers(spark, data_dir), feed)
+    return monthly_volume(changes.cases_as_of(history, day))
 
 
 VOLUME_AS_OF_SQL = f"""
