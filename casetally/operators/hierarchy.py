@@ -57,8 +57,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """Follow `links` (one `prior_id` per `case_id`) to the first id that has no link of its own.
 
     Returns `case_id`, `root_case_id` and `depth`; cases in or leading into a cycle are left out.
-    In each pass a case jumps to wherever its target has got to. A pass that brings no case to a
-    root proves that all that remain are caught in cycles.
+    In each pass a case jumps to wherever its target has got to, and only the cases still under
+    way are stored again. A pass that brings none to a root proves that they are caught in cycles.
     """
     pointers = links.select(
         "case_id",
@@ -71,16 +71,17 @@ def trace_roots(links: DataFrame) -> DataFrame:
         "depth": F.col("depth") + F.coalesce("next.depth", F.lit(0)),
         "at_root": F.coalesce("next.at_root", F.lit(True)),
     }
-    under_way_before = None
+    finished, n_before = pointers.limit(0), None
     while True:
-        onward = pointers.select(F.col("case_id").alias("target"), F.struct(*jump).alias("next"))
-        jumped = lookup(pointers.where(~F.col("at_root")), onward, "target").withColumns(jump)
-        pointers = materialise(pointers.where("at_root").unionByName(jumped.drop("next")))
-        under_way = pointers.where(~F.col("at_root")).count()
-        if under_way in (0, under_way_before):
-            rooted = pointers.where("at_root")
-            return rooted.select("case_id", F.col("target").alias("root_case_id"), "depth")
-        under_way_before = under_way
+        known = finished.unionByName(pointers)
+        onward = known.select(F.col("case_id").alias("target"), F.struct(*jump).alias("next"))
+        jumped = materialise(lookup(pointers, onward, "target").withColumns(jump).drop("next"))
+        finished = finished.unionByName(jumped.where("at_root"))
+        pointers = jumped.where(~F.col("at_root"))
+        n_under_way = pointers.count()
+        if n_under_way in (0, n_before):
+            return finished.select("case_id", F.col("target").alias("root_case_id"), "depth")
+        n_before = n_under_way
 
 
 def resubmission_chains(headers: DataFrame) -> DataFrame:
