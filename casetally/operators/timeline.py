@@ -28,9 +28,6 @@ DEFAULT_SLICE_ROWS = 20_000
 # that this module collects or broadcasts.
 MAX_CUTS = 65_535
 
-# A table of no more slices than this is sorted sooner than its cuts are found.
-_SMALL_TABLE_SLICES = 25
-
 _DRAWS_PER_SLICE = 8
 _CLOSING = "_closing"
 _CUTS = "_cuts"
@@ -110,9 +107,6 @@ class Timeline:
         total = rows.count()
         wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(wanted, 2 * total // MAX_CUTS)
-        if total <= _SMALL_TABLE_SLICES * wanted:
-            return None, 0
-
         every = min(_DRAWS_PER_SLICE, slice_rows)
         draws = rows.sample(every / slice_rows, seed=0).limit(every * MAX_CUTS)
         place = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
