@@ -13,10 +13,6 @@ from casetally.operators.steps import step_timeline, timed_steps
 from casetally.process import WORKING_STAGES
 from casetally.sources.workspace import materialise
 
-# Profiles are logarithms, so one grid cell spans a factor of e in time.
-_CELL_WIDTH = 1.0
-_POINTS = 30_000
-
 
 def handling_profiles(steps: DataFrame) -> DataFrame:
     """Per case, `n_steps` and for each working stage the logarithm of 1 plus its hours there."""
@@ -40,24 +36,12 @@ def cluster_case_handling(steps: DataFrame, clusters: int = 6, seed: int = 0) ->
 
 
 def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Fit k-means to the weighted means of grid cells, so that it never iterates over cases."""
-    total = profiles.count()
-    if total == 0:
+    """Fit k-means to the profiles of all cases, in parallel."""
+    if profiles.isEmpty():
         return [[0.0] * len(WORKING_STAGES)]
-    cell = [F.floor(F.col(stage) / _CELL_WIDTH) for stage in WORKING_STAGES]
-    mean = F.array(*[F.round(F.avg(stage), 6) for stage in WORKING_STAGES])
-    grid = profiles.groupBy(*cell).agg(mean.alias("mean"), (F.count("*") / total).alias("share"))
-    # The grid's size does not depend on the number of cases. A fixed order makes the seed count.
-    cells = materialise(grid.select("mean", "share").repartition(1).sortWithinPartitions("mean"))
-
-    # The solver ignores weights when it picks its starting points, so heavy cells are repeated.
-    repeats = F.ceil(F.col("share") * _POINTS).cast("int")
-    points = cells.select(
-        F.explode(F.array_repeat("mean", repeats)).alias("point"),
-        (F.col("share") / repeats).alias("weight"),
-    )
-    solver = KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.01)
-    model = solver.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    points = profiles.select(array_to_vector(F.array(*WORKING_STAGES)).alias("features"))
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row").fit(points)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
 

@@ -18,10 +18,6 @@ from casetally.sources.workspace import materialise
 # In a region's share of the intake, each month counts this much against the month after it.
 _SHARE_DECAY = 0.9
 
-# The backlog model learns from two years, and treats cases past this age in months as alike.
-_BACKLOG_HISTORY_MONTHS = 24
-_OLD_AGE = 6
-
 
 def _coming_months(origin: date, horizon: int) -> Column:
     return F.explode(month_range(F.lit(origin), F.add_months(F.lit(origin), horizon - 1)))
@@ -80,11 +76,14 @@ def forecast_intake(cases: DataFrame, since: date, origin: date, horizon: int =
     )
 
 
-def forecast_backlog(cases: DataFrame, origin: date, horizon: int = 6) -> DataFrame:
+def forecast_backlog(
+    cases: DataFrame, origin: date, horizon: int = 6, history_months: int = 24, old_age: int = 6
+) -> DataFrame:
     """The backlog at the ends of `horizon` months from `origin`.
 
     The cases open at the origin and the expected intake are worn down month by month, at the
-    rate at which cases of the same age have closed before.
+    rate at which cases of the same age closed in the `history_months` before the origin. Cases
+    of `old_age` months or more share one rate.
     """
     origin = origin.replace(day=1)
     opened_in, closed_in, month = F.col("opened_in"), F.col("closed_in"), F.col("month")
@@ -96,8 +95,8 @@ def forecast_backlog(cases: DataFrame, origin: date, horizon: int = 6) -> DataFr
     known = cohorts.where(opened_in < origin).withColumn(
         "closed_in", F.when(closed_in < origin, closed_in)
     )
-    learn_from = F.add_months(F.lit(origin), -_BACKLOG_HISTORY_MONTHS)
-    age = F.least(months_apart(opened_in, month), F.lit(_OLD_AGE))
+    learn_from = F.add_months(F.lit(origin), -history_months)
+    age = F.least(months_apart(opened_in, month), F.lit(old_age))
 
     watched_until = F.coalesce(closed_in, F.add_months(F.lit(origin), -1))
     closing_rates = (

@@ -1,76 +1,58 @@
 """The chance of each outcome from each stage, treating a year's moves as a Markov chain."""
 
-import numpy as np
+import heapq
+from collections import Counter, defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import lookup
 from casetally.operators.steps import stays
 from casetally.process import FINAL_STAGES
-from casetally.sources.workspace import materialise
-
-_OUTCOMES = {f"p_{stage}": stage for stage in FINAL_STAGES}
-_STATE = ("year", "stage")
-_TOLERANCE = 1e-13
 
 
-def stage_outcome_odds(steps: DataFrame, max_direct_pairs: int = 2_000) -> DataFrame:
+def stage_outcome_odds(steps: DataFrame) -> DataFrame:
     """Per year and unfinished stage, the probability that a walk from it ends in each outcome.
 
-    Counting leaves one row per year and pair of stage names. Up to `max_direct_pairs` a year are
-    solved as one small linear system. A log with more, from masses of stray names, is solved by
-    iterating joins.
+    Counting leaves one row per year and pair of stage names. Each year is then solved exactly, by
+    taking one stage after another out of the chain and passing its incoming moves on to wherever
+    it leads. The least connected stages go first, so masses of stray names stay cheap, and nothing
+    is subtracted, so a loop that is hardly ever left loses no precision.
     """
-    year = F.year("month").cast("long").alias("year")
-    counted = materialise(stays(steps).groupBy(year, "stage", "next_stage").count())
-    crowded = counted.groupBy("year").count().where(F.col("count") > max_direct_pairs)
-    return _solve_directly(counted) if crowded.isEmpty() else _solve_by_iteration(counted)
 
-
-def _solve_directly(counted: DataFrame) -> DataFrame:
     # Nested, so that it is shipped whole and executors do not need this package installed.
-    def absorb(moves: pa.Table) -> pa.Table:
-        stages = sorted(set(moves["stage"].to_pylist()))
-        size = len(stages)
-        place = {stage: index for index, stage in enumerate([*stages, *_OUTCOMES.values()])}
-        dead_end = len(place)
-        counts = np.zeros((size, dead_end + 1))
+    def eliminate(moves: pa.Table) -> pa.Table:
+        ways, sources = defaultdict(Counter), defaultdict(set)
         for move in moves.to_pylist():
-            counts[place[move["stage"]], place.get(move["next_stage"], dead_end)] += move["count"]
-        chances = counts / counts.sum(axis=1, keepdims=True)
-        onward, ending = chances[:, :size], chances[:, size:dead_end]
-
-        # Stages that reach no outcome keep odds of 0; a closed loop of them would be singular.
-        live = ending.any(axis=1)
-        while (joining := ~live & onward[:, live].any(axis=1)).any():
-            live |= joining
-        odds = np.zeros_like(ending)
-        odds[live] = np.linalg.solve(np.eye(live.sum()) - onward[np.ix_(live, live)], ending[live])
-        columns = dict(zip(_OUTCOMES, odds.clip(0.0, 1.0).T))
-        return pa.table({"year": [moves["year"][0].as_py()] * size, "stage": stages, **columns})
+            ways[move["stage"]][move["next_stage"]] = move["count"]
+            sources[move["next_stage"]].add(move["stage"])
+
+        exits, queue = {}, sorted((0, stage) for stage in ways)
+        while queue:
+            queued_cost, stage = heapq.heappop(queue)
+            if (cost := len(sources[stage]) * len(ways[stage])) > queued_cost:
+                heapq.heappush(queue, (cost, stage))
+                continue
+            # Returning to a stage only delays a walk. With no other way out, it ends nowhere.
+            onward = {to: n for to, n in ways.pop(stage).items() if to != stage} or {None: 1}
+            total = sum(onward.values())
+            exits[stage] = {to: n / total for to, n in onward.items()}
+            arriving = {other: ways[other].pop(stage) for other in sources.pop(stage) - {stage}}
+            for to, chance in exits[stage].items():
+                sources[to].discard(stage)
+                sources[to].update(arriving)
+                for other, weight in arriving.items():
+                    ways[other][to] += weight * chance
+
+        columns = {"year": [moves["year"][0].as_py()] * len(exits), "stage": list(exits)}
+        for outcome in FINAL_STAGES:
+            odds = defaultdict(float, {outcome: 1.0})
+            for stage, onward in reversed(exits.items()):
+                odds[stage] = min(sum(chance * odds[to] for to, chance in onward.items()), 1.0)
+            columns[f"p_{outcome}"] = [odds[stage] for stage in exits]
+        return pa.table(columns)
 
-    schema = ", ".join(["year BIGINT", "stage STRING", *[f"{name} DOUBLE" for name in _OUTCOMES]])
-    return counted.groupBy("year").applyInArrow(absorb, schema)
-
-
-def _solve_by_iteration(counted: DataFrame) -> DataFrame:
-    """Allow one more move with each pass. The odds only rise, until their sum stands still."""
-    # Staying in a stage only delays a walk, so such moves are given no weight.
-    weight = F.when(F.col("stage") != F.col("next_stage"), F.col("count")).otherwise(0)
-    odds = counted.limit(0).select(*_STATE, *[F.lit(0.0).alias(name) for name in _OUTCOMES])
-    averages = []
-    for name, outcome in _OUTCOMES.items():
-        onward = F.coalesce(name, (F.col("next_stage") == outcome).cast("double"))
-        average = F.try_divide(F.sum(weight * onward), F.sum(weight))
-        averages.append(F.coalesce(average, F.lit(0.0)).alias(name))
-
-    total_before = 0.0
-    while True:
-        onward_odds = odds.withColumnRenamed("stage", "next_stage")
-        reached = lookup(counted, onward_odds, ["year", "next_stage"])
-        odds = materialise(reached.groupBy(*_STATE).agg(*averages))
-        total = sum(odds.agg(*map(F.sum, _OUTCOMES)).first())
-        if total - total_before <= _TOLERANCE * total:
-            return odds
-        total_before = total
+    year = F.year("month").cast("long").alias("year")
+    counted = stays(steps).groupBy(year, "stage", "next_stage").count()
+    schema = ", ".join(["year BIGINT, stage STRING", *(f"p_{end} DOUBLE" for end in FINAL_STAGES)])
+    return counted.groupBy("year").applyInArrow(eliminate, schema)

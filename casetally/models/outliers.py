@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.columns import is_final, is_one_of
 from casetally.functions.dates import month_of
+from casetally.models.discovery import START
 from casetally.operators.joins import lookup
 from casetally.operators.steps import case_moves
 from casetally.operators.timeline import Timeline
+from casetally.process import CLOSED_STATUSES
 from casetally.sources.workspace import materialise
 
 ASPECTS = ("route", "timing", "effort", "value")
@@ -14,7 +17,7 @@ ASPECTS = ("route", "timing", "effort", "value")
 # Only an excess is suspicious in these; effort and value can be odd in either direction.
 _ONE_SIDED = ("route", "timing")
 
-# The aspects are logarithms below 50, so at this resolution each has at most 1,000 bins.
+# The aspects are logarithms between -50 and 50, so each has at most 2,000 bins.
 _BINS_PER_UNIT = 20
 
 
@@ -24,10 +27,10 @@ def unusual_cases(headers: DataFrame, steps: DataFrame, activity: DataFrame) ->
     A case belongs to the month it opened, or else to that of its first step or activity. It is
     compared with all other cases on four aspects:
 
-    - route: how improbable its moves are, given the stages that they leave
+    - route: how improbable its first stage and its moves are; one rare move outweighs many loops
     - timing: how far its oddest kind of move lies from the usual time in that stage
-    - effort: the minutes booked on it
-    - value: the size of its amount
+    - effort: the net minutes booked on it; a case closed without any entry lies just below 0
+    - value: its amount, with its sign
 
     An aspect's rarity is 2 if one case in 100 is as extreme, 3 for one in 1,000, and so on, which
     puts all four on one scale whatever their distributions. It is null if it cannot be measured.
@@ -72,21 +75,27 @@ def _rarities(cases: DataFrame) -> DataFrame:
 def _measure(headers: DataFrame, steps: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per case with its month and the four aspects."""
     registered = headers.groupBy("case_id").agg(
-        F.min("opened_on").alias("opened_on"), _log_size(F.max("amount")).alias("value")
+        F.min("opened_on").alias("opened_on"),
+        F.bool_or(is_one_of("status", CLOSED_STATUSES)).alias("is_closed"),
+        _signed_log(F.max("amount")).alias("value"),
     )
     worked = (
         activity.select("activity_id", "case_id", "activity_on", "work_minutes")
         .distinct()
         .groupBy("case_id")
         .agg(
+            F.count("*").alias("n_entries"),
             F.min("activity_on").alias("worked_on"),
-            _log_size(F.sum("work_minutes")).alias("effort"),
+            _signed_log(F.sum("work_minutes")).alias("effort"),
         )
     )
     month = month_of(F.coalesce("opened_on", "started_on", "worked_on"))
+    is_over = F.col("is_closed") | F.col("is_finished")
+    no_work = F.when(is_over & F.col("n_entries").isNull(), -1 / _BINS_PER_UNIT)
     return (
         registered.join(_handling(steps), "case_id", "full")
         .join(worked, "case_id", "full")
+        .withColumn("effort", F.coalesce("effort", no_work))
         .select(month.alias("month"), "case_id", *ASPECTS)
         .dropna(subset="month")
     )
@@ -94,7 +103,13 @@ def _measure(headers: DataFrame, steps: DataFrame, activity: DataFrame) -> DataF
 
 def _handling(steps: DataFrame) -> DataFrame:
     """Route and timing per case, against norms to which each case gives one vote per move."""
-    taken = materialise(case_moves(steps))
+    logged = materialise(case_moves(steps))
+    entries = logged.groupBy("case_id").agg(
+        F.lit(START).alias("stage"),
+        F.min_by("stage", "first_taken").alias("next_stage"),
+        F.lit(1).alias("n_moves"),
+    )
+    taken = logged.unionByName(materialise(entries), allowMissingColumns=True)
     finished = taken.dropna(subset="next_stage")
     ways_out = F.sum("count").over(Window.partitionBy("stage"))
     surprises = (
@@ -109,10 +124,11 @@ def _handling(steps: DataFrame) -> DataFrame:
     deviations = F.try_divide(F.col("log_hours") - F.col("usual"), "spread")
     return compared.groupBy("case_id").agg(
         F.min("first_taken.ts").cast("date").alias("started_on"),
-        _log_size(F.sum(F.col("surprise") * F.col("n_moves"))).alias("route"),
-        F.max(_log_size(deviations)).alias("timing"),
+        F.bool_or(is_final()).alias("is_finished"),
+        F.log1p(F.sum(F.col("surprise") ** 2 * F.col("n_moves"))).alias("route"),
+        F.max(F.log1p(F.abs(deviations))).alias("timing"),
     )
 
 
-def _log_size(value: Column) -> Column:
-    return F.log1p(F.abs(value))
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))

@@ -15,22 +15,22 @@ from casetally.operators.steps import last_stage
 from casetally.process import TARGET_DAYS
 from casetally.sources.workspace import materialise
 
-# At more recent month ends only the quick cases have finished yet, which would bias the model.
-_FOLLOW_UP_MONTHS = 3
 
-
-def predict_remaining_days(steps: DataFrame, headers: DataFrame, cutoff: date) -> DataFrame:
+def predict_remaining_days(
+    steps: DataFrame, headers: DataFrame, cutoff: date, follow_up_months: int = 3
+) -> DataFrame:
     """Per case in progress at the start of `cutoff`: its `stage` and the `predicted_days` to go.
 
     Nothing from the cutoff on is used. The model learns from the cases that were in progress at
     earlier month ends. It is linear in the logarithm of the days, and so aims at their median.
+    The last `follow_up_months` are not learnt from, as only their quick cases have finished yet.
     """
     attributes = F.max(F.struct("amount", "channel", "segment", "region"))
     known = headers.groupBy("case_id").agg(attributes.alias("header")).select("case_id", "header.*")
     past = steps.where(F.col("ts") < wall_clock(cutoff))
     standings = materialise(lookup(_unfinished_month_ends(past), known, "case_id"))
 
-    latest = F.least("active_again", F.add_months(month_of(F.lit(cutoff)), -_FOLLOW_UP_MONTHS))
+    latest = F.least("active_again", F.add_months(month_of(F.lit(cutoff)), -follow_up_months))
     examples = (
         standings.where(F.col("finished_at").isNotNull())
         .withColumn("as_of", F.explode(month_range(F.add_months("month", 1), latest)))

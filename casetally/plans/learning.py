@@ -42,13 +42,13 @@ def predict_target_miss(
 
 
 def predict_remaining_days(
-    spark: SparkSession, data_dir: str, cutoff: date = SECOND_HALF
+    spark: SparkSession, data_dir: str, cutoff: date = SECOND_HALF, follow_up_months: int = 3
 ) -> DataFrame:
     """How many more days each case needs that is in progress when the `cutoff` day begins."""
     steps = read_table(spark, data_dir, "case_steps")
     headers = read_headers(spark, data_dir, "segment", "region")
     return (
-        remaining_days.predict_remaining_days(steps, headers, cutoff)
+        remaining_days.predict_remaining_days(steps, headers, cutoff, follow_up_months)
         .join(remaining_days.actual_remaining_days(steps, cutoff), "case_id", "left")
         .select("case_id", "stage", "actual_days", "predicted_days")
     )
@@ -67,10 +67,16 @@ def forecast_intake(
 
 
 def forecast_backlog(
-    spark: SparkSession, data_dir: str, origin: date = SECOND_HALF, horizon: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    origin: date = SECOND_HALF,
+    horizon: int = 6,
+    history_months: int = 24,
+    old_age: int = 6,
 ) -> DataFrame:
     """Forecast the month-end backlog for staff planning, shown beside the real one."""
-    return forecasts.forecast_backlog(read_cases(spark, data_dir), origin, horizon)
+    cases = read_cases(spark, data_dir)
+    return forecasts.forecast_backlog(cases, origin, horizon, history_months, old_age)
 
 
 def cluster_case_handling(

@@ -173,11 +173,10 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
     ]
 
 
-@pytest.mark.parametrize("max_direct_pairs", [100, 1])
-def test_odds_allow_for_loops_traps_and_dead_ends(spark, max_direct_pairs):
+def test_odds_allow_for_loops_traps_and_dead_ends(spark):
     routes = ["a a a approved", "a declined", "a b c b", "a lost", "withdrawn d withdrawn"]
     assert_same_rows(
-        outcome_odds.stage_outcome_odds(step_log(spark, routes), max_direct_pairs).collect(),
+        outcome_odds.stage_outcome_odds(step_log(spark, routes)).collect(),
         [
             (2024, "a", 0.25, 0.25, 0.0),
             (2024, "b", 0.0, 0.0, 0.0),
@@ -187,10 +186,19 @@ def test_odds_allow_for_loops_traps_and_dead_ends(spark, max_direct_pairs):
     )
 
 
-def test_both_ways_of_solving_agree_on_a_loop_through_two_stages(spark):
-    steps = step_log(spark, ["a b a declined"] + ["a approved"] * 9 + ["b withdrawn"] * 9)
-    direct, iterated = (outcome_odds.stage_outcome_odds(steps, limit) for limit in (100, 1))
-    assert_same_rows(iterated.collect(), direct.collect())
+def test_odds_are_exact_for_a_loop_that_is_hardly_ever_left(spark):
+    steps = step_log(spark, ["a b " * 999 + "a approved", "b a " * 999 + "b declined"])
+    own_exit = 1999 / 3997
+    assert_same_rows(
+        outcome_odds.stage_outcome_odds(steps.withColumn("ts", wall_clock(ORIGIN))).collect(),
+        [(2024, "a", own_exit, 1 - own_exit, 0.0), (2024, "b", 1 - own_exit, own_exit, 0.0)],
+    )
+
+
+def test_odds_are_exact_among_thousands_of_stray_stage_names(spark):
+    routes = [f"check stray{n} check {'declined' if n % 4 else 'approved'}" for n in range(5_000)]
+    odds = outcome_odds.stage_outcome_odds(step_log(spark, routes)).drop("stage")
+    assert_same_rows(odds.collect(), [(2024, 0.25, 0.75, 0.0)] * 5_001)
 
 
 def test_odds_match_following_the_chain_move_by_move(spark, awkward_dir, tiny_slices):
@@ -245,6 +253,31 @@ def test_planted_oddities_rank_first_each_for_its_own_reason(spark):
     assert dict(rows_of(ranked.where("position <= 4"), "case_id", "main_reason")) == planted
 
 
+def test_skipped_stages_negative_amounts_and_missing_work_stand_out_among_real_cases(spark):
+    day = "2024-06-10"
+    usual = "intake check review decision approved"
+    routes = {-1: "approved", -2: "decision approved", -3: usual, -4: usual}
+    planted = {
+        "case_headers": [(n, day, "approved", "-8263.12" if n == -3 else "900.00") for n in routes],
+        "case_steps": [
+            (n, 10 * n + place, f"2024-06-1{place}", stage)
+            for n, route in routes.items()
+            for place, stage in enumerate(route.split())
+        ],
+        "case_activity": [(n, n, day, None, None, 45) for n in (-2, -3)],
+    }
+    tables = [
+        read_table(spark, scale_dir("sf0.01"), name).union(frame(spark, name, rows))
+        for name, rows in planted.items()
+    ]
+    june = outliers.unusual_cases(*tables).where("month = '2024-06-01'").collect()
+    found = {row.case_id: row for row in june}
+    assert found[-1].position <= 0.05 * len(june)
+    assert found[-1].route_rarity > 1.3 and found[-2].route_rarity > 1.3
+    assert found[-3].value_rarity > 2 and found[-3].route_rarity < 0.3
+    assert found[-4].effort_rarity > 1 > found[-3].effort_rarity
+
+
 def test_every_case_is_ranked_once_in_its_month(spark, awkward_dir, tiny_slices):
     ranked = learning.unusual_cases(spark, awkward_dir).toPandas().sort_values("position")
     logged = {row.case_id for row in read_table(spark, awkward_dir, "case_steps").collect()}
