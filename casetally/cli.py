@@ -5,30 +5,35 @@ A job's options are its keyword parameters, and its help text is its docstring.
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
 from casetally.plans.catalogue import JOBS
 from casetally.session import build_session
+from casetally.sources.workspace import new_folder
 
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     job, data_dir, save, show = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
-    result = JOBS[job](build_session(), data_dir, **options)
+    spark = build_session()
+    if "output_dir" in options and not options["output_dir"]:
+        options["output_dir"] = new_folder(spark, job)
+        print(f"Publishing to {options['output_dir']}")
+    result = jobs[job](spark, data_dir, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("casetally", description="Monthly reports on case handling.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("casetally", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input")
