@@ -58,7 +58,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
     Returns `case_id`, `root_case_id` and `depth`; cases in or leading into a cycle are left out.
     In each pass a case jumps to wherever its target has got to, and only the cases still under
-    way are stored again. A pass that brings none to a root proves that they are caught in cycles.
+    way are stored again. A pass that brings none to a root proves that they are all in cycles.
     """
     pointers = links.select(
         "case_id",

@@ -6,6 +6,7 @@ safe from the loss of a machine.
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from casetally.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,12 +63,13 @@ def materialise_and_release(rows: DataFrame) -> DataFrame:
     with several large shuffles needs room for all of them at once.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES_SETTING)
-    settings.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        return materialise(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES_SETTING, before)
+    with _RELEASING:
+        before = settings.get(_RELEASE_SHUFFLES_SETTING)
+        settings.set(_RELEASE_SHUFFLES_SETTING, "true")
+        try:
+            return materialise(rows)
+        finally:
+            settings.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
 @contextmanager

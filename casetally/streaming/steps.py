@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_final
@@ -117,7 +117,7 @@ class LiveStageTimes(StreamJob):
 
     @staticmethod
     def _around(steps: DataFrame, stored: DataFrame) -> DataFrame:
-        """Per case, the stored steps in the time that `steps` span, and the nearest on each side."""
+        """Per case, the stored steps in the span of `steps`, and the nearest on each side."""
         spans = steps.groupBy("case_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
         ts, step = F.col("ts"), F.struct(*STEP_ORDER, "stage")
         is_earlier = (ts < F.col("first")).alias("is_earlier")
