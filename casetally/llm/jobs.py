@@ -207,6 +207,22 @@ FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_report,
+        near_duplicate_groups,
+        benchmark_leaks,
+        toxicity_scores,
+        token_digests,
+        quality_resample,
+        secret_report,
+        licence_report,
+        repeated_bytes,
+        url_verdicts,
+    )
+}
+
 
 def default_tokenizer() -> str:
     """The 50,257-token byte-level vocabulary in the folder that `TOKENIZER_DIR` names."""
