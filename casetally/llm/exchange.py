@@ -14,7 +14,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casetally.llm.arrays import mix, run_offsets
@@ -29,16 +29,20 @@ PACKING_BYTES = 1 << 22
 MAX_HOT_KEYS = 1 << 20
 _MIN_HOT_HITS = 8
 
+# How many buckets after that of its packet an item's own bucket lies.
+_ONWARD = pa.field("_onward", pa.int32())
+
 
 @dataclass(frozen=True)
 class Layout:
     """How work is dealt out. No result depends on it.
 
-    A bucket gets the items of about `bucket_bytes` of text. One document in `probe_one_in` is
-    looked at to find the frequent keys.
+    A bucket gets the items of about `bucket_bytes` of text, and a task divides its items among at
+    most `fan_out` packets. One document in `probe_one_in` is looked at to find the frequent keys.
     """
 
     bucket_bytes: int = 1 << 23
+    fan_out: int = 1 << 13
     probe_one_in: int = 256
 
     def count_buckets(self, docs: DataFrame) -> int:
@@ -91,22 +95,60 @@ def holder_tags(ids: np.ndarray) -> np.ndarray:
     return mix(ids).view(np.int64)
 
 
-def pack(items: pa.RecordBatch, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Rows of `PACKETS` that send each item to the bucket `hash` modulo `n_buckets`."""
-    tickets = np.sort((hashes % n_buckets).astype(np.int64) << 32 | np.arange(len(items)))
-    buckets, items = (tickets >> 32).astype(np.int32), items.take(tickets & 0xFFFFFFFF)
-    edges = run_offsets(buckets)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packets = [compress(items[start:end].serialize()) for start, end in pairwise(edges)]
-    columns = [buckets[edges[:-1]], pa.array(packets, pa.binary())]
-    return pa.record_batch(columns, ["bucket", "packet"])
-
-
-def unpack(packets: pa.Table, schema: pa.Schema) -> pa.RecordBatch:
-    """All items of the packets of a bucket."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = [
-        pa.ipc.read_record_batch(pa.py_buffer(decompress(packet.as_buffer())), schema)
-        for packet in packets["packet"]
-    ]
-    return pa.concat_batches(parts) if parts else pa.RecordBatch.from_pylist([], schema)
+class Exchange:
+    """Delivers items of one schema to their buckets.
+
+    With far more buckets than a task has items, packets would shrink to one item each. They are
+    then addressed to ranges of buckets, and forwarded in further hops that narrow the range. By
+    default one hop serves 64 GB of text, and two serve 500 TB.
+    """
+
+    def __init__(self, schema: pa.Schema, n_buckets: int, fan_out: int):
+        self._schema = schema
+        self._n_buckets = n_buckets
+        hops = math.ceil(math.log(n_buckets, fan_out))
+        even_fan_out = math.ceil(n_buckets ** (1 / hops))
+        self._ranges = [even_fan_out**left for left in reversed(range(hops))]
+
+    def pack(self, items: pa.RecordBatch, hashes: np.ndarray) -> pa.Table:
+        """Rows of `PACKETS` that send each item to the bucket `hash` modulo their number."""
+        return self._pack(items, (hashes % self._n_buckets).astype(np.int32), self._ranges[0])
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """The packets, grouped by their final bucket."""
+        for wide, narrow in pairwise(self._ranges):
+            packets = self._forward(packets, wide, narrow)
+        return packets.groupBy("bucket")
+
+    def unpack(self, packets: pa.Table) -> pa.RecordBatch:
+        """All items of one delivered bucket."""
+        return self._open(packets).select(self._schema.names)
+
+    def _forward(self, packets: DataFrame, wide: int, narrow: int) -> DataFrame:
+        """A range of n buckets is worked on in n lanes, so a lane holds no more than a bucket."""
+
+        def repack(lane: pa.Table) -> pa.Table:
+            items = self._open(lane)
+            buckets = items[_ONWARD.name].to_numpy() + lane["bucket"][0].as_py()
+            return self._pack(items.select(self._schema.names), buckets, narrow)
+
+        lanes = packets.withColumn("lane", F.pmod(F.xxhash64("packet"), F.lit(wide)))
+        return lanes.groupBy("bucket", "lane").applyInArrow(repack, PACKETS)
+
+    def _pack(self, items: pa.RecordBatch, buckets: np.ndarray, range_size: int) -> pa.Table:
+        onward = buckets % range_size
+        tickets = np.sort((buckets - onward).astype(np.int64) << 32 | np.arange(len(items)))
+        addresses = (tickets >> 32).astype(np.int32)
+        items = items.append_column(_ONWARD, onward).take(tickets & 0xFFFFFFFF)
+        edges = run_offsets(addresses)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        packets = [compress(items[start:end].serialize()) for start, end in pairwise(edges)]
+        return pa.table({"bucket": addresses[edges[:-1]], "packet": pa.array(packets, pa.binary())})
+
+    def _open(self, packets: pa.Table) -> pa.RecordBatch:
+        schema, decompress = self._schema.append(_ONWARD), zstandard.ZstdDecompressor().decompress
+        parts = [
+            pa.ipc.read_record_batch(pa.py_buffer(decompress(packet.as_buffer())), schema)
+            for packet in packets["packet"]
+        ]
+        return pa.concat_batches(parts) if parts else pa.RecordBatch.from_pylist([], schema)

@@ -34,7 +34,7 @@ from casetally.llm.arrays import (
     true_runs,
 )
 from casetally.llm.corpus import one_row_per_id
-from casetally.llm.exchange import PACKETS, PACKING_BYTES, Layout, pack, unpack
+from casetally.llm.exchange import PACKETS, PACKING_BYTES, Exchange, Layout
 from casetally.llm.radix import equal_prefix_groups
 from casetally.llm.tasks import map_slices
 from casetally.sources.workspace import materialise_and_release
@@ -93,17 +93,17 @@ def _repeated_spans(docs: DataFrame, width: int, layout: Layout) -> DataFrame:
         starts, _, anchors = _find_segments(data, offsets, width)
         return anchors, batch["doc_id"].to_numpy()[_texts_at(offsets, starts)]
 
-    n_buckets = layout.count_buckets(docs)
     hot = docs.sparkSession.sparkContext.broadcast(layout.find_hot_keys(docs, anchors_of).keys)
+    exchange = Exchange(_SEGMENTS, layout.count_buckets(docs), layout.fan_out)
 
-    def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pack(*_segments_to_sort(batch, width, hot.value), n_buckets)
+    def send(batch: pa.RecordBatch) -> pa.Table:
+        return exchange.pack(*_segments_to_sort(batch, width, hot.value))
 
     def sort_bucket(packets: pa.Table) -> pa.Table:
-        return _later_windows(unpack(packets, _SEGMENTS), width)
+        return _later_windows(exchange.unpack(packets), width)
 
     packets = map_slices(docs, send, PACKETS, PACKING_BYTES)
-    return packets.groupBy("bucket").applyInArrow(sort_bucket, _SPANS)
+    return exchange.deliver(packets).applyInArrow(sort_bucket, _SPANS)
 
 
 def _texts_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:

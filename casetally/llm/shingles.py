@@ -11,23 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from casetally.llm.arrays import (
-    mix,
-    offsets_of,
-    owners_of,
-    positions_in,
-    ranges,
-    run_offsets,
-)
-from casetally.llm.exchange import (
-    PACKETS,
-    PACKING_BYTES,
-    HotKeys,
-    Layout,
-    holder_tags,
-    pack,
-    unpack,
-)
+from casetally.llm.arrays import mix, offsets_of, owners_of, positions_in, ranges, run_offsets
+from casetally.llm.exchange import PACKETS, PACKING_BYTES, Exchange, HotKeys, Layout, holder_tags
 from casetally.llm.tasks import map_slices, slices
 from casetally.llm.words import Words, between_spaces, window_hashes
 
@@ -124,29 +109,27 @@ def token_sets(
 
     n_buckets = layout.count_buckets(docs)
     hot = docs.sparkSession.sparkContext.broadcast(layout.find_hot_keys(docs, postings))
+    by_shingle = Exchange(_POSTINGS, n_buckets, layout.fan_out)
+    by_document = Exchange(_SHARED, n_buckets, layout.fan_out)
 
-    def send_by_shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def send_postings(batch: pa.RecordBatch) -> pa.Table:
         shingles, ids = postings(batch)
         route = shingles.copy()
         salted, _ = positions_in(hot.value.keys, shingles)
         route[salted] = ids[salted]
-        return pack(pa.record_batch([shingles, ids], schema=_POSTINGS), route, n_buckets)
+        return by_shingle.pack(pa.record_batch([shingles, ids], schema=_POSTINGS), route)
 
-    def send_by_document(packets: pa.Table) -> pa.Table:
-        shared = _shared_tokens(unpack(packets, _POSTINGS), packets["bucket"][0].as_py(), hot.value)
-        return pa.table(pack(shared, shared["doc_id"].to_numpy(), n_buckets))
+    def send_back(packets: pa.Table) -> pa.Table:
+        shared = _shared_tokens(by_shingle.unpack(packets), packets["bucket"][0].as_py(), hot.value)
+        return by_document.pack(shared, shared["doc_id"].to_numpy())
 
     def assemble(packets: pa.Table, sizes: pa.Table) -> pa.Table:
-        return _assemble(unpack(packets, _SHARED), sizes.sort_by("doc_id"), similarity)
+        return _assemble(by_document.unpack(packets), sizes.sort_by("doc_id"), similarity)
 
-    shared = (
-        map_slices(docs, send_by_shingle, PACKETS, PACKING_BYTES)
-        .groupBy("bucket")
-        .applyInArrow(send_by_document, PACKETS)
-    )
+    sent = by_shingle.deliver(map_slices(docs, send_postings, PACKETS, PACKING_BYTES))
+    returned = by_document.deliver(sent.applyInArrow(send_back, PACKETS))
     sizes = wanted.withColumn("bucket", F.pmod("doc_id", F.lit(n_buckets)).cast("int"))
-    both = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
-    return both.applyInArrow(assemble, _TOKEN_SETS)
+    return returned.cogroup(sizes.groupBy("bucket")).applyInArrow(assemble, _TOKEN_SETS)
 
 
 def _shared_tokens(postings: pa.RecordBatch, bucket: int, hot: HotKeys) -> pa.RecordBatch:

@@ -13,8 +13,8 @@ from casetally.llm.shingles import Similarity
 from tests.llm.support import DOCS, ODD_TEXTS, documents, edited, words
 from tests.support import frame, rows_of
 
-# Tiny blocks and a probe of every document, so that small tests take the paths for large groups.
-CROWDED = {"block_docs": 4, "layout": Layout(bucket_bytes=2000, probe_one_in=1)}
+# Tiny blocks and buckets and a probe of every document, so that tests take a large corpus's paths.
+CROWDED = {"block_docs": 4, "layout": Layout(bucket_bytes=2000, fan_out=10, probe_one_in=1)}
 
 
 def shingle_set(text: str | None, width: int) -> set[tuple]:

@@ -50,7 +50,11 @@ def corpus(seed: int) -> list:
 
 @pytest.mark.parametrize(
     "width, layout",
-    [(50, Layout()), (50, Layout(bucket_bytes=9000, probe_one_in=1)), (7, Layout(probe_one_in=2))],
+    [
+        (50, Layout()),
+        (50, Layout(bucket_bytes=9000, fan_out=4, probe_one_in=1)),
+        (7, Layout(probe_one_in=2)),
+    ],
 )
 def test_removal_matches_brute_force(spark, width, layout):
     texts = corpus(width)
