@@ -23,7 +23,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that can be compared with each other: one row for each non-null `doc_id`.
 
-    Rows that share an id are one document, and the row with the greatest text stands for it.
+    Rows that share an id are one document, and a row with the greatest text stands for it.
     Ids are normally unique, which a scan of that column alone shows; the texts then stay put.
     """
     named = docs.where(F.col("doc_id").isNotNull())

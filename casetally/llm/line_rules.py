@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casetally.llm.arrays import mix, offsets_of, owners_of, run_offsets, sums_between
-from casetally.llm.tasks import describe_texts
+from casetally.llm.tasks import describe_texts, valid_text
 from casetally.llm.words import Words, between_spaces, byte_set, window_hashes
 
 # Phrases that give away a short line as page furniture.
@@ -52,6 +53,9 @@ _SYMBOLS = byte_set("#*$%&|<>")
 _NOISE_MARKS = byte_set(string.punctuation) & ~byte_set(".,;:'\"()-")
 _SENTENCE_END = r"[.!?…。！？؟।]|:\s*$"
 
+_EDGE_LINES = 2
+_STOCK_LINE_LENGTHS = (10, 200)
+
 _COLUMNS = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
     "n_repeat_words BIGINT, base_failed BOOLEAN, kept BOOLEAN, n_punctuation_lines BIGINT, "
@@ -68,12 +72,13 @@ class LineRules:
       three and over `max_mark_share` of its characters;
     - navigation, if it is one of the `navigation_labels`, or if menu separators are at least two
       and over `max_separator_share` of its words;
-    - boilerplate, if it equals an earlier line, or has one of the `boilerplate_phrases` among at
-      most `max_boilerplate_words` words.
+    - boilerplate, if it is one of the `stock_lines`, equals an earlier line, or has one of the
+      `boilerplate_phrases` among at most `max_boilerplate_words` words.
 
     A document fails outright with under `min_words` words, or with over `max_repeat_percent` of
     them in windows of `repeat_window` words that it has twice. Otherwise it is rejected if the
-    removed lines held over `max_lost_share` of its characters.
+    removed lines held over `max_lost_share` of its characters. Stock lines say nothing about the
+    text between them, so they count in that share only if the document has nothing else.
     """
 
     max_mark_share: float = 0.12
@@ -81,12 +86,34 @@ class LineRules:
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     max_boilerplate_words: int = 20
+    stock_lines: tuple[str, ...] = ()
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_lost_share: float = 0.5
 
 
+def find_stock_lines(
+    docs: DataFrame, min_share: float = 0.001, min_texts: int = 10
+) -> tuple[str, ...]:
+    """The headers and footers of a corpus: short lines at either end of many different texts.
+
+    All documents are counted, but exact copies only once. A line must be in `min_texts` texts and
+    in `min_share` of all rows, so the result has at most 4 / `min_share` lines.
+    """
+    ends = (F.substring_index("text", "\n", count) for count in (_EDGE_LINES, -_EDGE_LINES))
+    lines = F.explode(F.split(F.concat_ws("\n", *ends), "\n"))
+    frequent = (
+        docs.select(valid_text())
+        .select(F.xxhash64("text").alias("holder"), lines.alias("line"))
+        .where(F.length("line").between(*_STOCK_LINE_LENGTHS))
+        .groupBy("line")
+        .agg(F.count_distinct("holder").alias("n_texts"))
+        .where(F.col("n_texts") >= max(min_texts, min_share * docs.count()))
+    )
+    return tuple(sorted(row.line for row in frequent.collect()))
+
+
 def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Add to each row its `clean_text`, the verdict `kept` and the figures behind it.
 
@@ -136,11 +163,14 @@ def _clean(texts: pa.Array, rules: LineRules) -> dict:
 
     is_copy = has_words & _has_earlier_copy(lines, owners_of(np.diff(text_offsets)))
     is_short = n_words <= rules.max_boilerplate_words
-    boilerplate = is_copy | matches(_any_of(rules.boilerplate_phrases), is_short)
+    is_stock = np.asarray(pc.is_in(lines, pa.array(rules.stock_lines, lines.type)))
+    boilerplate = is_stock | is_copy | matches(_any_of(rules.boilerplate_phrases), is_short)
 
     stays = ~(punctuation | navigation | boilerplate)
     remaining = pa.ListArray.from_arrays(offsets_of(per_text(stays)), lines.filter(stays))
-    lost_share = per_text(n_chars * ~stays) / np.maximum(per_text(n_chars), 1)
+    own_chars = per_text(n_chars * ~is_stock)
+    lost_share = per_text(n_chars * ~(stays | is_stock)) / np.maximum(own_chars, 1)
+    lost_share[(own_chars == 0) & (words.counts > 0)] = 1.0
     n_repeat_words = _count_repeat_words(words, hashes, rules.repeat_window)
     base_failed = words.counts < rules.min_words
     base_failed |= 100 * n_repeat_words > rules.max_repeat_percent * words.counts
