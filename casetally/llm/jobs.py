@@ -108,7 +108,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     merges = read_merge_list(spark, tokenizer or default_tokenizer())
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    listed = F.btrim(F.to_json("token_ids"), F.lit("[]"))
     return encode_texts(_texts(spark, data_dir), merges, decode=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),

@@ -25,6 +25,11 @@ _MAX_REMEMBERED_PIECES = 400_000
 _MAX_REMEMBERED_LENGTH = 16
 
 
+def _pieces_of(text: str) -> list[str]:
+    # Giving up the interpreter lock around each match would cost more than half as much again.
+    return _PIECES.findall(text, concurrent=False)
+
+
 class MergeList:
     """A vocabulary with its ranked merges, each of which must build on earlier ones only.
 
@@ -126,7 +131,9 @@ class _PieceMemory(dict):
     def __missing__(self, piece: str) -> tuple[int, ...]:
         tokens = tuple(self._merges.merge(piece.encode()))
         if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
+            # The common pieces turned up early, so the later half makes room.
+            for _ in range(len(self) // 2):
+                self.popitem()
         if len(piece) <= _MAX_REMEMBERED_LENGTH:
             self[piece] = tokens
         return tokens
@@ -157,11 +164,11 @@ class Encoder:
         ids = []
         *parts, rest = self._specials.split(self._unread + text)
         for before, special in zip(parts[0::2], parts[1::2]):
-            ids += self._finish(_PIECES.findall(before))
+            ids += self._finish(_pieces_of(before))
             ids.append(self._merges.specials[special])
 
         ready = len(rest) if final else max(len(rest) - self._special_start, 0)
-        pieces, last = _PIECES.findall(rest[:ready]), ""
+        pieces, last = _pieces_of(rest[:ready]), ""
         if pieces and not final:
             last = pieces.pop()
             # An apostrophe and one letter may yet become a contraction.
