@@ -3,15 +3,12 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-# A term that ends in this mark is a stem: it matches any word that starts with it, exactly.
-STEM_MARK = "*"
-
 _MAX_STATES = 100_000
 
 
 def allowed_edits(term: str) -> int:
     """Short terms lie too close to harmless words to be matched loosely."""
-    return 0 if term.endswith(STEM_MARK) or len(term) < 5 else 1 if len(term) < 9 else 2
+    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
 @dataclass(eq=False)
@@ -21,15 +18,13 @@ class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
     budget: int = 0
     term: str | None = None
-    stem: str | None = None
 
 
 @dataclass(eq=False)
 class _State:
-    """The edit distance from the input so far to each prefix in reach, and the stems passed."""
+    """The edit distance from the input so far to each prefix that is still in reach."""
 
     distances: dict[_Node, int]
-    stems: tuple[str, ...]
     moves: dict[str, "_State | None"] = field(default_factory=dict)
 
 
@@ -45,13 +40,10 @@ class LexiconAutomaton:
         self._root = _Node()
         for term in terms:
             node = self._root
-            for character in term.removesuffix(STEM_MARK):
+            for character in term:
                 node = node.children.setdefault(character, _Node())
                 node.budget = max(node.budget, allowed_edits(term))
-            if term.endswith(STEM_MARK):
-                node.stem = term
-            else:
-                node.term = term
+            node.term = term
         self._forget_states()
 
     def matches(self, word: str) -> list[tuple[str, int]]:
@@ -64,11 +56,10 @@ class LexiconAutomaton:
             if state is None:
                 return []
         reached = ((node.term, edits) for node, edits in state.distances.items() if node.term)
-        close = [(term, edits) for term, edits in reached if edits <= allowed_edits(term)]
-        return close + [(stem, 0) for stem in state.stems]
+        return [(term, edits) for term, edits in reached if edits <= allowed_edits(term)]
 
     def _forget_states(self) -> None:
-        self._start = _State({self._root: 0}, ())
+        self._start = _State({self._root: 0})
         self._states = {}
 
     def _step(self, state: _State, character: str) -> _State | None:
@@ -86,11 +77,8 @@ class LexiconAutomaton:
                 if expected == character or node is not self._root:
                     reach(child, edits + (expected != character))
 
-        passed = (node.stem for node, edits in distances.items() if node.stem and not edits)
-        stems = (*state.stems, *passed)
-        if not distances and not stems:
+        if not distances:
             return None
         if len(self._states) >= _MAX_STATES:
             self._forget_states()
-        key = (frozenset(distances.items()), stems)
-        return self._states.setdefault(key, _State(distances, stems))
+        return self._states.setdefault(frozenset(distances.items()), _State(distances))

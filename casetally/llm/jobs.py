@@ -196,8 +196,9 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[str] = URL_
 
 URL_VERDICTS_SQL = f"""
 WITH parsed AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS part,
-        {_lower_ascii_sql("part.h")} AS host, part.p AS path
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS written_host,
+        {_lower_ascii_sql("written_host")} AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ),
 rules AS (

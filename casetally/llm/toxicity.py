@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import sum_if
-from casetally.llm.arrays import owners_of
+from casetally.llm.arrays import mix, owners_of
 from casetally.llm.corpus import labelled_sample
-from casetally.llm.fuzzy import STEM_MARK, LexiconAutomaton, allowed_edits
+from casetally.llm.fuzzy import LexiconAutomaton, allowed_edits
 from casetally.llm.tasks import describe_texts, map_slices, valid_text
 from casetally.llm.words import Words, byte_set, letters_only, window_hashes
 from casetally.sources.workspace import materialise
@@ -43,15 +44,16 @@ _PER_EDIT = 0.6
 _DISCOUNTS = {"quoted": 0.25, "reported": 0.3, "negated": 0.3, "plain": 1.0}
 # The share of the doubt about a term that is left when it is aimed at the reader.
 _ADDRESSED_DOUBT = 0.4
-# Only the strongest terms count, so that faint matches do not add up in a long text.
-_TERMS_COUNTED = 3
+# Only the weightiest hits count, so that faint matches do not add up in a long text.
+_HITS_COUNTED = 3
+# An innocent use of a term tends to stand alone, but only this share of the abusive ones do.
+_LONE_SHARE = 0.1
 
 # Before its counts are seen, one word in a thousand is taken to be abusive, and nine in ten uses
 # of such a word to be in toxic documents.
 _ABUSIVE_ODDS = 1e-3
 _ABUSIVE_PRECISION = 0.9
 _MIN_STRENGTH = 0.25
-_STEM_LENGTH = 4
 _COUNTING_BYTES = 1 << 22
 
 _MASKS = byte_set("*@$!#")
@@ -61,6 +63,14 @@ _COLUMNS = (
 )
 
 
+class _Hit(NamedTuple):
+    word: str
+    term: str
+    edits: int
+    context: str
+    weight: float
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Lower-case terms, each with the chance that a text that plainly uses it is toxic.
@@ -87,7 +97,7 @@ class Lexicon:
     def find(self, words: Words) -> Iterator[tuple[int, str, tuple[float, str, int]]]:
         """The number, spelling and best match of each word that has one."""
         initials = [term.encode()[0] for term in self.strengths]
-        lengths = (len(term.rstrip(STEM_MARK)) - allowed_edits(term) for term in self.strengths)
+        lengths = (len(term) - allowed_edits(term) for term in self.strengths)
         long_enough = words.ends - words.starts >= min(lengths, default=0)
         possible = np.flatnonzero(np.isin(words.data[words.starts], initials) & long_enough)
         coded = words.strings(possible).dictionary_encode()
@@ -106,7 +116,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFram
 
     A hit weighs less for each edit. The window around it then lowers its weight if the term is
     quoted, reported or negated, and raises it if the reader is addressed. The score is the chance
-    that at least one of the three weightiest terms is abuse.
+    that at least one of the three weightiest terms is abuse. It is lower for a lone hit that
+    addresses nobody.
 
     Only `text` is read, row by row with no shuffle. A null or empty text scores 0. Input columns
     with the names of new ones are replaced.
@@ -122,7 +133,7 @@ def learn_lexicon(
     max_terms: int = 5_000,
     max_innocent: int = 100_000,
 ) -> Lexicon:
-    """The seed terms reweighed, and new words and stems, from at most `max_docs` labelled texts.
+    """The seed terms reweighed, and new ones, from at most `max_docs` labelled texts.
 
     `labels` has `doc_id` and `label`, which is 1 for a toxic text. In toxic texts a word counts
     once for each distinct pair of neighbours, so that copies of one text add no evidence. Without
@@ -177,32 +188,21 @@ def _letters_and_masks(data: np.ndarray) -> np.ndarray:
 
 
 def _sightings(batch: pa.RecordBatch) -> pa.Table:
-    """For each word and stem, the number `n` of texts that have it in each `setting`.
+    """For each word, the number `n` of texts in which it first appears in each `setting`.
 
-    A toxic text gives a term one setting, the lowest hash of it between its neighbours. In clean
-    texts the setting is null.
+    A setting is a hash of the word between its neighbours, or null in a clean text.
     """
     words = Words.of(pc.utf8_lower(batch["text"]), _letters_and_masks)
-    numbers, texts = np.arange(len(words.starts)), owners_of(words.counts)
+    hashes, texts = words.hashes(), owners_of(words.counts)
+    firsts = np.unique(hashes + mix(texts), return_index=True)[1]
     # A blank between texts keeps a setting from reaching into the next row.
-    spaced = np.zeros(len(numbers) + len(batch) + 1, np.uint64)
-    spaced[numbers + texts + 1] = words.hashes()
-    places = {"text": texts, "setting": window_hashes(spaced, 3)[numbers + texts].view(np.int64)}
-
-    spellings = words.strings(numbers).cast(pa.string())
-    stems = pc.utf8_replace_slice(spellings, _STEM_LENGTH, len(words.data), STEM_MARK)
-    has_stem = pc.utf8_length(spellings).to_numpy() >= _STEM_LENGTH
-    whole, cut = (pa.table({"term": terms, **places}) for terms in (spellings, stems))
-    per_text = (
-        pa.concat_tables([whole, cut.filter(has_stem)])
-        .group_by(["term", "text"], use_threads=False)
-        .aggregate([("setting", "min")])
-    )
-    is_toxic = pc.equal(batch["label"].take(per_text["text"]), 1)
-    settings = pc.if_else(is_toxic, per_text["setting_min"], None)
-    sightings = pa.table({"term": per_text["term"], "setting": settings})
-    counted = sightings.group_by(["term", "setting"], use_threads=False)
-    return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+    spaced = np.zeros(len(hashes) + len(batch) + 1, np.uint64)
+    spaced[np.arange(len(hashes)) + texts + 1] = hashes
+    settings = window_hashes(spaced, 3)[firsts + texts[firsts]].view(np.int64)
+    is_clean = (batch["label"].to_numpy() != 1)[texts[firsts]]
+    columns = [words.strings(firsts).cast(pa.string()), pa.array(settings, mask=is_clean)]
+    alike = pa.table(columns, ["term", "setting"]).group_by(["term", "setting"], use_threads=False)
+    return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
 
 
 def _score(texts: pa.Array, lexicon: Lexicon) -> dict:
@@ -215,7 +215,7 @@ def _score(texts: pa.Array, lexicon: Lexicon) -> dict:
             weight = 1 - (1 - strength) * _ADDRESSED_DOUBT
         else:
             weight = strength * _DISCOUNTS[context]
-        hits[owners[number]].append((spelling, term, edits, context, weight))
+        hits[owners[number]].append(_Hit(spelling, term, edits, context, weight))
     return {"score": [_combine(own) for own in hits], "hits": hits}
 
 
@@ -235,8 +235,11 @@ def _context(content: bytes, start: int, end: int) -> str:
     return "addressed" if _ADDRESSED.search(f"{before} {after}") else "plain"
 
 
-def _combine(hits: list[tuple]) -> float:
-    weights = {}
-    for _, term, _, _, weight in hits:
-        weights[term] = max(weight, weights.get(term, 0.0))
-    return 1.0 - math.prod(1 - weight for weight in sorted(weights.values())[-_TERMS_COUNTED:])
+def _combine(hits: list[_Hit]) -> float:
+    ranked = sorted(hits, key=lambda hit: hit.weight)
+    per_term = sorted({hit.term: hit.weight for hit in ranked}.values())
+    doubt = math.prod(1.0 - weight for weight in per_term[-_HITS_COUNTED:])
+    support = sum(hit.weight for hit in ranked[-_HITS_COUNTED:-1])
+    is_lone = support < SEED_STRENGTH and all(hit.context != "addressed" for hit in hits)
+    abuse = (1.0 - doubt) * (_LONE_SHARE if is_lone else 1.0)
+    return abuse / (abuse + doubt)

@@ -26,13 +26,12 @@ def edit_distance(a: str, b: str) -> int:
 @settings(max_examples=200, deadline=None)
 @given(st.sets(SPELLINGS, min_size=1, max_size=8), st.lists(SPELLINGS), st.integers(0, 10))
 def test_the_automaton_finds_what_comparing_with_every_term_does(terms, others, place):
-    automaton = LexiconAutomaton([*terms, "abab*"])
+    automaton = LexiconAutomaton(terms)
     near = [term[:place] + new + term[place + 1 :] for term in terms for new in ("", "a", "bé")]
     for word in filter(None, others + near):
         same_start = [term for term in terms if term[0] == word[0]]
         distances = [(term, edit_distance(word[1:], term[1:])) for term in same_start]
         expected = [(term, edits) for term, edits in distances if edits <= allowed_edits(term)]
-        expected += [("abab*", 0)] * word.startswith("abab")
         assert sorted(automaton.matches(word)) == sorted(expected)
 
 
@@ -71,9 +70,10 @@ def test_terms_are_learnt_from_different_texts_but_not_from_copies(spark):
     labels = [(n, int(n < len(toxic))) for n in range(300)] + [(0, 0), (None, 1), (50, None)]
 
     lexicon = learn_lexicon(docs, frame(spark, LABELS, labels))
-    trials = ["a gribnock", "a gr1bnock", "a gridnock", "a bystander", "take out the trash"]
+    trials = [f"you {word}" for word in ("gribnock", "gr1bnock", "gridnock", "bystander")]
+    trials += ["trash, and more trash"]
     _, scores = zip(*rows_of(score_toxicity(documents(spark, trials), lexicon), "doc_id", "score"))
-    assert scores[0] > 0.9 and scores[1] > 0.5 and max(scores[2:]) < 0.05
+    assert scores[0] > 0.9 and scores[1] > 0.7 and max(scores[2:]) < 0.05
 
 
 def test_without_labels_the_seed_lexicon_remains(spark):
