@@ -65,7 +65,7 @@ class JaccardJoin:
         seats = self._seats
         own_block = F.array(_block_among("n_blocks"))
         blocks = F.when(F.col("is_hub"), _all_of("n_blocks")).otherwise(own_block)
-        placed = self._with_tokens(seats).withColumn("block", F.explode(blocks))
+        placed = seats.withColumn("block", F.explode(blocks))
         roots = materialise(self._matcher.roots(placed.groupBy("group", "block")))
         links = roots.select("doc_id", "root")
         strays = roots.where("is_stray")
@@ -134,7 +134,7 @@ class JaccardJoin:
 
     @cached_property
     def _seats(self) -> DataFrame:
-        """One row for each set and group in which the sizes allow it a partner.
+        """Each set with its tokens, once for every group in which the sizes allow it a partner.
 
         The hub of a group is the set with the most room for partners: in a family of near
         copies, the one with the fewest edits.
@@ -151,27 +151,24 @@ class JaccardJoin:
         )
         # The smaller set of a pair needs room for a partner of at least its own size.
         groups = groups.where((F.col("n_seats") > 1) & (F.col("hub.room") >= 1))
-        return materialise(
+        viable = (
             lookup(seats, groups, "group", "inner")
             .where((size <= F.col("largest")) & (max_partner >= F.col("smallest")))
             .withColumn("is_hub", F.col("doc_id") == F.col("hub.doc_id"))
             .select("group", "doc_id", "size", "max_partner", "n_blocks", "is_hub")
         )
+        return materialise(viable.join(self._sets.select("doc_id", "tokens"), "doc_id"))
 
     def _tiles(self, probes: DataFrame) -> GroupedData:
         """Each block of `probes`, as a `row`, beside each block of its group, as a `column`."""
         heights = materialise(probes.groupBy("group").agg(self._blocks_needed().alias("n_rows")))
-
-        def placed(seats: DataFrame) -> DataFrame:
-            return self._with_tokens(lookup(seats, heights, "group", "inner"))
-
-        across = placed(probes).select(
+        across = lookup(probes, heights, "group", "inner").select(
             "*",
             _block_among("n_rows").alias("row"),
             F.explode(_all_of("n_blocks")).alias("column"),
             F.lit(True).alias("is_probe"),
         )
-        down = placed(self._seats).select(
+        down = lookup(self._seats, heights, "group", "inner").select(
             "*",
             F.explode(_all_of("n_rows")).alias("row"),
             _block_among("n_blocks").alias("column"),
@@ -179,9 +176,6 @@ class JaccardJoin:
         )
         return across.unionByName(down).groupBy("group", "row", "column")
 
-    def _with_tokens(self, seats: DataFrame) -> DataFrame:
-        return seats.join(self._sets.select("doc_id", "tokens"), "doc_id")
-
     def _blocks_needed(self) -> Column:
         return F.ceil(F.greatest(F.count("*") / self._block_docs, F.sum("size") / _BLOCK_TOKENS))
 
