@@ -10,7 +10,6 @@ from casetally.functions.columns import is_final
 from casetally.functions.dates import month_of, month_range
 from casetally.functions.durations import days_between, wall_clock
 from casetally.models.features import category, hasher, opening_features
-from casetally.operators.joins import lookup
 from casetally.operators.steps import last_stage
 from casetally.process import TARGET_DAYS
 from casetally.sources.workspace import materialise
@@ -28,7 +27,7 @@ def predict_remaining_days(
     attributes = F.max(F.struct("amount", "channel", "segment", "region"))
     known = headers.groupBy("case_id").agg(attributes.alias("header")).select("case_id", "header.*")
     past = steps.where(F.col("ts") < wall_clock(cutoff))
-    standings = materialise(lookup(_unfinished_month_ends(past), known, "case_id"))
+    standings = materialise(_unfinished_month_ends(past).join(known, "case_id", "left"))
 
     latest = F.least("active_again", F.add_months(month_of(F.lit(cutoff)), -follow_up_months))
     examples = (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from casetally.functions.columns import is_one_of, relative_change, sum_if, total_amount
 from casetally.functions.dates import last_day_of, month_of, month_range, months_apart
 from casetally.operators.cases import is_usable, last_activity
-from casetally.operators.joins import lookup
 from casetally.operators.months import fill_months
 from casetally.operators.steps import current_stages
 from casetally.process import CLOSED_STATUSES, TARGET_DAYS
@@ -138,7 +137,7 @@ def oldest_open_cases(
     )
     worked = last_activity(activity.join(oldest, "case_id", "left_semi"))
     standing = current_stages(steps.join(oldest, "case_id", "left_semi"))
-    return lookup(lookup(oldest, worked, "case_id"), standing, "case_id").select(
+    return oldest.join(worked, "case_id", "left").join(standing, "case_id", "left").select(
         "unit_id",
         F.col("position").cast("long"),
         "case_id",

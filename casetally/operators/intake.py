@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from casetally.functions.columns import relative_change, sum_if, total_amount
 from casetally.operators.cases import openings
-from casetally.operators.joins import lookup
 from casetally.operators.months import fill_months, year_to_date
 from casetally.process import CLOSED_STATUSES
 from casetally.sources.workspace import materialise
@@ -117,7 +116,7 @@ def top_accounts(cases: DataFrame, accounts: DataFrame, top: int = 10) -> DataFr
         .join(monthly_counts(sent).withColumnRenamed("n_cases", "n_month"), "month")
     )
     names = accounts.select("account_id", "account_name").join(leaders, "account_id", "left_semi")
-    return lookup(leaders, names, "account_id").select(
+    return leaders.join(names, "account_id", "left").select(
         "month",
         F.col("position").cast("long"),
         "account_id",

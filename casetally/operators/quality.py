@@ -9,7 +9,7 @@ from casetally.functions.columns import is_final, is_one_of
 from casetally.functions.dates import month_of
 from casetally.functions.durations import MICROS_PER_HOUR, micros_between
 from casetally.functions.text import is_blank, normalise_text
-from casetally.operators.cases import openings
+from casetally.operators.cases import openings, with_dimensions
 from casetally.operators.joins import join_groups, lookup
 from casetally.operators.steps import current_stages
 from casetally.operators.timeline import Timeline
@@ -83,8 +83,11 @@ def reconcile_sources(
 
     Each source is reduced to one row per case before they meet.
     """
-    for table, key in ((accounts, "account_id"), (units, "unit_id")):
-        headers = lookup(headers, table.select(key, F.lit(True).alias(f"known_{key}")), key)
+    known_keys = [
+        (table.select(key, F.lit(True).alias(f"known_{key}")), key)
+        for table, key in ((accounts, "account_id"), (units, "unit_id"))
+    ]
+    headers = with_dimensions(headers, known_keys)
 
     def is_unknown(key: str) -> Column:
         return F.bool_or(F.col(key).isNotNull() & F.col(f"known_{key}").isNull())
