@@ -5,7 +5,9 @@ no shuffle. Ids and repeated rows do not matter, and input columns with the name
 replaced. The vocabulary is broadcast; its size is that of its file, whatever the corpus.
 """
 
+import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -20,22 +22,37 @@ from casetally.sources.files import Location
 _CHUNK = 1 << 12
 
 
-def read_merge_list(spark: SparkSession, path: str) -> MergeList:
-    """Read a tokenizer's JSON file from this machine or, given as a URI, from any store."""
-    content = Location(spark, path).read_text() if "://" in path else Path(path).read_text("utf-8")
-    return MergeList.from_json(content)
+class TokenizerFile:
+    """A tokenizer's JSON file, from this machine or, given as a URI, from any store.
+
+    By default it is `byte_bpe_50k.json` in the folder that `TOKENIZER_DIR` names. Only its text
+    is shipped; the far larger tables are built where they are used.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise RuntimeError("name a tokenizer file, or set TOKENIZER_DIR")
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        if "://" in path:
+            self.content = Location(spark, path).read_text()
+        else:
+            self.content = Path(path).read_text("utf-8")
+
+    @cached_property
+    def merges(self) -> MergeList:
+        return MergeList.from_json(self.content)
 
 
-def encode_texts(docs: DataFrame, merges: MergeList, decode: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: TokenizerFile, decode: bool = False) -> DataFrame:
     """Add the `token_ids` of each `text`, and with `decode` the text `decoded` from those ids.
 
     A null text is empty and has no tokens. The spelling of a special token in a text becomes that
     token; none is added.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(merges)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> dict:
-        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
+        encoder, decoder = Encoder(shared.value.merges), Decoder(shared.value.merges)
         ids = [list(chain.from_iterable(_stream(text, encoder.feed))) for text in texts.to_pylist()]
         return {"token_ids": ids, "decoded": ("".join(_stream(own, decoder.feed)) for own in ids)}
 
@@ -43,14 +60,14 @@ def encode_texts(docs: DataFrame, merges: MergeList, decode: bool = False) -> Da
     return describe_texts(docs, encode, columns)
 
 
-def decode_ids(rows: DataFrame, merges: MergeList) -> DataFrame:
+def decode_ids(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add the text `decoded` from each array of `token_ids`. A null array gives an empty text."""
     ship_library(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(merges)
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        decoder = Decoder(shared.value)
+        decoder = Decoder(shared.value.merges)
         texts = ("".join(_stream(ids.as_py() or [], decoder.feed)) for ids in arrays)
         return pa.array(texts, pa.string())
 

@@ -3,14 +3,13 @@
 Where SQL can state a job's whole result, a DuckDB statement for its default options follows it.
 """
 
-import os
 import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm.bpe import encode_texts, read_merge_list
+from casetally.llm.bpe import TokenizerFile, encode_texts
 from casetally.llm.corpus import labelled_sample, read_corpus_table
 from casetally.llm.decontamination import find_leaks
 from casetally.llm.expressions import constant
@@ -107,9 +106,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    merges = read_merge_list(spark, tokenizer or default_tokenizer())
+    encoded = encode_texts(_texts(spark, data_dir), TokenizerFile(spark, tokenizer), decode=True)
     listed = F.btrim(F.to_json("token_ids"), F.lit("[]"))
-    return encode_texts(_texts(spark, data_dir), merges, decode=True).select(
+    return encoded.select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
@@ -227,13 +226,6 @@ JOBS = {
 }
 
 
-def default_tokenizer() -> str:
-    """The 50,257-token byte-level vocabulary in the folder that `TOKENIZER_DIR` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("name a tokenizer file, or set TOKENIZER_DIR")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -3,15 +3,13 @@
 import json
 import random
 from itertools import accumulate, product
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from casetally.llm.bpe import decode_ids, encode_texts, read_merge_list
-from casetally.llm.jobs import default_tokenizer
+from casetally.llm.bpe import TokenizerFile, decode_ids, encode_texts
 from casetally.llm.transducer import Decoder, Encoder, MergeList
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, rows_of
@@ -22,12 +20,12 @@ RUNS = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 7]))
 
 @pytest.fixture(scope="module")
 def merges(spark):
-    return read_merge_list(spark, Path(default_tokenizer()).as_uri())
+    return TokenizerFile(spark).merges
 
 
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(default_tokenizer())
+def library(spark):
+    return Tokenizer.from_str(TokenizerFile(spark).content)
 
 
 def in_chunks(machine, items, size: int) -> list:
@@ -80,8 +78,8 @@ def test_no_continuation_changes_a_token_before_the_lookahead(seed):
             assert early[:n_stable] == whole[:n_stable]
 
 
-def test_tokenizers_that_would_give_other_ids_are_refused():
-    file = json.loads(Path(default_tokenizer()).read_text("utf-8"))
+def test_tokenizers_that_would_give_other_ids_are_refused(spark):
+    file = json.loads(TokenizerFile(spark).content)
     with pytest.raises(ValueError, match="plain byte-level"):
         MergeList.from_json(json.dumps({**file, "normalizer": {"type": "Lowercase"}}))
     file["model"]["merges"].reverse()
@@ -89,15 +87,18 @@ def test_tokenizers_that_would_give_other_ids_are_refused():
         MergeList.from_json(json.dumps(file))
 
 
-def test_columns_of_texts_make_the_round_trip(spark, merges, library):
+def test_columns_of_texts_make_the_round_trip(spark, library, tmp_path):
+    library.save(str(tmp_path / "own.json"))
+    file = TokenizerFile(spark, (tmp_path / "own.json").as_uri())
     texts = [*ODD_TEXTS, prose(random.Random(1), 9_000), "x" * 4_090 + "<|endoftext|> y"]
-    encoded = encode_texts(documents(spark, texts).withColumnRenamed("doc_id", "n"), merges)
-    found = decode_ids(encoded, merges).orderBy("n").collect()
+    encoded = encode_texts(documents(spark, texts).withColumnRenamed("doc_id", "n"), file)
+    found = decode_ids(encoded, file).orderBy("n").collect()
     assert [row.token_ids for row in found] == [library.encode(text or "").ids for text in texts]
     assert [row.decoded for row in found] == [text or "" for text in texts]
 
 
-def test_null_ids_and_clashing_columns(spark, merges):
+def test_null_ids_and_clashing_columns(spark):
+    file = TokenizerFile(spark)
     rows = frame(spark, "text STRING, token_ids ARRAY<INT>, decoded INT", [("b", [64, None]), ()])
-    assert rows_of(decode_ids(rows, merges), "decoded") == [("",), ("a",)]
-    assert rows_of(encode_texts(rows, merges, decode=True), "decoded") == [("",), ("b",)]
+    assert rows_of(decode_ids(rows, file), "decoded") == [("",), ("a",)]
+    assert rows_of(encode_texts(rows, file, decode=True), "decoded") == [("",), ("b",)]
