@@ -9,6 +9,7 @@ which therefore travel together as one segment of text. Dealing windows out by t
 would send n bytes for each. All later passes compare real bytes, so no hash decides a result.
 """
 
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -59,7 +60,9 @@ _MAX_ANCHOR_BYTES = 16
 _PORTION = 1 << 15
 
 
-def remove_repeats(docs: DataFrame, width: int = 50, layout: Layout = Layout()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = 50, layout: Layout = Layout(), waves: int = 2
+) -> DataFrame:
     """Cut out of each text every `width` bytes that a document with a smaller id also has.
 
     Texts are UTF-8 bytes, null being empty, and a cut may fall inside a character. Windows are
@@ -69,12 +72,15 @@ def remove_repeats(docs: DataFrame, width: int = 50, layout: Layout = Layout())
 
     Rows that share an id are one document (see `one_row_per_id`). A row without an id is neither
     earlier nor later than any other, and is kept whole. Other columns are ignored.
+
+    The sort shuffles about two and a half times the bytes of the texts. It takes the anchors in
+    `waves`, each with its own scan, so that only one wave's share is on disk at a time.
     """
-    if width < 2:
-        raise ValueError("a window needs at least two bytes")
+    if width < 2 or waves < 1:
+        raise ValueError("a window needs at least two bytes, and the sort at least one wave")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     named = one_row_per_id(docs)
-    found = materialise_and_release(_repeated_spans(named, width, layout))
+    found = _repeated_spans(named, width, layout, waves)
     # A document has at most one span for each of its bytes.
     spans = found.groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
@@ -85,7 +91,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, layout: Layout = Layout())
     return map_slices(marked, _cut_out, _CUT_TEXTS)
 
 
-def _repeated_spans(docs: DataFrame, width: int, layout: Layout) -> DataFrame:
+def _repeated_spans(docs: DataFrame, width: int, layout: Layout, waves: int) -> DataFrame:
     """Overlapping spans that together cover all windows that an earlier document has."""
 
     def anchors_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -96,14 +102,17 @@ def _repeated_spans(docs: DataFrame, width: int, layout: Layout) -> DataFrame:
     hot = docs.sparkSession.sparkContext.broadcast(layout.find_hot_keys(docs, anchors_of).keys)
     exchange = Exchange(_SEGMENTS, layout.count_buckets(docs), layout.fan_out)
 
-    def send(batch: pa.RecordBatch) -> pa.Table:
-        return exchange.pack(*_segments_to_sort(batch, width, hot.value))
-
     def sort_bucket(packets: pa.Table) -> pa.Table:
         return _later_windows(exchange.unpack(packets), width)
 
-    packets = map_slices(docs, send, PACKETS, PACKING_BYTES)
-    return exchange.deliver(packets).applyInArrow(sort_bucket, _SPANS)
+    def sort_wave(wave: int) -> DataFrame:
+        def send(batch: pa.RecordBatch) -> pa.Table:
+            return exchange.pack(*_segments_to_sort(batch, width, hot.value, wave, waves))
+
+        buckets = exchange.deliver(map_slices(docs, send, PACKETS, PACKING_BYTES))
+        return materialise_and_release(buckets.applyInArrow(sort_bucket, _SPANS))
+
+    return reduce(DataFrame.union, map(sort_wave, range(waves)))
 
 
 def _texts_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -149,9 +158,9 @@ def _find_segments(
 
 
 def _segments_to_sort(
-    batch: pa.RecordBatch, width: int, hot_anchors: np.ndarray
+    batch: pa.RecordBatch, width: int, hot_anchors: np.ndarray, wave: int, waves: int
 ) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The `_SEGMENTS` of a slice of documents, and a hash that picks the bucket of each.
+    """One wave's `_SEGMENTS` of a slice of documents, and a hash that picks the bucket of each.
 
     Those with a hot anchor would flood a bucket. Their copies within the slice are settled here
     and scattered. What remains is cut into single windows, each anchored by all of its bytes.
@@ -177,8 +186,10 @@ def _segments_to_sort(
         digits = eight_bytes_at(data)[windows + skipped] & FIRST_BYTES[min(width - skipped, 8)]
         whole_hashes = mix(whole_hashes + digits)
     singles = (windows, windows + width, whole_hashes, has_earlier_copy(windows, windows + width))
+    is_due = (anchors >> 32) % waves == wave
+    is_due[split] = False
     starts, ends, anchors, is_settled = (
-        np.concatenate([np.delete(column, split), single])
+        np.concatenate([column[is_due], single[(whole_hashes >> 32) % waves == wave]])
         for column, single in zip((starts, ends, anchors, is_settled), singles)
     )
 
