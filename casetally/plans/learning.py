@@ -13,6 +13,7 @@ from casetally.models import (
     outliers,
     remaining_days,
     target_miss,
+    turnaround_effects,
 )
 from casetally.operators.cases import is_usable
 from casetally.plans.defaults import FULL_RECORDS_FROM, SECOND_HALF
@@ -92,6 +93,11 @@ def stage_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_odds.stage_outcome_odds(read_table(spark, data_dir, "case_steps"))
 
 
+def turnaround_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how much each unit, segment and channel lengthens turnaround, all else equal."""
+    return turnaround_effects.turnaround_effects(read_cases(spark, data_dir, "segment"))
+
+
 def unusual_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each month's cases by how unusual their route, timing, effort and value are."""
     names = ("case_headers", "case_steps", "case_activity")
