@@ -1,6 +1,7 @@
 """Every job, by the name under which the command line runs it."""
 
 from casetally.plans import (
+    archive,
     backfill,
     backlog,
     case_report,
@@ -26,6 +27,7 @@ JOBS = {
         extracts.extract_report,
         mapped_source.mapped_source_report,
         backfill.backfill_step_report,
+        archive.archive_closed_cases,
         corrections.merge_case_changes,
         corrections.restate_reports,
         corrections.case_history,
@@ -76,6 +78,7 @@ JOBS = {
         estimates.approx_stage_percentiles,
         estimates.approx_runaway_cases,
         learning.stage_outcome_odds,
+        learning.turnaround_drivers,
         learning.predict_target_miss,
         learning.predict_remaining_days,
         learning.forecast_intake,
