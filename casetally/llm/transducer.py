@@ -14,6 +14,33 @@ import regex
 _PIECES = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _LONGEST_CONTRACTION = 3
 
+# The letters and digits assigned after Unicode 16.0, in the basic plane and beyond it. The
+# `tokenizers` library cuts text by that version, and so takes them for symbols.
+_RECENT_BASIC = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D"
+)
+_RECENT_SUPPLEMENTARY = (
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F"
+    r"\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3"
+    r"\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    r"\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F"
+    r"\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+_MAY_BE_RECENT = re.compile(rf"[{_RECENT_BASIC}\U00010000-\U0010FFFF]")
+_PIECES_WITH_RECENT = regex.compile(
+    re.sub(
+        r"\\p\{[LN]\}",
+        lambda category: f"[{category[0]}--[{_RECENT_BASIC}{_RECENT_SUPPLEMENTARY}]]",
+        _PIECES.pattern,
+    ),
+    regex.VERSION1,
+)
+
 # In a vocabulary file, visible Latin-1 characters stand for their own byte, and the characters
 # from U+0100 on for the other bytes in order.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -26,8 +53,9 @@ _MAX_REMEMBERED_LENGTH = 16
 
 
 def _pieces_of(text: str) -> list[str]:
+    is_plain = text.isascii() or not _MAY_BE_RECENT.search(text)
     # Giving up the interpreter lock around each match would cost more than half as much again.
-    return _PIECES.findall(text, concurrent=False)
+    return (_PIECES if is_plain else _PIECES_WITH_RECENT).findall(text, concurrent=False)
 
 
 class MergeList:

@@ -5,6 +5,7 @@ import random
 from itertools import accumulate, product
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -42,6 +43,14 @@ def test_any_chunking_gives_the_ids_of_the_library(merges, library, runs, size):
     assert "".join(in_chunks(Decoder(merges), ids, size)) == text
 
 
+def test_every_letter_and_digit_is_cut_as_in_the_library(merges, library):
+    # After a symbol the apostrophe joins it; after a letter or digit it starts a contraction.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    for at in range(0, len(characters), 500):
+        text = "".join(f"{character}'s " for character in characters[at : at + 500])
+        assert Encoder(merges).feed(text, final=True) == library.encode(text).ids
+
+
 @settings(deadline=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_broken_byte_sequences_decode_as_in_the_library(merges, library, ids):
