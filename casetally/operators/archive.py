@@ -1,8 +1,8 @@
 """Moving long-closed cases out of the live tables, whole and safe from a stop."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casetally.functions.columns import is_one_of
 from casetally.functions.dates import month_of
 from casetally.operators.joins import split_lookup
+from casetally.parallel import side_by_side
 from casetally.process import CLOSED_STATUSES
 from casetally.sources.schemas import TABLES
 from casetally.sources.versioned import VersionedTable, id_range
@@ -46,12 +47,13 @@ def due_cases(
 class CaseArchive:
     """Stored headers, steps and activity: live rows by range of ids, archived ones by month.
 
-    A run first records which cases it moves, and then moves them table by table. Readers see the
+    A run first records which cases it moves, and then moves them in each table. Readers see the
     last version that all tables have reached, so no case is ever split, and the next run finishes
     what a stopped one recorded. Only the ranges and months of moving cases are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         live_range = F.concat_ws("_", F.lit(_LIVE), id_range("case_id"))
         place = F.coalesce(F.col("archive_month").cast("string"), live_range)
         self._tables = {
@@ -64,8 +66,7 @@ class CaseArchive:
 
     def start(self, tables: Mapping[str, DataFrame]) -> None:
         """Store `tables` as the live ones, unless that has been done."""
-        for name, table in self._tables.items():
-            table.commit(1, _as_live(tables[name]))
+        self._in_each_table(lambda name: self._tables[name].commit(1, _as_live(tables[name])))
 
     def archive(self, cutoff: date, closed_statuses: Sequence[str] = CLOSED_STATUSES) -> None:
         """Move all rows of the `due_cases`. If there are none, nothing is written."""
@@ -116,12 +117,19 @@ class CaseArchive:
         due = self._moves.read(version)
         touched = self._tables["case_headers"].partitions_of(due.unionByName(_as_live(due)))
         targets = due.withColumnRenamed("archive_month", "target")
-        for table in self._tables.values():
+
+        def move(name: str) -> None:
+            table = self._tables[name]
             if table.latest_version() < version:
                 rows = split_lookup(table.read(version - 1, touched), targets, "case_id")
                 moved = rows.withColumn("archive_month", F.coalesce("archive_month", "target"))
                 table.commit(version, moved.drop("target"), touched)
 
+        self._in_each_table(move)
+
+    def _in_each_table(self, write: Callable[[str], None]) -> None:
+        side_by_side(self._spark, *(partial(write, name) for name in self._tables))
+
 
 def _as_live(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archive_month", F.lit(None).cast("date"))

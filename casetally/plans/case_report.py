@@ -1,11 +1,9 @@
 """The monthly case report, from the raw tables to the published folders."""
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from casetally.operators.intake import (
 from casetally.operators.months import fill_months, year_to_date
 from casetally.operators.quality import audit_cases
 from casetally.operators.turnaround import monthly_turnaround
+from casetally.parallel import side_by_side
 from casetally.plans.defaults import REPORT_MONTH, SECOND_HALF
 from casetally.plans.inputs import read_cases, read_headers
 from casetally.plans.shared_sql import CASES, months_between
@@ -53,19 +52,8 @@ def case_report(
         "trend": monthly_trend(monthly_volume(cases)),
         "breakdown": monthly_breakdown(cases),
     }
-    return overview(_publish_together(spark, reports, folder))
-
-
-def _publish_together(
-    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
-    """Each report ends in a few small tasks; side by side they keep the cluster busy."""
-    with ThreadPoolExecutor(len(reports)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(publish), report, f"{folder}/{name}")
-            for name, report in reports.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    writes = (partial(publish, report, f"{folder}/{name}") for name, report in reports.items())
+    return overview(dict(zip(reports, side_by_side(spark, *writes))))
 
 
 def overview(reports: Mapping[str, DataFrame]) -> DataFrame:

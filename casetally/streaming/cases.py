@@ -16,6 +16,7 @@ from casetally.operators.backlog import FLOWS, backlog_from_flows, monthly_flows
 from casetally.operators.cases import Dimension, openings, with_dimensions
 from casetally.operators.intake import monthly_counts, monthly_status_mix, with_month_share
 from casetally.operators.register import INITIAL_VERSION, CaseRegister
+from casetally.parallel import side_by_side
 from casetally.process import CLOSED_STATUSES
 from casetally.sources.case_table import CaseTable, touched_cases
 from casetally.sources.versioned import VersionedTable
@@ -90,10 +91,14 @@ class LiveBacklog(StreamJob):
             cached(self._cases.read(version - 1, cases)) as before,
             cached(self._merge(before.unionByName(batch))) as after,
         ):
-            self._cases.commit(version, after, cases)
             report = self._report.read(version - 1)
             flows = adjust_totals(report, ["month"], self._flows(after), self._flows(before))
-            self._report.commit(version, backlog_from_flows(flows.where(F.greatest(*FLOWS) > 0)))
+            backlog = backlog_from_flows(flows.where(F.greatest(*FLOWS) > 0))
+            side_by_side(
+                batch.sparkSession,
+                lambda: self._cases.commit(version, after, cases),
+                lambda: self._report.commit(version, backlog),
+            )
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -189,8 +194,11 @@ class FirstResponse(StreamJob):
                 .agg(F.bool_or("opened").alias("opened"), F.bool_or("worked").alias("worked"))
             )
             with cached(merged) as days:
-                self._days.commit(version, days, cases)
-                self._responses.commit(version, self._first_responses(days), cases)
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: self._days.commit(version, days, cases),
+                    lambda: self._responses.commit(version, self._first_responses(days), cases),
+                )
 
     def result(self) -> DataFrame:
         return self._responses.read()

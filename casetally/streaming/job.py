@@ -34,7 +34,8 @@ class StreamJob(ABC):
     """A job whose checkpoint and stored tables live together in one folder.
 
     Spark replays the last batch after a stop. A job therefore builds `version` of each table from
-    the version before and the batch alone, so that doing it again changes nothing.
+    the version before and the batch alone, so that doing it again changes nothing. That also lets
+    it write its tables side by side.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -11,6 +11,7 @@ from casetally.functions.durations import MICROS_PER_HOUR, micros_between, plus_
 from casetally.operators.joins import lookup
 from casetally.operators.stages import EXACT_MICROS, MOVE_KEY, monthly_stage_times
 from casetally.operators.steps import STEP_ORDER
+from casetally.parallel import side_by_side
 from casetally.sources.case_table import CaseTable, touched_cases
 from casetally.sources.reports import read_months, read_stored, replace_batch, replace_partitions
 from casetally.sources.schemas import TABLES
@@ -95,17 +96,13 @@ class LiveStageTimes(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         too_late = F.col("received_at") > plus_hours("ts", self._max_delay_hours)
         refused = batch.where(too_late).withColumn("reason", F.lit("too_late"))
-        replace_batch(refused, self._set_aside, version)
-
         steps = batch.where(~too_late).select("case_id", *STEP_ORDER, "stage")
-        self._log.commit(version, steps)
-        with (
-            touched_cases(steps) as cases,
-            cached(self._around(steps, self._log.read(version - 1, cases))) as known,
-        ):
-            after, before = monthly_stage_times(known.union(steps)), monthly_stage_times(known)
-            totals = adjust_totals(self._report.read(version - 1), MOVE_KEY, after, before)
-            self._report.commit(version, totals.where(F.col("n_moves") > 0))
+        side_by_side(
+            batch.sparkSession,
+            lambda: replace_batch(refused, self._set_aside, version),
+            lambda: self._log.commit(version, steps),
+            lambda: self._relink(steps, version),
+        )
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -115,6 +112,15 @@ class LiveStageTimes(StreamJob):
         schema = f"{TABLES['case_steps']}, reason STRING"
         return read_stored(self.spark, self._set_aside, schema).distinct()
 
+    def _relink(self, steps: DataFrame, version: int) -> None:
+        with (
+            touched_cases(steps) as cases,
+            cached(self._around(steps, self._log.read(version - 1, cases))) as known,
+        ):
+            after, before = monthly_stage_times(known.union(steps)), monthly_stage_times(known)
+            totals = adjust_totals(self._report.read(version - 1), MOVE_KEY, after, before)
+            self._report.commit(version, totals.where(F.col("n_moves") > 0))
+
     @staticmethod
     def _around(steps: DataFrame, stored: DataFrame) -> DataFrame:
         """Per case, the stored steps in the span of `steps`, and the nearest on each side."""
@@ -170,11 +176,15 @@ class StalledCases(StreamJob):
         with touched_cases(batch.select("case_id").union(fallen_due)) as cases:
             known = self._periods.read(version - 1, cases).select(*batch.columns)
             with cached(self._fold(known.union(batch))) as periods:
-                self._periods.commit(version, periods, cases, {_CLOCK: clock})
                 is_stalled = F.coalesce("resumed_at", wall_clock(clock)) > F.col("due_at")
-                self._set_timers(periods.where(F.col("resumed_at").isNull() & ~is_stalled), version)
                 alerts = periods.where(is_stalled).drop("first_ts", "ts")
-                self._alerts.commit(version, alerts, cases)
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: self._periods.commit(version, periods, cases, {_CLOCK: clock}),
+                    lambda: self._alerts.commit(version, alerts, cases),
+                )
+                # Last, as a write to their folder drops whatever was cached from the timers.
+                self._set_timers(periods.where(F.col("resumed_at").isNull() & ~is_stalled), version)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -277,6 +277,17 @@ def test_a_silent_case_gets_an_alert_that_a_late_step_withdraws(spark, tmp_path)
         query.stop()
 
 
+def test_a_timer_is_set_even_if_its_batch_stopped_after_all_commits(spark, tmp_path):
+    def deliver(*steps):
+        inbox = write_tables(tmp_path / "inbox", {"case_steps": steps})
+        return live.stream_stalled_cases(spark, inbox, str(tmp_path / "out"))
+
+    stop = stopping_at(StalledCases, "_set_timers")
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver(step(1, 1, "2024-01-01"))
+    assert rows_of(deliver(step(2, 2, "2024-02-01")), "step_id") == [(1,)]
+
+
 def test_a_table_in_a_single_file_can_be_the_feed(spark, tmp_path):
     data_dir = scale_dir("sf0.001")
     report = live.stream_backlog(spark, data_dir, str(tmp_path))
