@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.columns import is_one_of
 from casetally.functions.dates import month_of
-from casetally.operators.joins import find_hot_keys, split_lookup
+from casetally.operators.joins import find_hot_keys, fits_broadcast, split_lookup
 from casetally.process import CLOSED_STATUSES
 
 # A table with one row per key, and the name of that key.
@@ -17,13 +17,15 @@ Dimension = tuple[DataFrame, str]
 def with_dimensions(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add the columns of each dimension in turn, so that one may supply the key of the next.
 
-    A null or unknown key gives nulls and never loses the row. The hot values of all keys that
-    `rows` has from the start are measured in one scan.
+    A null or unknown key gives nulls and never loses the row. Keeping hot keys apart doubles the
+    scans of `rows`, so it is done only for the dimensions that are too large to broadcast. The
+    hot values of all their keys that `rows` has from the start are measured in one scan.
     """
-    own_keys = [key for _, key in dimensions if key in rows.columns]
+    shuffled = [key for table, key in dimensions if not fits_broadcast(table)]
+    own_keys = [key for key in shuffled if key in rows.columns]
     hot = dict(zip(own_keys, find_hot_keys(rows, *own_keys)))
     for table, key in dimensions:
-        rows = split_lookup(rows, table, key, hot.get(key))
+        rows = split_lookup(rows, table, key, hot.get(key) if key in shuffled else ())
     return rows
 
 

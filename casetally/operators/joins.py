@@ -15,6 +15,12 @@ MAX_HOT_KEYS = 1_000
 _DRAWS_PER_HOT_KEY = 16
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner will broadcast `table` by itself, so that no key can overload a task."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def find_hot_keys(rows: DataFrame, *keys: Key) -> list[list[int]]:
     """For each key, the hashes of those values, null included, that have more rows than a slice.
 

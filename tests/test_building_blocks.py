@@ -6,13 +6,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from casetally.operators.cases import build_cases, last_activity
+from casetally.operators.cases import build_cases, last_activity, with_dimensions
 from casetally.operators.hierarchy import resubmission_chains, unit_ancestors
 from casetally.operators.joins import join_groups, lookup
 from casetally.operators.quantiles import GROUP_SIZE, values_at_ranks
 from casetally.operators.staffing import with_posted_unit
 from casetally.plans.backlog import monthly_backlog
 from casetally.plans.intake import monthly_volume
+from casetally.sources.tables import read_table
 from tests.support import frame, plan_of, rows_of, scale_dir, settings
 
 # Makes a few megabytes behave like tables that are too large to broadcast.
@@ -60,6 +61,27 @@ def test_activity_is_shuffled_once_on_its_way_to_the_headers(spark):
     assert plan.count("Exchange") == 2
 
 
+@pytest.mark.parametrize("limit, n_scans", [("10m", 1), ("1k", 2), (-1, 4)])
+def test_only_a_dimension_too_large_to_broadcast_adds_scans(spark, limit, n_scans):
+    ids = spark.range(0, 160_000, 1, 4).selectExpr("id AS account_id", "'private' AS segment")
+    flags = spark.range(0, 10, 1, 2).selectExpr("id AS case_id", "true AS urgent")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        cases = with_dimensions(skewed_headers(spark), [(ids, "account_id"), (flags, "case_id")])
+        assert plan_of(cases, "simple").count("Range (0, 150000") == n_scans
+        assert cases.agg(F.count("segment"), F.count("urgent")).first() == (100_000, 50_006)
+
+
+def test_cases_are_the_same_whether_hot_keys_are_kept_apart_or_not(spark, awkward_dir, tiny_slices):
+    names = ("case_headers", "case_activity", "accounts", "org_units")
+    headers, activity, accounts, units = (read_table(spark, awkward_dir, name) for name in names)
+    dimensions = [(accounts, "account_id"), (units, "unit_id")]
+    by_broadcast = rows_of(build_cases(headers, activity, dimensions))
+    with settings(spark, LARGE_TABLES):
+        kept_apart = build_cases(headers, activity, dimensions)
+        assert "Union" in plan_of(kept_apart, "simple")
+        assert rows_of(kept_apart) == by_broadcast
+
+
 def test_adaptive_execution_splits_a_hot_key_in_a_lookup_of_a_grouped_table(spark):
     with settings(spark, LARGE_TABLES):
         joined = lookup(skewed_headers(spark), last_activity(daily_activity(spark)), "case_id")

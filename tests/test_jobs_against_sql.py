@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from casetally.operators.timeline import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
+from casetally.operators.timeline import SLICE_ROWS_SETTING
 from casetally.plans.catalogue import JOBS
 from tests.support import assert_matches_sql, plan_of, scale_dir, settings
 
@@ -16,6 +16,9 @@ STATEMENTS = {
 }
 ON_ORDERS = "mapped_source_report"
 
+# Gives small tables the plans of large ones: cases are sliced, and hot keys kept apart.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
@@ -28,10 +31,10 @@ def check(spark, name, data_dir):
 def checks(request, spark):
     """The finished checks of the selected jobs. On tables this small they run side by side."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    slice_rows = 3 if request.param == "awkward" else DEFAULT_SLICE_ROWS
+    changed = AS_IF_LARGE if request.param == "awkward" else {}
     tests = [item for item in request.session.items if "checks" in item.fixturenames]
     names = {item.callspec.params["name"] for item in tests}
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}), ThreadPoolExecutor(6) as pool:
+    with settings(spark, changed), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, spark, name, data_dir) for name in sorted(names)}
 
 
