@@ -55,12 +55,13 @@ class MonthClose(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         open_month = month_of(F.col("received_at").cast("date") - self._grace_days)
         with cached(self._log.new_steps(batch, version)) as steps:
-            self._log.store(steps, version)
             booked = steps.withColumn("booked_month", F.greatest("month", open_month))
             added = booked.select(*self._KEYS, F.lit(1).alias("n_steps"))
             months = self._counts.partitions_of(added)
             totals = adjust_totals(self._counts.read(version - 1, months), self._KEYS, added)
             self._counts.commit(version, totals, months)
+            # Last, as a write to its folder drops whatever was cached from the log.
+            self._log.store(steps, version)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -213,6 +213,17 @@ def test_a_closed_month_keeps_its_files_and_a_copy_in_a_later_batch_adds_nothing
     assert january_files < files
 
 
+def test_a_step_that_was_counted_but_not_yet_stored_at_a_stop_counts_once(spark, tmp_path):
+    def deliver():
+        inbox = write_tables(tmp_path / "inbox", {"case_steps": [step(1, 1, "2024-01-01")]})
+        return live.stream_month_close(spark, inbox, str(tmp_path / "out"))
+
+    stop = stopping_at(landing.StepIngest, "store")
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver()
+    assert rows_of(deliver(), "n_steps") == [(1,)]
+
+
 def test_stage_times_count_only_the_steps_that_came_in_time(spark, tmp_path, tiny_slices):
     redelivered = IN_ORDER_OF_ARRIVAL + IN_ORDER_OF_ARRIVAL[:20]
     run = partial(live.stream_stage_times, spark)
