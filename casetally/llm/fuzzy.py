@@ -1,8 +1,13 @@
 """Matching words against a whole lexicon at once, allowing for misspellings."""
 
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+# What is written in place of a letter to disguise a word.
+MASKS = "*@$!#"
+STAND_INS = string.digits + MASKS
+
 _MAX_STATES = 100_000
 
 
@@ -11,6 +16,10 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
+def _disguises(word: str, term: str) -> bool:
+    return len(word) == len(term) > 1 and all(a == b or a in STAND_INS for a, b in zip(word, term))
+
+
 @dataclass(eq=False)
 class _Node:
     """A prefix in the trie, with the most edits that any term below it allows."""
@@ -31,9 +40,12 @@ class _State:
 class LexiconAutomaton:
     """The Levenshtein automata of all terms, intersected with the trie that holds the terms.
 
-    An edit inserts, deletes or replaces one character, but never the first. The product is made
-    deterministic as words come in, so that a character soon costs one dictionary lookup, however
-    large the lexicon is.
+    An edit inserts, deletes or replaces one character, but the first can only be replaced, and
+    only by one of the `STAND_INS`: `closer` and `crash` are not misspelt insults. A term that is
+    too short for any other edit may still have a stand-in for one of several characters.
+
+    The product is made deterministic as words come in, so that a character soon costs one
+    dictionary lookup, however large the lexicon is.
     """
 
     def __init__(self, terms: Iterable[str]):
@@ -42,7 +54,7 @@ class LexiconAutomaton:
             node = self._root
             for character in term:
                 node = node.children.setdefault(character, _Node())
-                node.budget = max(node.budget, allowed_edits(term))
+                node.budget = max(node.budget, allowed_edits(term), 1)
             node.term = term
         self._forget_states()
 
@@ -56,7 +68,11 @@ class LexiconAutomaton:
             if state is None:
                 return []
         reached = ((node.term, edits) for node, edits in state.distances.items() if node.term)
-        return [(term, edits) for term, edits in reached if edits <= allowed_edits(term)]
+        return [
+            (term, edits)
+            for term, edits in reached
+            if edits <= allowed_edits(term) or (edits == 1 and _disguises(word, term))
+        ]
 
     def _forget_states(self) -> None:
         self._start = _State({self._root: 0})
@@ -74,7 +90,7 @@ class LexiconAutomaton:
         for node, edits in state.distances.items():
             reach(node, edits + 1)
             for expected, child in node.children.items():
-                if expected == character or node is not self._root:
+                if expected == character or node is not self._root or character in STAND_INS:
                     reach(child, edits + (expected != character))
 
         if not distances:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.columns import sum_if
-from casetally.llm.arrays import mix, owners_of
+from casetally.llm.arrays import mix, owners_of, take_spans
 from casetally.llm.corpus import labelled_sample
-from casetally.llm.fuzzy import LexiconAutomaton, allowed_edits
+from casetally.llm.fuzzy import MASKS, STAND_INS, LexiconAutomaton, allowed_edits
 from casetally.llm.tasks import describe_texts, map_slices, valid_text
 from casetally.llm.words import Words, byte_set, letters_only, window_hashes
 from casetally.sources.workspace import materialise
@@ -56,7 +56,7 @@ _ABUSIVE_PRECISION = 0.9
 _MIN_STRENGTH = 0.25
 _COUNTING_BYTES = 1 << 22
 
-_MASKS = byte_set("*@$!#")
+_MASKS = byte_set(MASKS)
 _COLUMNS = (
     "score DOUBLE, "
     "hits ARRAY<STRUCT<word: STRING, term: STRING, edits: INT, context: STRING, weight: DOUBLE>>"
@@ -94,18 +94,25 @@ class Lexicon:
         ]
         return max(readings) if readings else None
 
-    def find(self, words: Words) -> Iterator[tuple[int, str, tuple[float, str, int]]]:
-        """The number, spelling and best match of each word that has one."""
-        initials = [term.encode()[0] for term in self.strengths]
+    def find(self, words: Words) -> Iterator[tuple[int, slice, tuple[float, str, int]]]:
+        """The number, bytes and best match of each word that has one, in order."""
+        numbers, starts, ends = _readings(words)
+        initials = [term.encode()[0] for term in (*self.strengths, *STAND_INS)]
         lengths = (len(term) - allowed_edits(term) for term in self.strengths)
-        long_enough = words.ends - words.starts >= min(lengths, default=0)
-        possible = np.flatnonzero(np.isin(words.data[words.starts], initials) & long_enough)
-        coded = words.strings(possible).dictionary_encode()
-        spellings, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        matches = [self.best_match(spelling) for spelling in spellings]
+        long_enough = ends - starts >= min(lengths, default=0)
+        possible = np.flatnonzero(np.isin(words.data[starts], initials) & long_enough)
+        spellings = take_spans(words.data, starts[possible], ends[possible])
+        coded = spellings.cast(pa.large_string()).dictionary_encode()
+        matches = [self.best_match(spelling) for spelling in coded.dictionary.to_pylist()]
+        codes = coded.indices.to_numpy()
         matched = np.array([match is not None for match in matches], bool)[codes]
-        for number, code in zip(possible[matched], codes[matched]):
-            yield number, spellings[code], matches[code]
+        best = {}
+        for reading, code in zip(possible[matched], codes[matched]):
+            number, match = numbers[reading], matches[code]
+            if number not in best or match > best[number][1]:
+                best[number] = slice(starts[reading], ends[reading]), match
+        for number in sorted(best):
+            yield number, *best[number]
 
 
 SEED_LEXICON = Lexicon(dict.fromkeys(SEED_TERMS, SEED_STRENGTH))
@@ -187,6 +194,21 @@ def _letters_and_masks(data: np.ndarray) -> np.ndarray:
     return in_word
 
 
+def _readings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number, start and end of each word: bare, and with a mask that touches it, as in `$cum`.
+
+    A closing `!` and the asterisks of `*emphasis*` are punctuation.
+    """
+    before, after = words.data[words.starts - 1], words.data[words.ends]
+    plain = (before != ord("*")) | (after != ord("*"))
+    left, right = _MASKS.take(before) & plain, _MASKS.take(after) & plain & (after != ord("!"))
+    readings = [(np.arange(len(before)), words.starts, words.ends)]
+    for is_masked, n_before, n_after in ((left, 1, 0), (right, 0, 1), (left & right, 1, 1)):
+        some = np.flatnonzero(is_masked)
+        readings.append((some, words.starts[some] - n_before, words.ends[some] + n_after))
+    return tuple(map(np.concatenate, zip(*readings)))
+
+
 def _sightings(batch: pa.RecordBatch) -> pa.Table:
     """For each word, the number `n` of texts in which it first appears in each `setting`.
 
@@ -209,8 +231,8 @@ def _score(texts: pa.Array, lexicon: Lexicon) -> dict:
     words = Words.of(pc.utf8_lower(texts), _letters_and_masks)
     content, owners = words.data.tobytes(), owners_of(words.counts)
     hits = [[] for _ in range(len(texts))]
-    for number, spelling, (strength, term, edits) in lexicon.find(words):
-        context = _context(content, words.starts[number], words.ends[number])
+    for number, span, (strength, term, edits) in lexicon.find(words):
+        spelling, context = content[span].decode(), _context(content, span.start, span.stop)
         if context == "addressed":
             weight = 1 - (1 - strength) * _ADDRESSED_DOUBT
         else:

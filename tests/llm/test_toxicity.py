@@ -35,6 +35,31 @@ def test_the_automaton_finds_what_comparing_with_every_term_does(terms, others,
         assert sorted(automaton.matches(word)) == sorted(expected)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.sets(st.text("abé", min_size=2, max_size=11), min_size=1), st.sampled_from("1*$"))
+def test_a_stand_in_is_matched_at_every_place_of_every_term(terms, stand_in):
+    automaton = LexiconAutomaton(terms)
+    for term in terms:
+        for place in range(len(term)):
+            word = term[:place] + stand_in + term[place + 1 :]
+            found = automaton.matches(word)
+            assert (term, 1) in found
+            assert all(edit_distance(word, other) <= edits for other, edits in found)
+
+
+def test_disguised_first_letters_and_short_terms_are_hits(spark):
+    # The disguised insults are made up for the test.
+    expected = {
+        "you 1diot": [("1diot", "idiot", 1)],
+        "$tupid @sshole!": [("$tupid", "stupid", 1), ("@sshole", "asshole", 1)],
+        "sc*m, j3rk, jer*": [("sc*m", "scum", 1), ("j3rk", "jerk", 1), ("jer*", "jerk", 1)],
+        "*idiot* #loser scum!": [(term, term, 0) for term in ("idiot", "loser", "scum")],
+        "A scam, a crash and a *rash* cost $1000.": [],
+    }
+    found = score_toxicity(documents(spark, expected)).collect()
+    assert {row.text: [hit[:3] for hit in row.hits] for row in found} == expected
+
+
 def test_context_separates_quotation_from_abuse(spark):
     abusive = {
         "You are an IDIOT!": ["addressed"],
