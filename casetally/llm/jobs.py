@@ -16,7 +16,7 @@ from casetally.llm.expressions import constant
 from casetally.llm.importance import gumbel_top_k, importance_weights
 from casetally.llm.jaccard import JaccardJoin
 from casetally.llm.licences import UNKNOWN, find_licences, train_licence_model
-from casetally.llm.line_rules import LineRules, clean_lines, find_stock_lines
+from casetally.llm.line_rules import clean_corpus
 from casetally.llm.markov import labelled_strings, train_randomness_model
 from casetally.llm.repeats import remove_repeats
 from casetally.llm.secret_scan import LEARNT_KIND, PATTERNS, find_secrets
@@ -40,9 +40,7 @@ def _lower_ascii_sql(text: str) -> str:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, and the figures behind each verdict."""
-    docs = _texts(spark, data_dir)
-    rules = LineRules(stock_lines=find_stock_lines(docs))
-    return clean_lines(docs, rules).drop("text", "clean_text")
+    return clean_corpus(_texts(spark, data_dir)).drop("text", "clean_text")
 
 
 def near_duplicate_groups(

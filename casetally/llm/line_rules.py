@@ -2,17 +2,24 @@
 
 import re
 import string
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from casetally.llm.arrays import mix, offsets_of, owners_of, run_offsets, sums_between
-from casetally.llm.tasks import describe_texts, valid_text
+from casetally.llm.expressions import with_fields
+from casetally.llm.tasks import ship_library, slices, valid_text
 from casetally.llm.words import Words, between_spaces, byte_set, window_hashes
+from casetally.operators.joins import fits_broadcast, lookup, split_lookup
+from casetally.sources.workspace import materialise
 
 # Phrases that give away a short line as page furniture.
 BOILERPLATE_PHRASES = (
@@ -53,9 +60,6 @@ _SYMBOLS = byte_set("#*$%&|<>")
 _NOISE_MARKS = byte_set(string.punctuation) & ~byte_set(".,;:'\"()-")
 _SENTENCE_END = r"[.!?…。！？؟।]|:\s*$"
 
-_EDGE_LINES = 2
-_STOCK_LINE_LENGTHS = (10, 200)
-
 _COLUMNS = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
     "n_repeat_words BIGINT, base_failed BOOLEAN, kept BOOLEAN, n_punctuation_lines BIGINT, "
@@ -93,25 +97,28 @@ class LineRules:
     max_lost_share: float = 0.5
 
 
-def find_stock_lines(
-    docs: DataFrame, min_share: float = 0.001, min_texts: int = 10
-) -> tuple[str, ...]:
-    """The headers and footers of a corpus: short lines at either end of many different texts.
+def find_stock_lines(docs: DataFrame, min_texts: int = 10) -> tuple[str, ...]:
+    """The lines that `clean_corpus` would learn, fetched to be read or used on other texts."""
+    lines = _lines(docs)
+    stock = lookup(lines, _frequent(lines, min_texts), "hash", "inner")
+    return tuple(sorted(row.line for row in stock.select("line").distinct().collect()))
+
 
-    All documents are counted, but exact copies only once. A line must be in `min_texts` texts and
-    in `min_share` of all rows, so the result has at most 4 / `min_share` lines.
+def clean_corpus(docs: DataFrame, rules: LineRules = LineRules(), min_texts: int = 10) -> DataFrame:
+    """Like `clean_lines`, but every line that `min_texts` different texts have is a stock line too.
+
+    All lines with words are counted, wherever they stand and however long they are. Exact copies
+    of a text count once, while near copies are different texts. Only hashes are counted, and
+    nothing is collected; texts are shuffled only if the result is too large to broadcast.
     """
-    ends = (F.substring_index("text", "\n", count) for count in (_EDGE_LINES, -_EDGE_LINES))
-    lines = F.explode(F.split(F.concat_ws("\n", *ends), "\n"))
-    frequent = (
-        docs.select(valid_text())
-        .select(F.xxhash64("text").alias("holder"), lines.alias("line"))
-        .where(F.length("line").between(*_STOCK_LINE_LENGTHS))
-        .groupBy("line")
-        .agg(F.count_distinct("holder").alias("n_texts"))
-        .where(F.col("n_texts") >= max(min_texts, min_share * docs.count()))
-    )
-    return tuple(sorted(row.line for row in frequent.collect()))
+    digest, stock = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "stock"))
+    lines = materialise(_lines(docs).drop("line"))
+    found = lookup(lines, materialise(_frequent(lines, min_texts)), "hash", "inner")
+    per_text = found.groupBy(F.col("holder").alias(digest))
+    table = materialise(per_text.agg(F.collect_set("number").alias(stock)))
+    hot = () if fits_broadcast(table) else None
+    marked = split_lookup(docs.withColumn(digest, _text_digest()), table, digest, hot)
+    return _cleaned(marked, rules, F.col(stock)).drop(digest, stock)
 
 
 def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -125,10 +132,47 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     Each row is judged by itself, with no shuffle, so ids and copies do not matter. A null text is
     empty, and fails for lack of words. Input columns with the names of new ones are replaced.
     """
-    return describe_texts(docs, lambda texts: _clean(texts, rules), _COLUMNS)
+    return _cleaned(docs, rules, F.array().cast("array<int>"))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(valid_text(), 256))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each `line` with words, its `hash` and `number`, and its text's digest as `holder`."""
+    return (
+        docs.select(valid_text(), _text_digest().alias("holder"))
+        .select("holder", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(F.col("line").rlike(r"\S"))
+        .withColumn("hash", F.xxhash64("line"))
+    )
+
+
+def _frequent(lines: DataFrame, min_texts: int) -> DataFrame:
+    counts = lines.groupBy("hash").agg(F.count_distinct("holder").alias("n_texts"))
+    return counts.where(F.col("n_texts") >= min_texts).select("hash")
+
+
+def _cleaned(docs: DataFrame, rules: LineRules, stock: Column) -> DataFrame:
+    """Clean each text, of which the lines with the numbers in `stock` are stock lines."""
+    ship_library(docs.sparkSession)
+    schema = StructType.fromDDL(_COLUMNS)
+    fields = list(to_arrow_type(schema))
+
+    @F.arrow_udf(schema)
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, numbers = batch.flatten()
+            for rows in slices(texts):
+                found = _clean(texts[rows], numbers[rows], rules)
+                arrays = [pa.array(found[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+
+    return with_fields(docs, clean(F.struct(valid_text(), stock.alias("stock"))), schema.names)
 
 
-def _clean(texts: pa.Array, rules: LineRules) -> dict:
+def _clean(texts: pa.Array, stock: pa.Array, rules: LineRules) -> dict:
     words = Words.of(texts, between_spaces)
     hashes = words.hashes()
     split = pc.split_pattern(texts, "\n")
@@ -164,6 +208,8 @@ def _clean(texts: pa.Array, rules: LineRules) -> dict:
     is_copy = has_words & _has_earlier_copy(lines, owners_of(np.diff(text_offsets)))
     is_short = n_words <= rules.max_boilerplate_words
     is_stock = np.asarray(pc.is_in(lines, pa.array(rules.stock_lines, lines.type)))
+    n_stock = stock.value_lengths().fill_null(0).to_numpy()
+    is_stock[np.repeat(text_offsets[:-1], n_stock) + stock.flatten().to_numpy()] = True
     boilerplate = is_stock | is_copy | matches(_any_of(rules.boilerplate_phrases), is_short)
 
     stays = ~(punctuation | navigation | boilerplate)
