@@ -5,14 +5,16 @@ import random
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from statistics import mean
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from casetally.llm import jobs
+from casetally.llm import jobs, latent
 from casetally.llm.bpe import TokenizerFile
 from casetally.llm.corpus import TABLES
 from casetally.sources.workspace import materialise
@@ -126,6 +128,34 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row.round_trips for row in tokenised)
 
 
+def test_the_pipeline_fits_its_latent_space_on_every_document(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [prose(rng, 2) for _ in range(2_500)]
+    docs = frame(spark, TABLES["documents"], enumerate(texts))
+    data_dir = write_corpus(tmp_path, benchmark=[(1, texts[0])])
+    with mock.patch.object(
+        latent, "right_singular_vectors", wraps=latent.right_singular_vectors
+    ) as fit:
+        kept = by_id(corpus_pipeline.drop_benchmark_leaks(spark, docs, data_dir))
+    assert sorted(kept) == list(range(1, len(texts)))
+    assert fit.call_args.args[0].count() == len(texts) + 1
+
+
+def test_dropping_leaks_leaves_no_copies_of_the_basis_in_shuffle_files(spark, tmp_path):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        folders = map(Path, disk.localDirsString())
+        return {path.name for folder in folders for path in folder.rglob("shuffle_*")}
+
+    rng = random.Random(5)
+    texts = [prose(rng, 20) for _ in range(200)]
+    docs = frame(spark, TABLES["documents"], enumerate(texts))
+    data_dir, before = write_corpus(tmp_path, benchmark=[(1, texts[0])]), shuffle_files()
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, data_dir).count() == len(texts) - 1
+    assert sum(disk.getFile(name).length() for name in shuffle_files() - before) < 1 << 20
+
+
 @pytest.mark.parametrize(
     "stage, n_left", list(zip(dict(corpus_pipeline.STAGES), (3, 10, 11, 11, 11)))
 )
